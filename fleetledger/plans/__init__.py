@@ -20,6 +20,16 @@ def reference_sql_names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The SQL formulation of one plan, over views named after the tables."""
+    """The SQL formulation of one plan, over views named after the tables.
+
+    A formulation may reuse another one: ``/*include:other*/`` stands for
+    the other plan's SQL as a parenthesised subquery.
+    """
     with open(os.path.join(_HERE, "sql", f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+        text = fh.read()
+    while "/*include:" in text:
+        start = text.index("/*include:")
+        end = text.index("*/", start)
+        other = text[start + len("/*include:"):end]
+        text = text[:start] + "(\n" + reference_sql(other) + "\n)" + text[end + 2:]
+    return text

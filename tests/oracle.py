@@ -62,7 +62,11 @@ def _equal(a, b, tol):
     if isinstance(a, (int, float, decimal.Decimal)) and isinstance(b, (int, float, decimal.Decimal)):
         if isinstance(a, float) or isinstance(b, float):
             return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(b)) * 1e-9)
-        return decimal.Decimal(a) == decimal.Decimal(b)
+        da, db = decimal.Decimal(a), decimal.Decimal(b)
+        # DuckDB divides decimals in double precision, so an exact tie can
+        # round one unit of the last place apart.
+        unit = decimal.Decimal(1).scaleb(min(da.as_tuple().exponent, db.as_tuple().exponent))
+        return abs(da - db) <= unit
     return a == b
 
 
