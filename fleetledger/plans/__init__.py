@@ -16,7 +16,8 @@ _HERE = os.path.dirname(__file__)
 
 def reference_sql_names() -> list[str]:
     """Names of the plans that have an SQL formulation."""
-    return sorted(f[:-4] for f in os.listdir(os.path.join(_HERE, "sql")) if f.endswith(".sql"))
+    return sorted(f[:-4] for f in os.listdir(os.path.join(_HERE, "sql"))
+                  if f.endswith(".sql") and not f.startswith("_"))
 
 
 def reference_sql(name: str) -> str:
