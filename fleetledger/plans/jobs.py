@@ -8,17 +8,17 @@ so the caller sees exactly the published result.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import AS_OF, TENANT
 from ..operators import invoices as inv
+from ..operators import quality
 from ..session import scratch_dir
 from ..sources import ingest, store
 from ..sources.export import export_report
-from ..sources.tables import Tables, table_path
+from ..sources.tables import SOURCE_TABLES, Tables
 from ..streaming import reservations as stream
 
 AS_OF_TS = dt.datetime.combine(AS_OF, dt.time())
@@ -113,3 +113,48 @@ def invoice_duplicates_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "siblings string").csv(path)
     return back.select(F.col("invoice_id").cast("bigint"), F.col("rntl_mvnr").cast("bigint"),
                        F.col("sede_codigo").cast("int"), "monto_total", "capturado_at", "siblings")
+
+
+# --- profiling and quality --------------------------------------------------------
+
+def column_profile(spark: SparkSession, data_dir: str, quick: bool = False) -> DataFrame:
+    """Profile of every rentals column."""
+    return quality.column_profile(Tables(spark, data_dir).rentals, quick)
+
+
+def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge-line profile with approximate distinct counts."""
+    return quality.approx_column_profile(Tables(spark, data_dir).rental_charges)
+
+
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent values of the low-cardinality rentals columns."""
+    return quality.top_values(Tables(spark, data_dir).rentals)
+
+
+def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, categorical and watermark candidates of the reservations table."""
+    r = Tables(spark, data_dir).reservations
+    return quality.column_roles(r, quality.column_profile(r))
+
+
+def table_inventory(spark: SparkSession, data_dir: str, tenant: int = TENANT) -> DataFrame:
+    """Row counts, widths, temporal columns and key candidates of the source tables."""
+    t = Tables(spark, data_dir)
+    return quality.table_inventory({name: t[name] for name in SOURCE_TABLES}, tenant)
+
+
+def table_spec_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental table specs checked against the data."""
+    t = Tables(spark, data_dir)
+    return quality.table_spec_check({s.name: t[s.name] for s in ingest.INCREMENTAL_SPECS}, ingest.INCREMENTAL_SPECS)
+
+
+def load_health(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF_TS) -> DataFrame:
+    """Load-log summary after a first and a follow-up incremental refresh."""
+    t = Tables(spark, data_dir)
+    root = scratch_dir(spark, "bronze")
+    ingest.refresh_tables(spark, _sources(t), root, as_of=as_of)
+    ingest.refresh_tables(spark, _sources(t), root, marks=ingest.stored_marks(spark, root), as_of=as_of)
+    log = spark.read.parquet(f"{root}/_extraction_log")
+    return ingest.load_health(log)
