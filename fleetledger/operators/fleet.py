@@ -19,26 +19,27 @@ from .intervals import day_sequence, rental_days
 from .rentals import real_vehicle, return_date
 
 
-def _in_fleet_count(keys: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Vehicles in fleet at their current branch for each (brnc_code, day) key.
+def fleet_by_branch_day(vehicles: DataFrame, as_of: dt.date) -> DataFrame:
+    """Vehicles in fleet at their current branch, per (brnc_code, day) up to as_of.
 
     A vehicle is in fleet on a day when first check-in <= day and it is not
     grounded on or before that day. Each vehicle contributes +1 at check-in
     and -1 at max(check-in, grounding); the count on a day is the running
-    sum of those deltas per branch. The running sum sees one row per
-    (branch, day), bounded by the calendar, never one row per vehicle-day.
+    sum of those deltas per branch over a day spine from the branch's first
+    check-in to as_of. The running sum sees one row per (branch, day),
+    bounded by the calendar, never one row per vehicle-day.
     """
     ci = F.to_date("vhcl_first_ci_date")
     gr = F.to_date("vhcl_grounded_date")
     v = vehicles.where(F.col("brnc_code").isNotNull() & ci.isNotNull()).select("brnc_code", ci.alias("ci"), gr.alias("gr"))
     starts = v.select("brnc_code", F.col("ci").alias("day"), F.lit(1).alias("_d"))
     ends = v.where(F.col("gr").isNotNull()).select("brnc_code", F.greatest("ci", "gr").alias("day"), F.lit(-1).alias("_d"))
-    k = keys.where(F.col("brnc_code").isNotNull()).select("brnc_code", "day", F.lit(0).alias("_d"), F.lit(1).alias("_k"))
-    events = starts.unionByName(ends).withColumn("_k", F.lit(0)).unionByName(k)
-    per_day = events.groupBy("brnc_code", "day").agg(F.sum("_d").alias("_d"), F.max("_k").alias("_k"))
+    spine = (v.groupBy("brnc_code").agg(F.min("ci").alias("_lo"))
+             .select("brnc_code", F.explode(day_sequence(F.col("_lo"), F.lit(as_of))).alias("day"), F.lit(0).alias("_d")))
+    per_day = starts.unionByName(ends).unionByName(spine).groupBy("brnc_code", "day").agg(F.sum("_d").alias("_d"))
     w = Window.partitionBy("brnc_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (per_day.withColumn("fleet", F.sum("_d").over(w))
-            .where(F.col("_k") == 1).select("brnc_code", "day", F.col("fleet").cast("bigint").alias("fleet")))
+            .where(F.col("day") <= F.lit(as_of)).select("brnc_code", "day", F.col("fleet").cast("bigint").alias("fleet")))
 
 
 def daily_branch_close(rentals: DataFrame, rental_charges: DataFrame, vehicles: DataFrame,
@@ -95,8 +96,7 @@ def daily_branch_close(rentals: DataFrame, rental_charges: DataFrame, vehicles:
         F.sum("handovers").alias("handovers"), F.sum("returns").alias("returns"),
         F.sum("revenue").alias("revenue"), F.sum("rented").alias("rented"),
         F.sum("open_res").alias("open_reservations"))
-    fleet = _in_fleet_count(keyed.select("brnc_code", "day"), vehicles)
-    out = keyed.join(fleet, ["brnc_code", "day"], "left")
+    out = keyed.join(fleet_by_branch_day(vehicles, as_of), ["brnc_code", "day"], "left")
     fl = F.coalesce(F.col("fleet"), zero)
     return out.select(
         "brnc_code", "day",
