@@ -251,3 +251,18 @@ def extras_rollup_frame(contract_lines: DataFrame) -> DataFrame:
     from .billing import extras_rollup
 
     return extras_rollup(contract_lines).withColumnRenamed("total_local", "total_local_x").drop("descriptions")
+
+
+def rate_plan_at_booking(reservations: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each reservation with the rate-plan version valid when it was booked.
+
+    Versions are half-open ``[rate_gdat, rate_next_gdat)``; the last runs
+    open. An equi-join on the plan code with the range as a join
+    condition: the version table is small per plan, and adaptive
+    execution broadcasts it when its measured size allows.
+    """
+    p = plans.select(F.col("rate_prl").alias("_plan"), "rate_gdat", "rate_next_gdat", "rate_type", "rate_designation")
+    cond = ((reservations["rate_prl"] == p["_plan"]) & (p["rate_gdat"] <= reservations["rsrv_date"])
+            & (p["rate_next_gdat"].isNull() | (reservations["rsrv_date"] < p["rate_next_gdat"])))
+    return reservations.join(p, cond).select("rsrv_resn", "rate_prl", "rsrv_date", "rate_gdat", "rate_next_gdat",
+                                             "rate_type", "rate_designation")

@@ -158,3 +158,19 @@ def load_health(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF_T
     ingest.refresh_tables(spark, _sources(t), root, marks=ingest.stored_marks(spark, root), as_of=as_of)
     log = spark.read.parquet(f"{root}/_extraction_log")
     return ingest.load_health(log)
+
+
+# --- model -------------------------------------------------------------------------
+
+def silver_build(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Rebuild the whole model from the landed tables; one row per published table."""
+    from .silver import build_from_landed
+
+    return build_from_landed(spark, data_dir, as_of)
+
+
+def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Refresh, gate and rebuild; the refresh log and the published tables."""
+    from .silver import scheduled_refresh as run
+
+    return run(spark, data_dir, as_of)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import AS_OF, PERIOD_FROM, PERIOD_TO
-from ..operators import billing, demand, fleet, fx, invoices, rentals as rnt, reports
+from ..operators import availability, billing, demand, fleet, fx, invoices, marts, reports, statements
+from ..operators import rentals as rnt
 from ..operators.intervals import rental_days as _rental_days
 from ..sources.tables import Tables
 
@@ -469,3 +470,112 @@ def uninvoiced_contracts(spark: SparkSession, data_dir: str, since: dt.date = dt
     """Billable USD contracts of a window with no invoice."""
     t = Tables(spark, data_dir)
     return invoices.uninvoiced_contracts(t.rentals, t.vehicles, t.invoices, fx.daily_fx(t.fx_rates), since, as_of)
+
+
+# --- annual and branch-class marts ---------------------------------------------
+
+def _summary_usd(t: Tables) -> DataFrame:
+    summary = billing.contract_summary(billing.latest_contract_lines(t.rental_charges), t.rentals)
+    r = t.rentals.where(F.col("rntl_rental_currency_code") == F.lit("USD")).select(
+        "rntl_mvnr", "rntl_handover_date", "rntl_rental_days", "brnc_code_handover", "vhgr_crs")
+    return summary.join(r, "rntl_mvnr")
+
+
+def annual_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: active fleet, available and rented days, occupancy, USD revenue."""
+    t = Tables(spark, data_dir)
+    return marts.annual_kpis(t.rentals, _summary_usd(t), t.vehicles)
+
+
+def branch_class_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, branch and class: fleet, rentals, revenue, cancellations, occupancy."""
+    t = Tables(spark, data_dir)
+    dominant_rows = _dominant_vehicle_years(t.rentals)
+    return marts.branch_class_kpis(_summary_usd(t), t.rentals, dominant_rows, t.vehicles, _demand(t))
+
+
+def _dominant_vehicle_years(rentals: DataFrame) -> DataFrame:
+    from pyspark.sql import Window
+
+    r = rentals.where(rnt.real_vehicle(F.col("vhcl_int_num")))
+    counts = r.groupBy("vhcl_int_num", F.year("rntl_handover_date").alias("year"),
+                       F.col("brnc_code_handover").alias("brnc_code"), "vhgr_crs").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("vhcl_int_num", "year").orderBy(F.desc("n"), F.asc_nulls_last("brnc_code"),
+                                                           F.asc_nulls_last("vhgr_crs"))
+    return counts.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk", "n")
+
+
+def multi_year_totals(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
+    """Totals over the selected years (default all) as ratios of sums."""
+    t = Tables(spark, data_dir)
+    annual = marts.annual_kpis(t.rentals, _summary_usd(t), t.vehicles)
+    return marts.multi_year_totals(annual, demand.annual_demand(t.reservations), years)
+
+
+def branch_days_vs_target(spark: SparkSession, data_dir: str, date_from: dt.date = PERIOD_FROM,
+                          date_to: dt.date = PERIOD_TO, as_of: dt.date = AS_OF,
+                          targets: dict[int, int] | None = None) -> DataFrame:
+    """Plate-days and 24-hour blocks per branch against per-branch targets."""
+    t = Tables(spark, data_dir)
+    r = t.rentals.where(F.col("rntl_rental_currency_code") == F.lit("USD"))
+    r = rnt.with_vehicle(r, t.vehicles).where(F.trim(F.coalesce(F.col("plate"), F.lit(""))) != F.lit(""))
+    return marts.branch_days_vs_target(r, date_from, date_to, as_of, targets)
+
+
+# --- availability and manual states ----------------------------------------------
+
+def manual_state_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured manual states folded into one state per vehicle and day."""
+    return availability.apply_manual_states(Tables(spark, data_dir).manual_states)
+
+
+def recent_manual_states(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The newest captured manual states."""
+    t = Tables(spark, data_dir)
+    return availability.recent_manual_states(t.manual_states, t.branches, k)
+
+
+def availability_grid(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Vehicle-day state for the previous, current and next month."""
+    t = Tables(spark, data_dir)
+    return availability.availability_grid(t.vehicles, t.rentals, t.reservations, t.manual_states, t.branches, as_of)
+
+
+def availability_matrix(spark: SparkSession, data_dir: str, branch: int = 11, month: dt.date = dt.date(2026, 10, 1),
+                        as_of: dt.date = AS_OF, exclude: dict | None = None) -> DataFrame:
+    """Vehicle by day-of-month matrix for one branch and month."""
+    return availability.availability_matrix(availability_grid(spark, data_dir, as_of), branch, month, exclude)
+
+
+# --- ledger and statements ---------------------------------------------------------
+
+def _detail(t: Tables) -> DataFrame:
+    return statements.charge_detail(_split(t), billing.latest_reservation_lines(t.reservation_charges), t.rentals,
+                                    t.vehicles)
+
+
+def charge_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unified charge ledger with type, context, classes and tax."""
+    return _detail(Tables(spark, data_dir))
+
+
+def charge_line_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin, in-reservation flag, payment method, payer bucket and split label per line."""
+    return statements.charge_line_classes(_detail(Tables(spark, data_dir)))
+
+
+def contract_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement rows (lines then totals) of every USD contract."""
+    t = Tables(spark, data_dir)
+    summary = billing.contract_summary(billing.latest_contract_lines(t.rental_charges), t.rentals)
+    return statements.contract_statement(_detail(t), summary, t.rentals)
+
+
+def vehicle_class_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class dimension with each ACRISS code decoded."""
+    from ..functions.classes import decode_class_columns
+
+    g = Tables(spark, data_dir).vehicle_groups
+    parts = decode_class_columns(F.col("vhgr_crs"))
+    return g.select("vhgr_crs", *[c.alias(n) for n, c in parts.items()], "vhgr_category_level1",
+                    "vhgr_category_level2", "vhgr_category_level3")

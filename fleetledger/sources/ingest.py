@@ -198,7 +198,8 @@ def refresh_tables(spark: SparkSession, sources: dict[str, DataFrame], bronze_ro
             target = None if full else store.read_published(spark, bronze_root, spec.name)
             if target is not None:
                 batch = conform_schema(batch, target.schema)
-            stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max(spec.watermark).alias("m")).first()
+            mark_col = F.max(spec.watermark) if spec.watermark else F.lit(None).cast("timestamp_ntz")
+            stats = batch.agg(F.count(F.lit(1)).alias("n"), mark_col.alias("m")).first()
             n = int(stats["n"])
             if full or n > 0:
                 store.publish(spark, upsert_by_key(target, batch, spec.keys), bronze_root, spec.name)
