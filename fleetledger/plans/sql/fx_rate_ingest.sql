@@ -1,0 +1,3 @@
+-- Rate records valid from 2024-01-01, unit defaulting to COP.
+SELECT vigenciadesde, vigenciahasta, valor, coalesce(unidad, 'COP') AS unidad, 'external_trm' AS _source
+FROM fx_rates WHERE vigenciadesde >= DATE '2024-01-01'
