@@ -1,7 +1,7 @@
 -- One state per vehicle and day: state fields from the latest entry, plate, branch and id from the earliest.
 WITH r AS (
-    SELECT *, row_number() OVER (PARTITION BY vhcl_int_num, fecha ORDER BY created_at DESC, id DESC) AS last_rk,
-              row_number() OVER (PARTITION BY vhcl_int_num, fecha ORDER BY created_at, id) AS first_rk
+    SELECT *, row_number() OVER (PARTITION BY vhcl_int_num, fecha ORDER BY created_at DESC NULLS LAST, id DESC) AS last_rk,
+              row_number() OVER (PARTITION BY vhcl_int_num, fecha ORDER BY created_at ASC NULLS FIRST, id) AS first_rk
     FROM manual_states
 )
 SELECT f.id, f.vhcl_int_num, f.fecha, f.placa, l.estado, l.nota, l.asesor_codigo, f.sede_codigo, l.created_by, l.created_at
