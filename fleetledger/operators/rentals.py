@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import DUMMY_CUSTOMER, DUMMY_VEHICLE, UNKNOWN_DATE
 from ..functions.classes import class_change as class_change_expr
+from ..functions.frames import left_join_keyed_rows
 from ..functions.money import money, usd_only
 
 
@@ -65,9 +66,11 @@ def _reservation_of(reservations: DataFrame, *cols: str) -> DataFrame:
 
 
 def _with_reservation(rentals: DataFrame, reservations: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """Attach reservation columns; walk-ins (reservation 0) bypass the join."""
     res = reservations.where(F.col("rsrv_resn") > 0).select(
         F.col("rsrv_resn").alias("_res_key"), *[F.col(src).alias(dst) for src, dst in cols.items()])
-    return rentals.join(res, rentals["rsrv_resn"] == res["_res_key"], "left").drop("_res_key")
+    keyed = rentals.withColumn("_rental_res", F.when(F.col("rsrv_resn") > 0, F.col("rsrv_resn")))
+    return left_join_keyed_rows(keyed, res, ["_rental_res"], ["_res_key"]).drop("_res_key", "_rental_res")
 
 
 def class_change(rentals: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -112,7 +115,8 @@ def with_vehicle(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     be small, and shuffles otherwise.
     """
     v = vehicle_lookup(vehicles)
-    return rentals.join(v, rentals["vhcl_int_num"] == v["_veh_key"], "left").drop("_veh_key")
+    keyed = rentals.withColumn("_rental_veh", F.when(real_vehicle(F.col("vhcl_int_num")), F.col("vhcl_int_num")))
+    return left_join_keyed_rows(keyed, v, ["_rental_veh"], ["_veh_key"]).drop("_veh_key", "_rental_veh")
 
 
 def billable_expr() -> Column:
