@@ -24,27 +24,22 @@ def merge_single_rows(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in columns])
 
 
-def left_join_keyed_rows(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
-                         extra=None) -> DataFrame:
-    """Left join that sends only rows with non-NULL keys through the shuffle.
-
-    Rows whose join key is NULL (sentinels such as walk-in reservations or
-    missing vehicles are nulled first) can never match, but a shuffled
-    join would still hash them all to one partition. They bypass the join
-    and are appended with NULL right-hand columns, so a sentinel holding a
-    third of the rows cannot pin one task.
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
+                         salt_buckets: int = 4096) -> DataFrame:
+    """Left join whose NULL first keys are spread instead of piled up.
+
+    Rows whose first join key is NULL (sentinels such as walk-in
+    reservations or missing vehicles are nulled first) can never match,
+    but a shuffled join would hash them all to one partition. Their key is
+    replaced by a negative salt, derived deterministically from the row so
+    a recomputed task sends rows to the same place; ids are never
+    negative, so salted rows still match nothing. The join stays a single
+    pass over the left side.
     """
-    has_key = F.lit(True)
-    for k in left_keys:
-        has_key = has_key & F.col(k).isNotNull()
-    cond = None
-    for lk, rk in zip(left_keys, right_keys):
-        c = left[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    if extra is not None:
-        cond = cond & extra
-    keyed = left.where(has_key)
-    matched = keyed.join(right, cond, "left")
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    unkeyed = left.where(~has_key).select("*", *nulls)
-    return matched.unionByName(unkeyed)
+    first = left_keys[0]
+    salt = -(F.pmod(F.xxhash64(*[F.col(c) for c in left.columns[:4]]), F.lit(salt_buckets)) + 1)
+    salted = left.withColumn("_join_key", F.coalesce(F.col(first), salt.cast(left.schema[first].dataType)))
+    cond = salted["_join_key"] == right[right_keys[0]]
+    for lk, rk in zip(left_keys[1:], right_keys[1:]):
+        cond = cond & (salted[lk] == right[rk])
+    return salted.join(right, cond, "left").drop("_join_key")

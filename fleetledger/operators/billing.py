@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TAX_PCT
 from ..functions.charge_types import BASE_RATE_CODE, category_of, description_of
-from ..functions.frames import left_join_keyed_rows, merge_single_rows
+from ..functions.frames import left_join_spreading_nulls, merge_single_rows
 from ..functions.money import money, usd_only
 
 # Column names of the two ledgers.
@@ -165,7 +165,7 @@ def prepaid_split(contract_lines: DataFrame, reservation_lines: DataFrame,
     lines = contract_lines.join(res_of, "chra_mvnr", "left")
     resn = F.when(F.col("_rental_resn") > 0, F.col("_rental_resn"))
     lines = lines.withColumn("_resn", resn)
-    joined = left_join_keyed_rows(lines, reserved, ["_resn", "chra_chco"], ["chrs_resn", "chrs_chco"])
+    joined = left_join_spreading_nulls(lines, reserved, ["_resn", "chra_chco"], ["chrs_resn", "chrs_chco"])
     amounts = F.try_element_at(F.col("_by_side"), F.col("chra_inty"))
     prepaid_rental = F.coalesce(amounts["_pr"], F.lit(0)).cast("decimal(18,2)")
     prepaid_local = F.coalesce(amounts["_pl"], F.lit(0)).cast("decimal(18,5)")

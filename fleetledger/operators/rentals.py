@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import DUMMY_CUSTOMER, DUMMY_VEHICLE, UNKNOWN_DATE
 from ..functions.classes import class_change as class_change_expr
-from ..functions.frames import left_join_keyed_rows
+from ..functions.frames import left_join_spreading_nulls
 from ..functions.money import money, usd_only
 
 
@@ -70,7 +70,7 @@ def _with_reservation(rentals: DataFrame, reservations: DataFrame, cols: dict[st
     res = reservations.where(F.col("rsrv_resn") > 0).select(
         F.col("rsrv_resn").alias("_res_key"), *[F.col(src).alias(dst) for src, dst in cols.items()])
     keyed = rentals.withColumn("_rental_res", F.when(F.col("rsrv_resn") > 0, F.col("rsrv_resn")))
-    return left_join_keyed_rows(keyed, res, ["_rental_res"], ["_res_key"]).drop("_res_key", "_rental_res")
+    return left_join_spreading_nulls(keyed, res, ["_rental_res"], ["_res_key"]).drop("_res_key", "_rental_res")
 
 
 def class_change(rentals: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def with_vehicle(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """
     v = vehicle_lookup(vehicles)
     keyed = rentals.withColumn("_rental_veh", F.when(real_vehicle(F.col("vhcl_int_num")), F.col("vhcl_int_num")))
-    return left_join_keyed_rows(keyed, v, ["_rental_veh"], ["_veh_key"]).drop("_veh_key", "_rental_veh")
+    return left_join_spreading_nulls(keyed, v, ["_rental_veh"], ["_veh_key"]).drop("_veh_key", "_rental_veh")
 
 
 def billable_expr() -> Column:
