@@ -33,9 +33,11 @@ def revenue_headline(rows: DataFrame) -> DataFrame:
 
 def measures_long(headline: DataFrame) -> DataFrame:
     """Headline measures as (measure, value) rows."""
+    from .reshape import melt_measures
+
     names = [c for c in headline.columns if c not in ("contracts", "days")]
-    cast = headline.select(*[F.round(F.col(c), 2).cast("decimal(28,2)").alias(c) for c in names])
-    return cast.unpivot([], names, "measure", "value")
+    rounded = headline.select(*[F.round(F.col(c), 2).alias(c) for c in names])
+    return melt_measures(rounded, [], names)
 
 
 def revenue_mix_by_branch(rows: DataFrame) -> DataFrame:

@@ -579,3 +579,16 @@ def vehicle_class_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = decode_class_columns(F.col("vhgr_crs"))
     return g.select("vhgr_crs", *[c.alias(n) for n, c in parts.items()], "vhgr_category_level1",
                     "vhgr_category_level2", "vhgr_category_level3")
+
+
+def occupancy_matrix(spark: SparkSession, data_dir: str, year: int = 2026, as_of: dt.date = AS_OF) -> DataFrame:
+    """Branches by month: occupancy of the daily close as rented over fleet days."""
+    from ..operators.reshape import metric_matrix
+
+    close = _close(Tables(spark, data_dir), as_of).where(F.year("day") == year)
+    return metric_matrix(close, ["brnc_code"], F.month("day"), list(range(1, 13)), "rented", "fleet", prefix="m")
+
+
+def reservation_extras_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reservation: codes, categories and local total over every revision."""
+    return billing.reservation_extras_rollup(Tables(spark, data_dir).reservation_charges)
