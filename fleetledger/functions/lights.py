@@ -44,3 +44,19 @@ def light_from_table(value: Column, direction: Column, green_a: Column, green_b:
             .when(direction == "higher", higher)
             .when(direction == "lower", lower)
             .otherwise(band))
+
+
+def score_kpis(kpis, thresholds):
+    """Score (kpi, value) rows against a thresholds table.
+
+    ``thresholds`` has ``kpi``, ``direction`` (higher, lower or band) and
+    bounds ``green_a``, ``green_b``, ``yellow_a``, ``yellow_b`` (only the
+    ``_a`` bounds are used by higher and lower). The thresholds table is a
+    handful of rows, one per KPI, and is broadcast.
+    """
+    from pyspark.sql import functions as F
+
+    t = F.broadcast(thresholds)
+    j = kpis.join(t, "kpi", "left")
+    return j.select("kpi", "value", light_from_table(F.col("value"), F.col("direction"), F.col("green_a"),
+                                                     F.col("green_b"), F.col("yellow_a"), F.col("yellow_b")).alias("light"))

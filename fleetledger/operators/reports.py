@@ -57,16 +57,19 @@ def usd_lines_of(enriched_contract_lines: DataFrame, rentals_in_scope: DataFrame
     return enriched_contract_lines.where(F.col("value_usd").isNotNull()).join(keys, "doc", "left_semi")
 
 
-def revenue_by_charge_category(lines: DataFrame) -> DataFrame:
-    """Lines, contracts, amount and share per charge category.
+def revenue_by_charge_category(lines: DataFrame, by_branch: bool = False) -> DataFrame:
+    """Lines, contracts, amount and share per charge category (optionally per branch).
 
-    The share's denominator is a window over the per-category aggregate:
-    a handful of rows, whatever the data size.
+    The share's denominator is a window over the per-category aggregate
+    (per branch when split): a handful of rows, whatever the data size.
+    ``by_branch`` needs a ``brnc_code_handover`` column on the lines.
     """
-    a = lines.groupBy("category").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("doc").alias("contracts"),
-                                      F.sum("value_usd").cast("decimal(28,2)").alias("amount_usd"))
-    total = F.sum("amount_usd").over(Window.partitionBy(F.lit(1)))
-    return a.select("category", "lines", "contracts", "amount_usd", pct("amount_usd", total).alias("share_pct"))
+    keys = (["brnc_code_handover"] if by_branch else []) + ["category"]
+    a = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("doc").alias("contracts"),
+                                 F.sum("value_usd").cast("decimal(28,2)").alias("amount_usd"))
+    part = Window.partitionBy(*(["brnc_code_handover"] if by_branch else [F.lit(1)]))
+    total = F.sum("amount_usd").over(part)
+    return a.select(*keys, "lines", "contracts", "amount_usd", pct("amount_usd", total).alias("share_pct"))
 
 
 def top_charge_codes(lines: DataFrame, k: int = 20) -> DataFrame:

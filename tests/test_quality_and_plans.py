@@ -57,3 +57,18 @@ def test_plans_stay_in_the_jvm_and_avoid_cartesian_joins(spark, sf0001, name):
     plan = getattr(queries, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_score_kpis_bounds_are_inclusive_and_null_is_gray(spark):
+    from fleetledger.functions.lights import score_kpis
+
+    kpis = spark.createDataFrame([("served", 95.0), ("served2", 92.0), ("lost", 3.0), ("util", 88.0), ("util2", 69.9),
+                                  ("none", None)], "kpi string, value double")
+    th = spark.createDataFrame([("served", "higher", 95.0, None, 92.0, None), ("served2", "higher", 95.0, None, 92.0, None),
+                                ("lost", "lower", 3.0, None, 5.0, None), ("util", "band", 80.0, 88.0, 70.0, 92.0),
+                                ("util2", "band", 80.0, 88.0, 70.0, 92.0), ("none", "higher", 1.0, None, 0.0, None)],
+                               "kpi string, direction string, green_a double, green_b double, yellow_a double, "
+                               "yellow_b double")
+    out = {r.kpi: r.light for r in score_kpis(kpis, th).collect()}
+    assert out == {"served": "green", "served2": "yellow", "lost": "green", "util": "green", "util2": "red",
+                   "none": "gray"}
