@@ -1,0 +1,12 @@
+-- Totals over all years as ratios of sums.
+WITH a AS /*include:annual_kpis*/, d AS /*include:annual_demand*/, ta AS (
+    SELECT max(active_fleet) AS peak_fleet, sum(net_usd) AS net_usd, sum(rentals) AS rentals,
+           sum(rented_days) AS rented_days, sum(available_days) AS available_days FROM a
+), td AS (SELECT sum(total) AS reservations, sum(served) AS served FROM d)
+SELECT peak_fleet, CAST(net_usd AS DECIMAL(28,2)) AS net_usd, rentals, rented_days, available_days,
+       CASE WHEN available_days <> 0 THEN round(100.0 * rented_days / available_days, 2) END AS occupancy_pct,
+       CAST(CASE WHEN rented_days <> 0 THEN round(net_usd / rented_days, 2) END AS DECIMAL(28,2)) AS net_per_rented_day_usd,
+       reservations,
+       CASE WHEN reservations <> 0 THEN round(100.0 * served / reservations, 2) END AS served_pct,
+       CASE WHEN reservations <> 0 THEN round(100.0 * (reservations - served) / reservations, 2) END AS cancel_rate_pct
+FROM ta, td
