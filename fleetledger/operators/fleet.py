@@ -310,9 +310,10 @@ def branch_ranking(branches: DataFrame, rentals: DataFrame, rental_charges: Data
                     F.coalesce(pct(on, fl, 1), F.lit(0.0)).alias("occupancy_pct"))
 
 
-def fleet_by_dominant_branch(rentals: DataFrame) -> DataFrame:
-    """Vehicles per (year, branch, class) by each vehicle-year's most frequent pair.
+def dominant_vehicle_years(rentals: DataFrame) -> DataFrame:
+    """Each (vehicle, handover year) with its most frequent (branch, class).
 
+    Ties go to the smaller branch, then the smaller class, NULLs last.
     Rentals are first counted per (vehicle, year, branch, class); the
     ranking window then runs over those few pre-aggregated rows per
     vehicle-year.
@@ -322,7 +323,13 @@ def fleet_by_dominant_branch(rentals: DataFrame) -> DataFrame:
                        F.col("brnc_code_handover").alias("brnc_code"), "vhgr_crs").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("vhcl_int_num", "year").orderBy(
         F.desc("n"), F.asc_nulls_last("brnc_code"), F.asc_nulls_last("vhgr_crs"))
-    top = counts.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1)
+    return (counts.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1)
+            .select("vhcl_int_num", "year", "brnc_code", "vhgr_crs"))
+
+
+def fleet_by_dominant_branch(rentals: DataFrame) -> DataFrame:
+    """Vehicles per (year, branch, class) by each vehicle-year's most frequent pair."""
+    top = dominant_vehicle_years(rentals)
     return top.groupBy("year", "brnc_code", "vhgr_crs").agg(F.count(F.lit(1)).alias("vehicles"))
 
 

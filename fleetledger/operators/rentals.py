@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import DUMMY_CUSTOMER, DUMMY_VEHICLE, UNKNOWN_DATE
 from ..functions.classes import class_change as class_change_expr
+from ..functions.classes import decode_class_columns
 from ..functions.frames import left_join_spreading_nulls
 from ..functions.money import money, usd_only
 
@@ -192,8 +193,6 @@ def rentals_full(rentals: DataFrame, reservations: DataFrame, branches: DataFram
     methods, the money projection, class change, collection channel and
     the secondary-side extras of the current revision.
     """
-    from ..functions.classes import decode_class_columns
-
     b = F.broadcast(branches.select("brnc_code", "brnc_name"))
     g = F.broadcast(vehicle_groups.select(F.col("vhgr_crs").alias("_g"),
                                           F.col("vhgr_category_level1").alias("class_level1"),
@@ -252,6 +251,7 @@ def rentals_full(rentals: DataFrame, reservations: DataFrame, branches: DataFram
 
 
 def extras_rollup_frame(contract_lines: DataFrame) -> DataFrame:
+    """The secondary-side extras rollup, renamed for joining into the wide mart."""
     from .billing import extras_rollup
 
     return extras_rollup(contract_lines).withColumnRenamed("total_local", "total_local_x").drop("descriptions")

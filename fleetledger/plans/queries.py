@@ -490,21 +490,10 @@ def annual_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_class_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, branch and class: fleet, rentals, revenue, cancellations, occupancy."""
     t = Tables(spark, data_dir)
-    dominant_rows = _dominant_vehicle_years(t.rentals)
+    dominant_rows = fleet.dominant_vehicle_years(t.rentals)
     return marts.branch_class_kpis(_summary_usd(t), t.rentals, dominant_rows, t.vehicles, _demand(t))
 
 
-def _dominant_vehicle_years(rentals: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
-    r = rentals.where(rnt.real_vehicle(F.col("vhcl_int_num")))
-    counts = r.groupBy("vhcl_int_num", F.year("rntl_handover_date").alias("year"),
-                       F.col("brnc_code_handover").alias("brnc_code"), "vhgr_crs").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("vhcl_int_num", "year").orderBy(F.desc("n"), F.asc_nulls_last("brnc_code"),
-                                                           F.asc_nulls_last("vhgr_crs"))
-    return counts.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk", "n")
-
-
 def multi_year_totals(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
     """Totals over the selected years (default all) as ratios of sums."""
     t = Tables(spark, data_dir)

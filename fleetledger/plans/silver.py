@@ -97,9 +97,7 @@ def silver_build(spark: SparkSession, t, model_root: str, as_of: dt.date = AS_OF
     dem = put("demand_by_branch_class", demand.demand_by_branch_class(m.reservations, m.branches, m.vehicle_groups), "mart")
     put("monthly_utilization", fleet.monthly_utilization(m.rentals, m.vehicles, as_of), "mart")
     put("fleet_by_dominant_branch", fleet.fleet_by_dominant_branch(m.rentals), "mart")
-    from .queries import _dominant_vehicle_years
-
-    put("branch_class_kpis", marts.branch_class_kpis(summary_usd, m.rentals, _dominant_vehicle_years(m.rentals),
+    put("branch_class_kpis", marts.branch_class_kpis(summary_usd, m.rentals, fleet.dominant_vehicle_years(m.rentals),
                                                      m.vehicles, dem), "mart")
     put("advisor_days", fleet.advisor_days(m.rentals, m.vehicles, as_of), "mart")
     put("reservation_extras", billing.reservation_extras_rollup(m.reservation_charges), "mart")
