@@ -26,6 +26,10 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Keep small shuffles spread over the cores instead of one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
+        # Many report plans share one session; keep their generated code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
