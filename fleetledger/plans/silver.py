@@ -12,6 +12,7 @@ Operational tables are never written here.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ class PublishedTables:
         return self[name]
 
 
-def silver_build(spark: SparkSession, t, model_root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def silver_build(spark: SparkSession, t, model_root: str, as_of: dt.date = AS_OF, parallel_jobs: int = 4) -> DataFrame:
     """Rebuild the model from tables ``t``; return (table_name, kind, rows) of what was published."""
     published: list[tuple[str, str]] = []
 
@@ -68,6 +69,15 @@ def silver_build(spark: SparkSession, t, model_root: str, as_of: dt.date = AS_OF
         published.append((name, kind))
         return store.read_published(spark, model_root, name)
 
+    def put_all(frames: dict[str, DataFrame], kind: str) -> None:
+        # Marts that do not read each other are written by concurrent Spark
+        # jobs, so small marts share the cluster instead of queueing.
+        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+            futures = {name: pool.submit(store.publish, spark, df, model_root, name) for name, df in frames.items()}
+            for name, future in futures.items():
+                future.result()
+                published.append((name, kind))
+
     for name in COPIES:
         put(name, t[name], "copy")
     for name, schema in PLACEHOLDERS.items():
@@ -77,30 +87,35 @@ def silver_build(spark: SparkSession, t, model_root: str, as_of: dt.date = AS_OF
     put("dim_charge_types", charge_types(spark), "dimension")
     parts = decode_class_columns(F.col("vhgr_crs"))
     put("dim_vehicle_groups_decoded", m.vehicle_groups.select("*", *[c.alias(n) for n, c in parts.items()]), "dimension")
-    daily = put("daily_fx", fx.daily_fx(m.fx_rates), "mart")
+    put("daily_fx", fx.daily_fx(m.fx_rates), "mart")
     lines = put("contract_lines_current", billing.latest_contract_lines(m.rental_charges), "mart")
     res_lines = put("reservation_lines_current", billing.latest_reservation_lines(m.reservation_charges), "mart")
     split = put("prepaid_split", billing.prepaid_split(lines, res_lines, m.rentals), "mart")
     summary = put("contract_summary", billing.contract_summary(lines, m.rentals), "mart")
-    put("rentals_full", rnt.rentals_full(m.rentals, m.reservations, m.branches, m.vehicles, m.vehicle_groups, lines), "mart")
-    put("charge_detail", statements.charge_detail(split, res_lines, m.rentals, m.vehicles), "mart")
-    close = put("daily_branch_close", fleet.daily_branch_close(m.rentals, m.rental_charges, m.vehicles, m.reservations, as_of), "mart")
-    put("daily_occupancy", fleet.daily_occupancy(close, None, None), "mart")
-    put("availability_grid", availability.availability_grid(m.vehicles, m.rentals, m.reservations,
-                                                            _manual_or_empty(spark, t), m.branches, as_of), "mart")
-    put("branch_ranking", fleet.branch_ranking(m.branches, m.rentals, m.rental_charges, m.vehicles), "mart")
     usd = m.rentals.where(F.col("rntl_rental_currency_code") == "USD").select(
         "rntl_mvnr", "rntl_handover_date", "rntl_rental_days", "brnc_code_handover", "vhgr_crs")
     summary_usd = summary.join(usd, "rntl_mvnr")
-    put("annual_kpis", marts.annual_kpis(m.rentals, summary_usd, m.vehicles), "mart")
-    put("annual_demand", demand.annual_demand(m.reservations), "mart")
-    dem = put("demand_by_branch_class", demand.demand_by_branch_class(m.reservations, m.branches, m.vehicle_groups), "mart")
-    put("monthly_utilization", fleet.monthly_utilization(m.rentals, m.vehicles, as_of), "mart")
-    put("fleet_by_dominant_branch", fleet.fleet_by_dominant_branch(m.rentals), "mart")
-    put("branch_class_kpis", marts.branch_class_kpis(summary_usd, m.rentals, fleet.dominant_vehicle_years(m.rentals),
-                                                     m.vehicles, dem), "mart")
-    put("advisor_days", fleet.advisor_days(m.rentals, m.vehicles, as_of), "mart")
-    put("reservation_extras", billing.reservation_extras_rollup(m.reservation_charges), "mart")
+    first_wave = {
+        "rentals_full": rnt.rentals_full(m.rentals, m.reservations, m.branches, m.vehicles, m.vehicle_groups, lines),
+        "charge_detail": statements.charge_detail(split, res_lines, m.rentals, m.vehicles),
+        "daily_branch_close": fleet.daily_branch_close(m.rentals, m.rental_charges, m.vehicles, m.reservations, as_of),
+        "availability_grid": availability.availability_grid(m.vehicles, m.rentals, m.reservations,
+                                                            _manual_or_empty(spark, t), m.branches, as_of),
+        "branch_ranking": fleet.branch_ranking(m.branches, m.rentals, m.rental_charges, m.vehicles),
+        "annual_kpis": marts.annual_kpis(m.rentals, summary_usd, m.vehicles),
+        "annual_demand": demand.annual_demand(m.reservations),
+        "demand_by_branch_class": demand.demand_by_branch_class(m.reservations, m.branches, m.vehicle_groups),
+        "monthly_utilization": fleet.monthly_utilization(m.rentals, m.vehicles, as_of),
+        "fleet_by_dominant_branch": fleet.fleet_by_dominant_branch(m.rentals),
+        "advisor_days": fleet.advisor_days(m.rentals, m.vehicles, as_of),
+        "reservation_extras": billing.reservation_extras_rollup(m.reservation_charges),
+    }
+    put_all(first_wave, "mart")
+    put_all({
+        "daily_occupancy": fleet.daily_occupancy(m.daily_branch_close, None, None),
+        "branch_class_kpis": marts.branch_class_kpis(summary_usd, m.rentals, fleet.dominant_vehicle_years(m.rentals),
+                                                     m.vehicles, m.demand_by_branch_class),
+    }, "mart")
     rows = [(name, kind) for name, kind in published]
     counts = [m[name].select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind")).groupBy("table_name", "kind")
               .agg(F.count(F.lit(1)).alias("rows")) for name, kind in rows]
