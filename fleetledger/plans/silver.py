@@ -16,7 +16,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import AS_OF, TENANT
 from ..functions.calendar import build_calendar

@@ -1,7 +1,5 @@
 """Revision-aware billing: current lines, summary, prepaid split and tax."""
 
-from decimal import Decimal
-
 from fleetledger.operators import billing
 
 from .frames import CHARGE_COLS, RENTAL_COLS, RES_CHARGE_COLS, D, charge, rental, res_charge

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from fleetledger.operators import access, availability, fx, invoices
 
 from .frames import RENTAL_COLS, D, day, rental, ts
