@@ -1,0 +1,47 @@
+-- Branch 11, October 2026: vehicle by day-of-month cell text in the fixed class order.
+WITH g AS /*include:availability_grid*/, c AS (
+    SELECT vhcl_int_num, concat_ws(' | ', vehicle_class, vehicle, plate) AS label,
+           CAST(coalesce(nullif(list_position(['EDMR', 'SDMR', 'CDMR', 'IDAH', 'SDAR', 'CFAR', 'IFAR', 'SFAR', 'RFAR'], vehicle_class), 0), 10) AS INTEGER) AS class_rank,
+           vehicle, plate, day(day) AS dom,
+           CASE WHEN state = 'DISPONIBLE' THEN ''
+                WHEN state = 'RENTADO' THEN
+                    CASE WHEN trim(coalesce(advisor, '')) <> '' THEN substr(advisor, 1, 6)
+                         WHEN rntl_mvnr IS NOT NULL THEN right(CAST(rntl_mvnr AS VARCHAR), 6) ELSE 'RENT' END
+                WHEN state = 'RESERVADO' THEN 'RSV' WHEN state = 'PYP' THEN 'PYP' WHEN state = 'PYP_EXENTO' THEN 'EX'
+                WHEN state = 'TALLER' THEN 'TALL' WHEN state = 'TRANSITO' THEN 'TRAN' WHEN state = 'LAVADO' THEN 'LAV'
+                WHEN state = 'BLOQUEADO' THEN 'BLOQ' ELSE substr(state, 1, 4) END AS cell
+    FROM g WHERE brnc_code = 11 AND day BETWEEN DATE '2026-10-01' AND DATE '2026-10-31'
+)
+SELECT vhcl_int_num, label, class_rank, vehicle, plate,
+       max(CASE WHEN dom = 1 THEN cell END) AS d01,
+       max(CASE WHEN dom = 2 THEN cell END) AS d02,
+       max(CASE WHEN dom = 3 THEN cell END) AS d03,
+       max(CASE WHEN dom = 4 THEN cell END) AS d04,
+       max(CASE WHEN dom = 5 THEN cell END) AS d05,
+       max(CASE WHEN dom = 6 THEN cell END) AS d06,
+       max(CASE WHEN dom = 7 THEN cell END) AS d07,
+       max(CASE WHEN dom = 8 THEN cell END) AS d08,
+       max(CASE WHEN dom = 9 THEN cell END) AS d09,
+       max(CASE WHEN dom = 10 THEN cell END) AS d10,
+       max(CASE WHEN dom = 11 THEN cell END) AS d11,
+       max(CASE WHEN dom = 12 THEN cell END) AS d12,
+       max(CASE WHEN dom = 13 THEN cell END) AS d13,
+       max(CASE WHEN dom = 14 THEN cell END) AS d14,
+       max(CASE WHEN dom = 15 THEN cell END) AS d15,
+       max(CASE WHEN dom = 16 THEN cell END) AS d16,
+       max(CASE WHEN dom = 17 THEN cell END) AS d17,
+       max(CASE WHEN dom = 18 THEN cell END) AS d18,
+       max(CASE WHEN dom = 19 THEN cell END) AS d19,
+       max(CASE WHEN dom = 20 THEN cell END) AS d20,
+       max(CASE WHEN dom = 21 THEN cell END) AS d21,
+       max(CASE WHEN dom = 22 THEN cell END) AS d22,
+       max(CASE WHEN dom = 23 THEN cell END) AS d23,
+       max(CASE WHEN dom = 24 THEN cell END) AS d24,
+       max(CASE WHEN dom = 25 THEN cell END) AS d25,
+       max(CASE WHEN dom = 26 THEN cell END) AS d26,
+       max(CASE WHEN dom = 27 THEN cell END) AS d27,
+       max(CASE WHEN dom = 28 THEN cell END) AS d28,
+       max(CASE WHEN dom = 29 THEN cell END) AS d29,
+       max(CASE WHEN dom = 30 THEN cell END) AS d30,
+       max(CASE WHEN dom = 31 THEN cell END) AS d31
+FROM c GROUP BY vhcl_int_num, label, class_rank, vehicle, plate
