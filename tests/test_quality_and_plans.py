@@ -72,3 +72,45 @@ def test_score_kpis_bounds_are_inclusive_and_null_is_gray(spark):
     out = {r.kpi: r.light for r in score_kpis(kpis, th).collect()}
     assert out == {"served": "green", "served2": "yellow", "lost": "green", "util": "green", "util2": "red",
                    "none": "gray"}
+
+
+def test_approx_profile_meets_its_bounds_on_the_charge_ledger(spark, sf001):
+    import os
+
+    import duckdb
+
+    from fleetledger.plans import jobs
+
+    path = os.path.join(sf001, "rental_charges.parquet")
+    got = {r.column_name: r for r in jobs.approx_column_profile(spark, sf001).collect()}
+    con = duckdb.connect()
+    for name, r in got.items():
+        exact, nulls = con.execute(
+            f'SELECT count(DISTINCT "{name}"), count(*) - count("{name}") FROM read_parquet(\'{path}\')').fetchall()[0]
+        assert r.null_count == nulls
+        if exact <= 100:
+            assert r.approx_distinct == exact, name
+        else:
+            assert abs(r.approx_distinct - exact) <= 0.05 * exact, name
+
+
+def test_top_values_of_low_cardinality_columns_match_a_brute_force_count(spark, sf001):
+    import collections
+    import os
+
+    import pyarrow.parquet as pq
+
+    from fleetledger.plans import jobs
+
+    table = pq.read_table(os.path.join(sf001, "rentals.parquet")).to_pydict()
+    got = {}
+    for r in jobs.top_values(spark, sf001).where("rank IS NOT NULL").collect():
+        got.setdefault(r.column_name, []).append((r.rank, r.value, r.frequency))
+    for name, ranked in got.items():
+        counts = collections.Counter(v for v in table[name] if v is not None)
+        assert len(counts) <= 100
+        spark_text = {value for _, value, _ in ranked}
+        top = sorted(ranked)[:5]
+        freqs = [f for _, _, f in top]
+        assert freqs == sorted(counts.values(), reverse=True)[:5], name
+        assert len(spark_text) == min(5, len(counts))
