@@ -83,3 +83,20 @@ def test_scheduled_refresh_builds_after_a_clean_refresh(spark, sf0001):
     rows = jobs.scheduled_refresh(spark, sf0001, dt.date(2026, 11, 1)).collect()
     assert not [r for r in rows if r.status in ("ERROR", "BLOCKED")]
     assert any(r.step == "build" and r.table_name == "daily_branch_close" for r in rows)
+
+
+def test_rentals_full_is_one_row_per_rental_and_agrees_with_its_parts(spark, sf001):
+    full = queries.rentals_full(spark, sf001)
+    rows = {r.rntl_mvnr: r for r in full.collect()}
+    assert len(rows) == queries.sentinel_cleanup(spark, sf001).count()
+    for r in queries.money_projection(spark, sf001).collect():
+        f = rows[r.rntl_mvnr]
+        assert (f.base_local, f.total_usd, f.daily_rate_usd) == (r.base_local, r.total_usd, r.daily_rate_usd)
+    rolled = [r for r in queries.extras_rollup(spark, sf001).collect() if r.rntl_mvnr in rows]
+    assert rolled
+    for r in rolled:
+        assert rows[r.rntl_mvnr].extras_codes == r.codes and rows[r.rntl_mvnr].extras_local == r.total_local
+    for r in queries.class_change(spark, sf001).collect():
+        assert rows[r.rntl_mvnr].class_change == r.class_change
+    for r in queries.collection_channel(spark, sf001).collect():
+        assert rows[r.rntl_mvnr].collection_channel == r.channel
