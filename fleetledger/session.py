@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def get_session(master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def get_session(master: str | None = None, shuffle_partitions: int | None = None,
+                extra: dict[str, str] | None = None) -> SparkSession:
     """Return the active session, or build one tuned for these jobs.
 
     Adaptive execution re-plans joins from runtime sizes (broadcasting a
@@ -37,6 +38,7 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
