@@ -6,12 +6,46 @@ over whole tables.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.llm import bpe, language
+from fleetledger.llm.mixing import mix_sources
 from fleetledger.llm.shingle_join import near_duplicates
-from fleetledger.llm.tables import read_table
+from fleetledger.llm.tables import read_table, tokenizer_file
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links of 75 % similarity of their 5-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of each document's token ids, and the checksum of the text decoded from them."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), path, keep=["doc_id"])
+    return bpe.decode(encoded, path).mapInArrow(_token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = [x.values.to_numpy().astype("<u4") for x in batch.column("ids")]
+        texts = [hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column("decoded")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, ids), pa.int64()),
+                                          pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids]), pa.array(texts)],
+                                         ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, from a model that saw four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", language.held_out())
+    model = language.fit(docs.where("not held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    return mix_sources(read_table(spark, data_dir, "documents"))

@@ -29,6 +29,8 @@ from fleetledger.llm.textarrays import FOLDED_BYTE_VALUES, mix, slices, span_has
 WHOLE_SET = 256
 #: Number of counters for shingle frequencies, as a power of two, and of the slices they are summed in.
 COUNTER_BITS, COUNTER_SLICES = 18, 16
+#: Size of the bitmap of wanted documents, as a power of two.
+SLOT_BITS = 26
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -190,14 +192,17 @@ def _lookups(width: int, threshold: int, text_column: str, levels):
     return run
 
 
-def _elements(width: int, id_column: str, text_column: str):
+def _elements(width: int, wanted):
+    """The sets of the texts whose slot is marked in the bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column):
-            elements, sizes = shingle_sets(text_array(batch.column(text_column)), width)
-            ends = np.cumsum(sizes).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(id_column).cast(pa.int64()),
-                 pa.array([elements[i:j].tobytes() for i, j in zip([0, *ends], ends)], pa.binary())], ["id", "elements"])
+        for batch in batches:
+            slot = batch.column("slot").to_numpy()
+            batch = batch.filter(pa.array((wanted.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+            for part in slices(iter([batch]), "text"):
+                elements, sizes = shingle_sets(text_array(part.column("text")), width)
+                ends = np.cumsum(sizes).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array([elements[i:j].tobytes() for i, j in zip([0, *ends], ends)], pa.binary())], ["id", "elements"])
     return run
 
 
@@ -232,7 +237,7 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
 def _bridges(threshold: int):
     """Links between different components among the members of two blocks, one for each pair that they join."""
     def run(key, table):
-        rows = sorted(table.select(["id", "component_id", "block", "elements"]).to_pylist(), key=lambda r: r["id"])
+        rows = sorted(table.select(["id", "component_id", "block", "elements"]).to_pylist(), key=lambda r: (len(r["elements"]), r["id"]))
         sets = [np.frombuffer(r["elements"], np.uint64) for r in rows]
         sizes = np.array([len(x) for x in sets], np.int64)
         sketches = parity_sketches(np.concatenate(sets), sizes)
@@ -243,25 +248,30 @@ def _bridges(threshold: int):
                 above[x] = x = above[above[x]]
             return x
 
-        # All sketches folded to one length and compared a row at a time.
-        short = min(map(len, sketches))
-        folded = np.array([np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, short), axis=0) for x in sketches])
-        blocks = np.array([r["block"] for r in rows])
         same, found = key[1].as_py() == key[2].as_py(), []
-        for i in range(len(rows)):
-            most = (sizes[i] + sizes[i + 1:]) * (100 - threshold) // (100 + threshold)
-            near = np.bitwise_count(folded[i + 1:] ^ folded[i]).sum(axis=1, dtype=np.int64) <= most
-            for j in (np.flatnonzero(near & (same | (blocks[i + 1:] != blocks[i]))) + i + 1).tolist():
-                x, y = top(rows[i]["component_id"]), top(rows[j]["component_id"])
-                if x != y and sketch_distance(sketches[i], sketches[j]) <= most[j - i - 1] and similar(sets[i], sets[j], threshold):
-                    above[max(x, y)] = min(x, y)
-                    found.append({"a": rows[i]["id"], "b": rows[j]["id"]})
+        blocks = np.array([r["block"] for r in rows])
+        for length in sorted(set(map(len, sketches))):
+            # Similar sets have similar sizes: those whose sketch is this long, and the next larger ones folded to it.
+            first = next(i for i, x in enumerate(sketches) if len(x) == length)
+            last = np.searchsorted(sizes, length * 4 * 100 // threshold, "right")
+            folded = np.array([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, length // 8), axis=0) for x in sketches[first:last]])
+            for i in range(first, last):
+                if len(sketches[i]) > length:
+                    break
+                end = np.searchsorted(sizes, sizes[i] * 100 // threshold, "right")
+                most = (sizes[i] + sizes[i + 1:end]) * (100 - threshold) // (100 + threshold)
+                near = np.bitwise_count(folded[i + 1 - first:end - first] ^ folded[i - first]).sum(axis=1, dtype=np.int64) <= most
+                for j in (np.flatnonzero(near & (same | (blocks[i + 1:end] != blocks[i]))) + i + 1).tolist():
+                    x, y = top(rows[i]["component_id"]), top(rows[j]["component_id"])
+                    if x != y and similar(sets[i], sets[j], threshold):
+                        above[max(x, y)] = min(x, y)
+                        found.append({"a": rows[i]["id"], "b": rows[j]["id"]})
         return pa.Table.from_pylist(found, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
     return run
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
-                    threshold: int = 75, neighbours: int = 8, block_rows: int = 2000) -> DataFrame:
+                    threshold: int = 75, neighbours: int = 8, block_rows: int = 10000) -> DataFrame:
     """Group documents whose sets of word shingles are similar.
 
     Words are what stands between ASCII white space, with A-Z in lower case.
@@ -326,7 +336,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _sets_of(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    return texts.join(ids, "id", "left_semi").mapInArrow(_elements(width, "id", "text"), "id long, elements binary")
+    """The shingle sets of the given ids.
+
+    A bitmap of fixed size spares most other texts the way through the join; it never drops a wanted one.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(1 << SLOT_BITS))
+    rows = (ids.select((slot + 1).alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
+            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect())
+    wanted = np.zeros((1 << SLOT_BITS) // 8, np.uint8)
+    for bucket, bits in rows:
+        wanted[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    sets = texts.withColumn("slot", slot).mapInArrow(_elements(width, texts.sparkSession.sparkContext.broadcast(wanted)),
+                                                     "id long, elements binary")
+    return sets.join(ids, "id", "left_semi")
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, width: int, threshold: int) -> DataFrame:
