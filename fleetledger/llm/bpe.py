@@ -33,6 +33,8 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 #: White space outside the ASCII range 9 to 13 and 32.
 WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
+#: Bytes of text that a worker encodes at a time; it needs about a hundred times as many.
+SLICE = 1 << 20
 NO_RANK = np.uint32(0xFFFFFFFF)
 
 
@@ -260,10 +262,15 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: dict[str, np.
     return pa.ListArray.from_arrays(pa.array(total[np.searchsorted(starts, offsets)], pa.int32()), pa.array(ids))
 
 
+def decode_texts(ids: pa.Array, vocabulary: Vocabulary) -> list[str]:
+    """The text of each list of token ids."""
+    return [vocabulary.text(x.values.to_numpy()).decode("utf-8", "replace") if x.is_valid else "" for x in ids]
+
+
 def _frequent(vocabulary, least: int):
     """Words and their counts in each slice of text, without those that are rare there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             data, offsets = utf8(text_array(batch.column("text")))
             if len(data):
                 starts, special = vocabulary.value.words(data, offsets)
@@ -284,10 +291,10 @@ def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
         return Vocabulary(file.read())
 
 
-def fit_lexicon(docs: DataFrame, vocabulary, text_column: str = "text", words: int = 50_000, least: int = 4) -> str:
+def fit_lexicon(docs: DataFrame, vocabulary, text_column: str = "text", words: int = 50_000, least: int = 3) -> str:
     """Compile the most frequent words of a corpus and ship the file to all executors; returns its name there.
 
-    All texts are counted; a word counts in each slice of about 4 MB in which it occurs ``least`` times. Which
+    All texts are counted; a word counts in each slice of about 1 MB in which it occurs ``least`` times. Which
     words the lexicon holds changes the speed of encoding, never its result.
     """
     spark = docs.sparkSession
@@ -307,7 +314,7 @@ def fit_lexicon(docs: DataFrame, vocabulary, text_column: str = "text", words: i
 def _encoder(vocabulary, lexicon: str, text_column: str, names: list[str], ids_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapped = map_lexicon(SparkFiles.get(lexicon))
-        for batch in slices(batches, text_column):
+        for batch in slices(batches, text_column, SLICE):
             ids = encode_texts(text_array(batch.column(text_column)), vocabulary.value, mapped)
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), ids], [*names, ids_column])
     return run
@@ -333,7 +340,7 @@ def decode(encoded: DataFrame, vocabulary_path: str, ids_column: str = "ids", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [vocabulary.value.text(x.values.to_numpy()).decode("utf-8", "replace") if x.is_valid else "" for x in batch.column(ids_column)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, text_column])
+            texts = pa.array(decode_texts(batch.column(ids_column), vocabulary.value), pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), texts], [*names, text_column])
 
     return encoded.mapInArrow(run, T.StructType([*(encoded.schema[n] for n in names), T.StructField(text_column, T.StringType())]))

@@ -12,10 +12,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.llm import bpe, language
+from fleetledger.llm import bpe, language, pages, urls
 from fleetledger.llm.mixing import mix_sources
 from fleetledger.llm.shingle_join import near_duplicates
 from fleetledger.llm.tables import read_table, tokenizer_file
+from fleetledger.llm.vector_graph import near_duplicate_vectors
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +27,21 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and checksum of each document's token ids, and the checksum of the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), path, keep=["doc_id"])
-    return bpe.decode(encoded, path).mapInArrow(_token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    vocabulary = spark.sparkContext.broadcast(bpe.read_vocabulary(spark, path))
 
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [x.values.to_numpy().astype("<u4") for x in batch.column("ids")]
+            texts = [sha256(x.encode()) for x in bpe.decode_texts(batch.column("ids"), vocabulary.value)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array([sha256(x.tobytes()) for x in ids], pa.string()),
+                                              pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [x.values.to_numpy().astype("<u4") for x in batch.column("ids")]
-        texts = [hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column("decoded")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, ids), pa.int64()),
-                                          pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids]), pa.array(texts)],
-                                         ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    return (bpe.encode(read_table(spark, data_dir, "documents"), path, keep=["doc_id"])
+            .mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+
+
+def sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +54,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return pages.extract(read_table(spark, data_dir, "pages"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rules for hosts and paths and then by its words."""
+    return urls.judge(read_table(spark, data_dir, "pages"), HOST_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between all embeddings of a cosine of 0.9 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+#: Decisions about hosts, with their subdomains, and paths that begin so.
+HOST_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
