@@ -234,39 +234,26 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return pairs
 
 
-def _bridges(threshold: int):
-    """Links between different components among the members of two blocks, one for each pair that they join."""
+def _across(threshold: int):
+    """Pairs of different components among two blocks of a key's sets, if their sketches allow the similarity."""
     def run(key, table):
-        rows = sorted(table.select(["id", "component_id", "block", "elements"]).to_pylist(), key=lambda r: (len(r["elements"]), r["id"]))
-        sets = [np.frombuffer(r["elements"], np.uint64) for r in rows]
-        sizes = np.array([len(x) for x in sets], np.int64)
-        sketches = parity_sketches(np.concatenate(sets), sizes)
-        above = {r["component_id"]: r["component_id"] for r in rows}
-
-        def top(x: int) -> int:
-            while above[x] != x:
-                above[x] = x = above[above[x]]
-            return x
-
-        same, found = key[1].as_py() == key[2].as_py(), []
-        blocks = np.array([r["block"] for r in rows])
-        for length in sorted(set(map(len, sketches))):
+        table = table.sort_by([("n", "ascending"), ("id", "ascending")])
+        ids, groups, blocks, sizes = (table.column(c).to_numpy() for c in ("id", "component_id", "block", "n"))
+        sketches, same, pairs = table.column("sketch").to_pylist(), key[1].as_py() == key[2].as_py(), []
+        lengths = np.array([len(x) for x in sketches])
+        for length in np.unique(lengths).tolist():
             # Similar sets have similar sizes: those whose sketch is this long, and the next larger ones folded to it.
-            first = next(i for i, x in enumerate(sketches) if len(x) == length)
-            last = np.searchsorted(sizes, length * 4 * 100 // threshold, "right")
+            first, own = np.searchsorted(lengths, [length, length + 1])
+            last = np.searchsorted(sizes, sizes[own - 1] * 100 // threshold, "right")
             folded = np.array([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, length // 8), axis=0) for x in sketches[first:last]])
-            for i in range(first, last):
-                if len(sketches[i]) > length:
-                    break
+            for i in range(first, own):
                 end = np.searchsorted(sizes, sizes[i] * 100 // threshold, "right")
-                most = (sizes[i] + sizes[i + 1:end]) * (100 - threshold) // (100 + threshold)
-                near = np.bitwise_count(folded[i + 1 - first:end - first] ^ folded[i - first]).sum(axis=1, dtype=np.int64) <= most
-                for j in (np.flatnonzero(near & (same | (blocks[i + 1:end] != blocks[i]))) + i + 1).tolist():
-                    x, y = top(rows[i]["component_id"]), top(rows[j]["component_id"])
-                    if x != y and similar(sets[i], sets[j], threshold):
-                        above[max(x, y)] = min(x, y)
-                        found.append({"a": rows[i]["id"], "b": rows[j]["id"]})
-        return pa.Table.from_pylist(found, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+                other = np.flatnonzero((groups[i + 1:end] != groups[i]) & (same | (blocks[i + 1:end] != blocks[i]))) + i + 1
+                most = (sizes[i] + sizes[other]) * (100 - threshold) // (100 + threshold)
+                near = other[np.bitwise_count(folded[other - first] ^ folded[i - first]).sum(axis=1, dtype=np.int64) <= most]
+                pairs += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near]
+        a, b = zip(*pairs) if pairs else ([], [])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return run
 
 
@@ -287,9 +274,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Equal sets are looked up once. The sets found under one key are compared
     with their ``neighbours`` last ones in a common random order and with the
     first, which is every pair of a small group and joins most members of a
-    large one. Of larger groups that are still in several components, all
-    members are then compared in blocks of about ``block_rows``, without
-    writing their pairs.
+    large one. In larger groups that are still in several components, the
+    sketches of all members are then compared in blocks of about
+    ``block_rows``, and only pairs that may link two components are written.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -315,19 +302,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = components(links)
 
     members = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("component_id"))
-    large = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("component_id").alias("low"),
-                                        F.max("component_id").alias("high"), F.min("id").alias("first"))
-             .where((F.col("n") > neighbours + 1) & (F.col("low") != F.col("high"))))
-    members = stored(members.join(large.select("key", "first"), "key").select("id", "component_id", "first").distinct(), "members")
-    families = components(members.select(F.col("id").alias("a"), F.col("first").alias("b")))
-    families = families.select("id", F.col("component_id").alias("family"))
-    members = members.select("id", "component_id").distinct().join(families, "id")
-    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    members = (members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    large = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+             .where((F.col("size") > neighbours + 1) & (F.col("low") != F.col("high"))))
+    blocks = F.ceil(F.col("size") / block_rows).cast("int")
+    members = (members.join(large.select("key", blocks.alias("blocks")), "key").join(sketches, "id")
+               .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("id", "component_id", "family", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
-    sets = _sets_of(texts, members.select("id").distinct(), width)
-    bridges = (members.join(sets, "id").groupBy("family", "x", "y").applyInArrow(_bridges(threshold), "a long, b long"))
+               .select("key", "id", "component_id", "n", "sketch", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
+    rest = members.groupBy("key", "x", "y").applyInArrow(_across(threshold), "a long, b long").distinct()
+    bridges = _verified(texts, stored(rest, "pairs"), width, threshold)
 
     groups = components(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(bridges))
     firsts = firsts.join(groups, "id", "left").select("set_id", F.coalesce("component_id", "id").alias("component_id"))
