@@ -37,7 +37,7 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_keys: list
     pass over the left side.
     """
     first = left_keys[0]
-    salt = -(F.pmod(F.xxhash64(*[F.col(c) for c in left.columns[:4]]), F.lit(salt_buckets)) + 1)
+    salt = -(F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets)) + 1)
     salted = left.withColumn("_join_key", F.coalesce(F.col(first), salt.cast(left.schema[first].dataType)))
     cond = salted["_join_key"] == right[right_keys[0]]
     for lk, rk in zip(left_keys[1:], right_keys[1:]):

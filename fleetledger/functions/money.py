@@ -31,15 +31,15 @@ def pct(num: Column | str, den: Column | str, scale: int = 2) -> Column:
     The ratio is formed in exact decimal arithmetic before rounding, so
     ties round the same way whatever the engine's double formatting.
     """
-    n = col_(num).cast("decimal(38,6)")
-    d = col_(den).cast("decimal(38,6)")
-    q = F.try_divide(n * F.lit(100), d)
+    # Decimals of this width leave ten digits or more to the quotient, so it is rounded only once.
+    n = (col_(num).cast("decimal(26,6)") * F.lit(100)).cast("decimal(28,6)")
+    q = F.try_divide(n, col_(den).cast("decimal(26,6)"))
     return F.round(q, scale).cast("double")
 
 
 def dec_ratio(num: Column | str, den: Column | str, scale: int = 2, precision: int = 28) -> Column:
     """round(num / den, scale) as a decimal; NULL when den is 0 or NULL."""
-    q = F.try_divide(col_(num).cast("decimal(38,10)"), col_(den).cast("decimal(38,10)"))
+    q = F.try_divide(col_(num).cast("decimal(26,6)"), col_(den).cast("decimal(26,6)"))
     return F.round(q, scale).cast(f"decimal({precision},{scale})")
 
 

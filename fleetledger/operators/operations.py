@@ -14,8 +14,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import pct
+from ..functions.ranking import global_position
 
-OPEN_STATUSES = ("ABIERTO", "OPEN", "EN_PROCESO", "PENDIENTE")
+#: Statuses of cases that still need work.
+OPEN_STATUSES = ("ABIERTO", "ABIERTA", "OPEN", "EN_PROCESO", "EN_GESTION", "PENDIENTE", "ESCALADA", "ESCALADO", "SOLICITADO", "APROBADO", "EN_TRANSITO")
+
+
+def of_kind(captures: DataFrame, kind: str) -> DataFrame:
+    """The records of one kind: VEHICLE_ISSUES, INCIDENTS, CHECKLISTS, TRANSFERS, SUPPORT_TICKETS or MISSING_DOCUMENTS."""
+    return captures.where(F.col("kind") == kind)
+
+
+#: Prefix of each kind's own columns, and those that name its category and level.
+KINDS = {"VEHICLE_ISSUES": ("nove", "type", "severity"), "INCIDENTS": ("inci", "type", "severity"), "CHECKLISTS": ("chkl", "type", None),
+         "TRANSFERS": ("tras", "reason", "priority"), "SUPPORT_TICKETS": ("sopt", "category", "priority"), "MISSING_DOCUMENTS": ("cosf", "missing_type", "severity")}
+
+
+def case_register(captures: DataFrame, branches: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """All captured records in one list with branch and plate, numbered within their kind from the newest.
+
+    Issues and transfers carry their plate; that of an incident is looked up by its vehicle.
+    """
+    def own(part: int) -> Column:
+        chosen = F.lit(None).cast("string")
+        for kind, (prefix, category, level) in KINDS.items():
+            column = (category, level, "status" if level else None)[part]
+            if column:
+                chosen = F.when(F.col("kind") == kind, F.col(f"{prefix}_{column}")).otherwise(chosen)
+        return chosen
+
+    plates = vehicles.select(F.col("vhcl_int_num").alias("_vehicle"), F.col("vhcl_plate").alias("_plate"))
+    names = F.broadcast(branches.select(F.col("brnc_code").alias("_branch"), "brnc_name"))
+    wanted = F.when(F.col("kind") == "INCIDENTS", F.col("vhcl_int_num")).otherwise(-1 - F.pmod("capture_id", F.lit(4096)))  # spreads what has no match
+    rows = captures.withColumn("_wanted", wanted).join(plates, F.col("_wanted") == F.col("_vehicle"), "left").join(names, F.col("brnc_code") == F.col("_branch"), "left")
+    plate = F.when(F.col("kind").isin("VEHICLE_ISSUES", "TRANSFERS"), F.col("vhcl_plate")).when(F.col("kind") == "INCIDENTS", F.col("_plate"))
+    rows = rows.select("kind", F.col("capture_id").alias("case_id"), F.col("capture_date").alias("day"), F.col("brnc_name").alias("branch"), plate.alias("plate"),
+                       own(0).alias("category"), own(1).alias("level"), own(2).alias("status"))
+    return (global_position(rows, F.col("day"), [F.desc("case_id")], groups=("kind",))
+            .select("kind", "case_id", "position", "day", "branch", "plate", "category", "level", "status"))
 
 
 def _period(df: DataFrame, date_col: str, date_from: dt.date | None, date_to: dt.date | None) -> DataFrame:
@@ -55,31 +91,31 @@ def _is_open(status: Column) -> Column:
 
 def vehicle_issue_report(issues: DataFrame, date_from=None, date_to=None, statuses=None, severities=None) -> DataFrame:
     """Vehicle issues: total, open, severe and escalated by type, severity and branch."""
-    d = _lists(_period(issues, "nove_date", date_from, date_to), nove_status=statuses, nove_severity=severities)
+    d = _lists(_period(issues, "capture_date", date_from, date_to), nove_status=statuses, nove_severity=severities)
     return breakdown_report(d, {"type": F.col("nove_type"), "severity": F.col("nove_severity"),
                                 "branch": F.col("brnc_code")}, [
         F.count(F.lit(1)).alias("issues"), F.count_if(_is_open(F.col("nove_status"))).alias("open"),
         F.count_if(F.upper("nove_severity").isin("ALTA", "CRITICA")).alias("severe"),
-        F.count_if(F.upper("nove_status") == "ESCALADO").alias("escalated")])
+        F.count_if(F.upper("nove_status") == "ESCALADA").alias("escalated")])
 
 
 def incident_report(incidents: DataFrame, date_from=None, date_to=None, statuses=None, severities=None) -> DataFrame:
     """Incidents: total, open, critical and estimated cost by type, status and month."""
-    d = _lists(_period(incidents, "inci_date", date_from, date_to), inci_status=statuses, inci_severity=severities)
+    d = _lists(_period(incidents, "capture_date", date_from, date_to), inci_status=statuses, inci_severity=severities)
     return breakdown_report(d, {"type": F.col("inci_type"), "status": F.col("inci_status"),
-                                "month": F.date_format("inci_date", "yyyy-MM")}, [
+                                "month": F.date_format("capture_date", "yyyy-MM")}, [
         F.count(F.lit(1)).alias("incidents"), F.count_if(_is_open(F.col("inci_status"))).alias("open"),
         F.count_if(F.upper("inci_severity") == "CRITICA").alias("critical"),
         F.sum("inci_estimated_cost").cast("decimal(28,2)").alias("estimated_cost")])
 
 
-CHECKLIST_ITEMS = ("chkl_exterior", "chkl_interior", "chkl_fuel", "chkl_tires", "chkl_lights", "chkl_documents",
-                   "chkl_accessories")
+CHECKLIST_ITEMS = ("chkl_caja_ok", "chkl_oficina_limpia", "chkl_inventario_vehiculos_ok", "chkl_documentos_organizados",
+                   "chkl_sistema_operativo_ok", "chkl_seguridad_ok", "chkl_combustible_disponible")
 
 
 def checklist_compliance(checklists: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """Checklist scores: mean, below 5, perfect 7s; pass rate per item; mean per branch."""
-    d = _period(checklists, "chkl_date", date_from, date_to)
+    d = _period(checklists, "capture_date", date_from, date_to)
     summary = breakdown_report(d, {"branch": F.col("brnc_code"), "type": F.col("chkl_type")}, [
         F.count(F.lit(1)).alias("checklists"), F.round(F.avg("chkl_score"), 2).alias("mean_score"),
         F.count_if(F.col("chkl_score") < 5).alias("low_scores"), F.count_if(F.col("chkl_score") == 7).alias("perfect_scores"),
@@ -94,8 +130,8 @@ def checklist_compliance(checklists: DataFrame, date_from=None, date_to=None) ->
 
 def transfer_report(transfers: DataFrame, date_from=None, date_to=None, statuses=None) -> DataFrame:
     """Transfers: completed, pending, cost, distance, by reason, priority and origin-destination flow."""
-    d = _lists(_period(transfers, "tras_request_date", date_from, date_to), tras_status=statuses)
-    flow = F.concat_ws(" -> ", F.col("brnc_code_origin").cast("string"), F.col("brnc_code_destination").cast("string"))
+    d = _lists(_period(transfers, "capture_date", date_from, date_to), tras_status=statuses)
+    flow = F.concat_ws(" -> ", F.col("brnc_code").cast("string"), F.col("brnc_code_destination").cast("string"))
     return breakdown_report(d, {"reason": F.col("tras_reason"), "priority": F.col("tras_priority"), "flow": flow}, [
         F.count(F.lit(1)).alias("transfers"), F.count_if(F.upper("tras_status") == "COMPLETADO").alias("completed"),
         F.count_if(_is_open(F.col("tras_status"))).alias("pending"),
@@ -106,9 +142,9 @@ def transfer_report(transfers: DataFrame, date_from=None, date_to=None, statuses
 
 def support_sla_report(tickets: DataFrame, date_from=None, date_to=None, statuses=None) -> DataFrame:
     """Support tickets: open, urgent and SLA breaches with breach rate, by category, priority and month."""
-    d = _lists(_period(tickets, "sopt_request_date", date_from, date_to), sopt_status=statuses)
+    d = _lists(_period(tickets, "capture_date", date_from, date_to), sopt_status=statuses)
     return breakdown_report(d, {"category": F.col("sopt_category"), "priority": F.col("sopt_priority"),
-                                "month": F.date_format("sopt_request_date", "yyyy-MM")}, [
+                                "month": F.date_format("capture_date", "yyyy-MM")}, [
         F.count(F.lit(1)).alias("tickets"), F.count_if(_is_open(F.col("sopt_status"))).alias("open"),
         F.count_if(F.upper("sopt_priority") == "URGENTE").alias("urgent"),
         F.count_if(F.col("sopt_sla_breach_flg") == 1).alias("breaches"),
@@ -132,7 +168,7 @@ def age_band(age: Column) -> Column:
 
 def missing_documents_aging(documents: DataFrame, date_from=None, date_to=None, severities=None) -> DataFrame:
     """Missing documents: severe, older than 7 days and escalated, by type, severity and age band."""
-    d = _lists(_period(documents, "cosf_date", date_from, date_to), cosf_severity=severities)
+    d = _lists(_period(documents, "capture_date", date_from, date_to), cosf_severity=severities)
     return breakdown_report(d, {"type": F.col("cosf_missing_type"), "severity": F.col("cosf_severity"),
                                 "age_band": age_band(F.col("cosf_age_days"))}, [
         F.count(F.lit(1)).alias("documents"), F.count_if(F.upper("cosf_severity").isin("ALTA", "CRITICA")).alias("severe"),
@@ -146,10 +182,10 @@ def open_alerts(incidents: DataFrame, issues: DataFrame, tickets: DataFrame, doc
     from ..functions.frames import merge_single_rows
 
     return merge_single_rows(
-        _period(incidents, "inci_date", date_from, date_to).agg(
+        _period(incidents, "capture_date", date_from, date_to).agg(
             F.count_if(_is_open(F.col("inci_status"))).alias("open_incidents")),
-        _period(issues, "nove_date", date_from, date_to).agg(
+        _period(issues, "capture_date", date_from, date_to).agg(
             F.count_if(_is_open(F.col("nove_status"))).alias("open_vehicle_issues")),
-        _period(tickets, "sopt_request_date", date_from, date_to).agg(
+        _period(tickets, "capture_date", date_from, date_to).agg(
             F.count_if(F.col("sopt_sla_breach_flg") == 1).alias("sla_breaches")),
         documents.agg(F.count_if(_is_open(F.col("cosf_status"))).alias("missing_documents")))

@@ -171,7 +171,7 @@ def contract_listing(rows: DataFrame, split: DataFrame, search: str | None = Non
     r = r.select("rntl_mvnr", F.col("rntl_handover_datm").alias("handover"), "total_usd",
                  prepaid.alias("prepaid_usd"), counter.alias("counter_usd"))
     order = [F.desc("handover"), F.desc("rntl_mvnr")]
-    r = top_k(r, order, k, "position") if k else global_position(r, order)
+    r = top_k(r, order, k, "position") if k else global_position(r, F.col("handover"), order).withColumn("position", F.col("position").cast("int"))
     tax = F.lit(TAX_FACTOR).cast("decimal(3,2)")
     return r.select("rntl_mvnr", "position", "handover", "total_usd", "prepaid_usd", "counter_usd",
                     money(F.col("prepaid_usd") * tax).alias("prepaid_with_tax_usd"),
@@ -315,7 +315,7 @@ def advisor_commissions(priced: DataFrame, advisors: DataFrame) -> DataFrame:
     a = priced.groupBy("oprt_bed").agg(
         F.count_distinct("chra_mvnr").alias("contracts"),
         F.count_if(F.col("counter_usd") > 0).alias("counter_lines"),
-        F.sum(F.when(base, F.col("counter_usd"))).cast("decimal(28,2)").alias("base_usd"),
+        F.coalesce(F.sum(F.when(base, F.col("counter_usd"))), F.lit(0)).cast("decimal(28,2)").alias("base_usd"),
         F.sum("counter_usd").cast("decimal(28,2)").alias("counter_total_usd"))
     names = F.broadcast(advisor_name(advisors))
     a = a.join(names, a["oprt_bed"] == names["_adv"], "left")

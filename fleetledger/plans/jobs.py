@@ -52,7 +52,7 @@ def reservation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     target = store.read_published(spark, root, "reservations")
     batch = ingest.conform_schema(t.reservation_feed, target.schema)
     path = store.publish(spark, ingest.upsert_by_key(target, batch, ("rsrv_resn",)), root, "reservations")
-    store.append(ingest.log_row(spark, "reservations", "UPSERT", 0, None, "SUCCESS", None, 0.0,
+    store.append(ingest.log_row(spark, "reservations", "UPSERT", batch.count(), None, "SUCCESS", None, 0.0,
                                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)), root, "_extraction_log")
     return spark.read.parquet(path)
 
@@ -169,8 +169,8 @@ def silver_build(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
     return build_from_landed(spark, data_dir, as_of)
 
 
-def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Refresh, gate and rebuild; the refresh log and the published tables."""
+def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, bronze: str | None = None) -> DataFrame:
+    """Refresh the store in ``bronze`` (by default a new one), gate and rebuild; the refresh log and the published tables."""
     from .silver import scheduled_refresh as run
 
-    return run(spark, data_dir, as_of)
+    return run(spark, data_dir, as_of, bronze=bronze)

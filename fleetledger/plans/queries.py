@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import AS_OF, PERIOD_FROM, PERIOD_TO
-from ..operators import availability, billing, demand, fleet, fx, invoices, marts, reports, statements
+from ..operators import availability, billing, demand, fleet, fx, invoices, marts, operations, reports, statements
 from ..operators import rentals as rnt
 from ..operators.intervals import rental_days as _rental_days
+from ..functions.ranking import top_k
 from ..sources.tables import Tables
 
 
@@ -581,3 +582,59 @@ def occupancy_matrix(spark: SparkSession, data_dir: str, year: int = 2026, as_of
 def reservation_extras_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reservation: codes, categories and local total over every revision."""
     return billing.reservation_extras_rollup(Tables(spark, data_dir).reservation_charges)
+
+
+# --- records captured at the branches -------------------------------------------
+
+def vehicle_issue_report(spark: SparkSession, data_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """Vehicle issues by type, severity and branch."""
+    return operations.vehicle_issue_report(operations.of_kind(Tables(spark, data_dir).captures, "VEHICLE_ISSUES"), date_from, date_to)
+
+
+def incident_report(spark: SparkSession, data_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """Incidents and their estimated cost by type, status and month."""
+    return operations.incident_report(operations.of_kind(Tables(spark, data_dir).captures, "INCIDENTS"), date_from, date_to)
+
+
+def checklist_compliance(spark: SparkSession, data_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """Scores of the branches' opening and closing checks."""
+    return operations.checklist_compliance(operations.of_kind(Tables(spark, data_dir).captures, "CHECKLISTS"), date_from, date_to)
+
+
+def transfer_report(spark: SparkSession, data_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """Vehicle transfers by reason, priority and flow."""
+    return operations.transfer_report(operations.of_kind(Tables(spark, data_dir).captures, "TRANSFERS"), date_from, date_to)
+
+
+def support_sla_report(spark: SparkSession, data_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """Support tickets and breached deadlines by category, priority and month."""
+    return operations.support_sla_report(operations.of_kind(Tables(spark, data_dir).captures, "SUPPORT_TICKETS"), date_from, date_to)
+
+
+def missing_documents_aging(spark: SparkSession, data_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """Missing contract documents by type, severity and age."""
+    return operations.missing_documents_aging(operations.of_kind(Tables(spark, data_dir).captures, "MISSING_DOCUMENTS"), date_from, date_to)
+
+
+def open_alerts(spark: SparkSession, data_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """Counts of open cases for the home page."""
+    parts = [operations.of_kind(Tables(spark, data_dir).captures, kind) for kind in ("INCIDENTS", "VEHICLE_ISSUES", "SUPPORT_TICKETS", "MISSING_DOCUMENTS")]
+    return operations.open_alerts(*parts, date_from, date_to)
+
+
+def case_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records captured at the branches, newest first within their kind."""
+    t = Tables(spark, data_dir)
+    return operations.case_register(t.captures, t.branches, t.vehicles)
+
+
+def recent_daily_closes(spark: SparkSession, data_dir: str, k: int = 1000, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    """The newest daily closes of the branches, with their names."""
+    t = Tables(spark, data_dir)
+    close = _close(t).join(F.broadcast(t.branches.select("brnc_code", "brnc_name")), "brnc_code")
+    if date_from is not None:
+        close = close.where(F.col("day") >= F.lit(date_from))
+    if date_to is not None:
+        close = close.where(F.col("day") <= F.lit(date_to))
+    newest = top_k(close, [F.desc("day"), F.asc_nulls_last("brnc_name"), F.asc("brnc_code")], k, "position")
+    return newest.select("brnc_code", "day", "position", "brnc_name", "handovers", "returns", "revenue_local", "fleet", "rented", "available")

@@ -139,22 +139,26 @@ def build_from_landed(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     return silver_build(spark, Tables(spark, data_dir), scratch_dir(spark, "model"), as_of)
 
 
-def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, tenant: int = TENANT) -> DataFrame:
+def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, tenant: int = TENANT,
+                      bronze: str | None = None) -> DataFrame:
     """The six-hourly job: refresh all sources and rates, gate, rebuild the model.
 
     Dimensions are copied in full, the four watermarked tables refreshed
     incrementally from their stored marks, and the rate records ingested.
-    Any failure stops the run before the model build; the returned rows
+    ``bronze`` is the lasting store of the source tables; a table that it
+    lacks is loaded in full first. Any failure stops the run before the model build; the returned rows
     are the refresh log plus one row per published model table.
     """
     t = Tables(spark, data_dir)
-    bronze = scratch_dir(spark, "bronze")
+    bronze = bronze or scratch_dir(spark, "bronze")
     as_of_ts = dt.datetime.combine(as_of, dt.time())
     full = ingest.refresh_tables(spark, {s.name: t[s.name] for s in ingest.FULL_SPECS}, bronze,
                                  specs=ingest.FULL_SPECS, tenant=tenant,
                                  force_full=tuple(s.name for s in ingest.FULL_SPECS))
     incr = ingest.refresh_tables(spark, {s.name: t[s.name] for s in ingest.INCREMENTAL_SPECS}, bronze,
-                                 marks=ingest.stored_marks(spark, bronze), as_of=as_of_ts, tenant=tenant)
+                                 marks=ingest.stored_marks(spark, bronze), as_of=as_of_ts, tenant=tenant,
+                                 force_full=tuple(s.name for s in ingest.INCREMENTAL_SPECS
+                                                  if store.current_version(spark, bronze, s.name) is None))
     rates = ingest.ingest_fx_rates(t.fx_rates.select(*[F.col(f.name).cast("string").alias(f.name)
                                                         for f in ingest.LANDED_RATE_SCHEMA.fields]),
                                    store.read_published(spark, bronze, "fx_rates"))

@@ -11,7 +11,7 @@ import datetime as dt
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,11 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def wall_time(value: dt.datetime | None) -> Column:
+    """A time as it reads, whatever time zone the driver's host has."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def with_tenant(df: DataFrame, tenant: int | None) -> DataFrame:
     if tenant is None or "mndt_code" not in df.columns:
         return df
@@ -87,13 +92,13 @@ def extract_increment(source: DataFrame, watermark: str, mark: dt.datetime | Non
     the mark, NULL watermarks and late rows below it are not read.
     """
     floor = mark if mark is not None else as_of - dt.timedelta(days=FIRST_EXTRACT_LOOKBACK_DAYS)
-    return with_tenant(source, tenant).where(F.col(watermark) > F.lit(floor).cast("timestamp_ntz"))
+    return with_tenant(source, tenant).where(F.col(watermark) > wall_time(floor))
 
 
 def with_new_mark(batch: DataFrame, watermark: str, old_mark: dt.datetime | None) -> DataFrame:
     """Add the batch's largest watermark on every row (a scalar subquery)."""
     new = batch.select(F.max(watermark)).scalar()
-    return batch.withColumn("new_mark", F.coalesce(new, F.lit(old_mark).cast("timestamp_ntz")))
+    return batch.withColumn("new_mark", F.coalesce(new, wall_time(old_mark)))
 
 
 def conform_schema(batch: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
@@ -209,7 +214,7 @@ def refresh_tables(spark: SparkSession, sources: dict[str, DataFrame], bronze_ro
         except Exception as exc:
             failed.append(spec.name)
             prev = marks.get(spec.name)
-            rows.append((spec.name, mode, 0, _format_mark(prev), "ERROR", str(exc)[:2000], time.time() - started))
+            rows.append((spec.name, mode, 0, _format_mark(prev), "ERROR", str(exc), time.time() - started))
     base_id = int(time.time() * 1e6)
     log = spark.createDataFrame(
         [(base_id + i, run_at, *r[:5], r[5], float(r[6])) for i, r in enumerate(rows)], LOG_SCHEMA)
@@ -219,9 +224,8 @@ def refresh_tables(spark: SparkSession, sources: dict[str, DataFrame], bronze_ro
 
 def stored_marks(spark: SparkSession, bronze_root: str) -> dict[str, dt.datetime | None]:
     """Marks stored by earlier runs (one small row per table)."""
-    try:
-        log = spark.read.parquet(f"{bronze_root.rstrip('/')}/_extraction_log")
-    except Exception:
+    log = store.read_if_present(spark, f"{bronze_root.rstrip('/')}/_extraction_log")
+    if log is None:
         return {}
     return {r["table_name"]: _parse_mark(r["watermark"]) for r in last_watermarks(log).collect()}
 

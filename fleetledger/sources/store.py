@@ -1,17 +1,20 @@
 """Versioned Parquet tables with a published pointer.
 
 A table lives under ``<root>/<name>/``; each write goes to a new version
-folder and only then is the ``_current`` pointer replaced, so readers
-never see a half-written table and a job never overwrites a path it is
-reading. Paths are plain Hadoop paths, so the same code runs on a shared
+folder and only then is a numbered pointer added under ``_current``; the
+highest number counts and no pointer is ever overwritten. So readers never
+see a half-written table, a crash leaves the last version in place, and a
+job never overwrites a path it is reading. Paths are plain Hadoop paths, so the same code runs on a shared
 cluster filesystem.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,13 +22,31 @@ def _table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A stored table, or None if nothing lies at ``path``; any other failure is raised."""
+    reader = spark.read.schema(schema).option("mode", "FAILFAST").json if schema else spark.read.parquet
+    try:
+        return reader(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def newest_pointer(spark: SparkSession, folder: str) -> Row | None:
+    """The pointer of highest number: ``version`` and its ``parent``."""
+    pointers = read_if_present(spark, folder, "number bigint, version string, parent string")
+    return None if pointers is None else pointers.where("version is not null").orderBy(F.desc("number")).first()
+
+
+def add_pointer(spark: SparkSession, folder: str, version: str, parent: str | None = None) -> None:
+    row = spark.range(1).select(F.lit(time.time_ns()).alias("number"), F.lit(version).alias("version"), F.lit(parent).cast("string").alias("parent"))
+    row.coalesce(1).write.mode("append").json(folder)
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the published version, or None when the table does not exist."""
-    pointer = f"{_table_dir(root, name)}/_current"
-    try:
-        row = spark.read.json(pointer).select("version").first()
-    except Exception:
-        return None
+    row = newest_pointer(spark, f"{_table_dir(root, name)}/_current")
     return None if row is None else f"{_table_dir(root, name)}/{row['version']}"
 
 
@@ -35,12 +56,11 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | Non
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str, name: str, version: str | None = None) -> str:
-    """Write ``df`` as a new version and point ``_current`` at it."""
+    """Write ``df`` as a new version and add a pointer to it."""
     version = version or f"v-{uuid.uuid4().hex}"
     path = f"{_table_dir(root, name)}/{version}"
     df.write.mode("overwrite").parquet(path)
-    pointer = spark.range(1).select(F.lit(version).alias("version"))
-    pointer.coalesce(1).write.mode("overwrite").json(f"{_table_dir(root, name)}/_current")
+    add_pointer(spark, f"{_table_dir(root, name)}/_current", version)
     return path
 
 

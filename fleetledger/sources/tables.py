@@ -48,25 +48,9 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-_SCHEMAS: dict[str, object] = {}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazily read one landed table.
-
-    The first read of a path infers its schema from the Parquet footers;
-    later reads in the same process pass that schema to the reader, which
-    skips footer sampling (a few hundred milliseconds per table here, and
-    far more on a folder of many files) while still listing the files
-    afresh, so newly landed files are seen.
-    """
-    path = table_path(data_dir, name)
-    schema = _SCHEMAS.get(path)
-    if schema is not None:
-        return spark.read.schema(schema).parquet(path)
-    df = spark.read.parquet(path)
-    _SCHEMAS[path] = df.schema
-    return df
+    """Lazily read one landed table, with the columns that its files have now."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 class Tables:

@@ -42,10 +42,17 @@ def test_column_roles(spark):
 
 
 def test_global_position_matches_a_single_window(spark):
-    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("v"), F.col("id"))
-    got = {r.id: r.position for r in global_position(df, [F.desc("v"), F.asc("id")]).collect()}
-    want = sorted(range(5000), key=lambda i: (-((i * 7919) % 5003), i))
-    assert [got[i] for i in want] == list(range(1, 5001))
+    """Tiny shuffle partitions make adaptive execution merge them differently from one shuffle to the next."""
+    n = 50000
+    day = F.when(F.col("id") % 11 > 0, F.date_add(F.lit("2024-01-01").cast("date"), ((F.col("id") * 7919) % 503).cast("int")))
+    df = spark.range(0, n).select(day.alias("day"), "id", F.repeat(F.lit("x"), 50).alias("wide"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    try:
+        got = {r.id: r.position for r in global_position(df, F.col("day"), [F.asc("id")]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    want = sorted(range(n), key=lambda i: (-((i * 7919) % 503) if i % 11 else 1000, i))
+    assert [got[i] for i in want] == list(range(1, n + 1))
 
 
 PLANS = [n for n, f in inspect.getmembers(queries, inspect.isfunction)
@@ -56,7 +63,7 @@ PLANS = [n for n, f in inspect.getmembers(queries, inspect.isfunction)
 def test_plans_stay_in_the_jvm_and_avoid_cartesian_joins(spark, sf0001, name):
     plan = getattr(queries, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_score_kpis_bounds_are_inclusive_and_null_is_gray(spark):
