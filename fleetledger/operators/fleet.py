@@ -43,8 +43,8 @@ def fleet_by_branch_day(vehicles: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def daily_branch_close(rentals: DataFrame, rental_charges: DataFrame, vehicles: DataFrame,
-                       reservations: DataFrame, as_of: dt.date) -> DataFrame:
-    """Daily close per (branch, day) up to as_of.
+                       reservations: DataFrame, as_of: dt.date, since: dt.date | None = None) -> DataFrame:
+    """Daily close per (branch, day) up to as_of, from ``since`` on if given.
 
     Handovers and returns by their branches and days; revenue is every
     charge line (all revisions and repeats, as the source close does) of
@@ -54,6 +54,8 @@ def daily_branch_close(rentals: DataFrame, rental_charges: DataFrame, vehicles:
     reservations whose planned dates cover the day, at their handover
     branch. Each measure is aggregated on its own, the key set is the
     union of all measures' keys, and one final aggregation merges them.
+    Only rentals and reservations that touch the period are expanded to
+    days, and only from its first day; only charges of its handovers are summed.
     """
     lim = F.lit(as_of)
     hd = F.to_date("rntl_handover_date")
@@ -68,23 +70,31 @@ def daily_branch_close(rentals: DataFrame, rental_charges: DataFrame, vehicles:
 
     r = rentals.select("rntl_mvnr", "brnc_code_handover", "brnc_code_return", "vhcl_int_num",
                        "rntl_handover_date", "rntl_return_date")
-    handovers = (r.where(hd <= lim).groupBy(F.col("brnc_code_handover").alias("brnc_code"), hd.alias("day"))
+    if since is not None:
+        first = F.lit(since)
+        r = r.where((hd >= first) | (rd >= first) | rd.isNull())
+        reservations = reservations.where(F.to_date("rsrv_return_date") >= first)
+        rental_charges = rental_charges.join(r.where(hd.between(first, lim)).select(F.col("rntl_mvnr").alias("chra_mvnr")), "chra_mvnr", "left_semi")
+    in_period = lambda day: day <= lim if since is None else day.between(F.lit(since), lim)
+    from_first = lambda day: day if since is None else F.when(day.isNotNull(), F.greatest(day, F.lit(since)))
+    handovers = (r.where(in_period(hd)).groupBy(F.col("brnc_code_handover").alias("brnc_code"), hd.alias("day"))
                  .agg(F.count(F.lit(1)).alias("n")))
-    returns = (r.where(rd <= lim).groupBy(F.col("brnc_code_return").alias("brnc_code"), rd.alias("day"))
+    returns = (r.where(in_period(rd)).groupBy(F.col("brnc_code_return").alias("brnc_code"), rd.alias("day"))
                .agg(F.count(F.lit(1)).alias("n")))
     per_contract = (rental_charges.groupBy(F.col("chra_mvnr").alias("rntl_mvnr"))
                     .agg(F.sum("chra_value_local").alias("v")))
-    revenue = (r.where(hd <= lim).join(per_contract, "rntl_mvnr")
+    revenue = (r.where(in_period(hd)).join(per_contract, "rntl_mvnr")
                .groupBy(F.col("brnc_code_handover").alias("brnc_code"), hd.alias("day"))
                .agg(F.sum("v").alias("v")))
-    on_rent = (rental_days(r.where(real_vehicle(F.col("vhcl_int_num"))), as_of, keep=("vhcl_int_num",))
+    clipped = r.where(real_vehicle(F.col("vhcl_int_num"))).withColumn("rntl_handover_date", from_first(hd))
+    on_rent = (rental_days(clipped, as_of, keep=("vhcl_int_num",))
                .where(F.col("day") <= lim).select("vhcl_int_num", "day").distinct())
     veh_branch = vehicles.select(F.col("vhcl_int_num").alias("_v"), F.col("brnc_code"))
     rented = (on_rent.join(veh_branch, on_rent["vhcl_int_num"] == veh_branch["_v"], "left")
               .groupBy("brnc_code", "day").agg(F.count(F.lit(1)).alias("n")))
     res = reservations.where(F.col("rsrv_status") == F.lit("Open")).select(
         F.col("brnc_code_handover").alias("brnc_code"),
-        F.explode(day_sequence(F.to_date("rsrv_handover_date"), F.to_date("rsrv_return_date"))).alias("day"))
+        F.explode(day_sequence(from_first(F.to_date("rsrv_handover_date")), F.to_date("rsrv_return_date"))).alias("day"))
     open_res = res.where(F.col("day") <= lim).groupBy("brnc_code", "day").agg(F.count(F.lit(1)).alias("n"))
 
     stacked = (measure(handovers, handovers=F.col("n"))

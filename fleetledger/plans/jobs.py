@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import AS_OF, TENANT
+from ..operators import availability
 from ..operators import invoices as inv
 from ..operators import quality
 from ..session import scratch_dir
@@ -82,6 +83,33 @@ def incremental_refresh(spark: SparkSession, data_dir: str, marks: dict | None =
                              "run_datm", "duration_sec")
 
 
+def refresh_history(spark: SparkSession, data_dir: str, tenant: int = TENANT, bronze: str | None = None) -> DataFrame:
+    """Three refreshes of one lasting store: the full history, the reservations changed by the feed, and nothing new.
+
+    A table that the store lacks is loaded in full, any other from its stored mark. One row per run and table.
+    """
+    sources = _sources(Tables(spark, data_dir))
+    root, runs = bronze or scratch_dir(spark, "bronze"), []
+    for run in (1, 2, 3):
+        if run == 2:
+            sources["reservations"] = reservation_stream_upsert(spark, data_dir)
+        absent = tuple(name for name in sources if store.current_version(spark, root, name) is None)
+        log = ingest.refresh_tables(spark, sources, root, marks=ingest.stored_marks(spark, root), tenant=tenant, force_full=absent).log
+        for r in log.collect():
+            table = store.read_published(spark, root, r.table_name)
+            runs.append((run, r.table_name, r.mode, r.rows_loaded, table.count() if table is not None else 0, r.watermark_to, r.status))
+    return spark.createDataFrame(runs, "run int, table_name string, mode string, rows_loaded bigint, rows_stored bigint, watermark_to string, status string")
+
+
+def vehicle_state_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved ranges and deletions applied to the vehicle states; the new states are published, rejected requests stored beside them."""
+    t = Tables(spark, data_dir)
+    root = scratch_dir(spark, "states")
+    states, rejected = availability.apply_state_requests(availability.apply_manual_states(t.manual_states), t.change_requests)
+    store.publish(spark, rejected, root, "rejected_requests")
+    return spark.read.parquet(store.publish(spark, states, root, "manual_states"))
+
+
 def charge_full_reload(spark: SparkSession, data_dir: str, tenant: int = TENANT) -> DataFrame:
     """Full reload of both charge ledgers, ignoring stored marks; the run log."""
     t = Tables(spark, data_dir)

@@ -18,6 +18,7 @@ from ..operators import availability, billing, demand, fleet, fx, invoices, mart
 from ..operators import rentals as rnt
 from ..operators.intervals import rental_days as _rental_days
 from ..functions.ranking import top_k
+from ..sources.ingest import missed_by_watermark
 from ..sources.tables import Tables
 
 
@@ -167,8 +168,8 @@ def rental_days(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> D
 
 # --- fleet and daily close ------------------------------------------------------
 
-def _close(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
-    return fleet.daily_branch_close(t.rentals, t.rental_charges, t.vehicles, t.reservations, as_of)
+def _close(t: Tables, as_of: dt.date = AS_OF, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
+    return fleet.daily_branch_close(t.rentals, t.rental_charges, t.vehicles, t.reservations, min(as_of, date_to or as_of), date_from)
 
 
 def daily_branch_close(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -179,26 +180,26 @@ def daily_branch_close(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
 def period_kpis(spark: SparkSession, data_dir: str, date_from: dt.date = PERIOD_FROM,
                 date_to: dt.date = PERIOD_TO) -> DataFrame:
     """Period totals from the daily close."""
-    return fleet.period_kpis(_close(Tables(spark, data_dir)), date_from, date_to)
+    return fleet.period_kpis(_close(Tables(spark, data_dir), AS_OF, date_from, date_to), date_from, date_to)
 
 
 def daily_trend(spark: SparkSession, data_dir: str, date_from: dt.date = PERIOD_FROM,
                 date_to: dt.date = PERIOD_TO, by_branch: bool = True) -> DataFrame:
     """Rentals, returns and revenue per day (and branch)."""
-    return fleet.daily_trend(_close(Tables(spark, data_dir)), date_from, date_to, by_branch)
+    return fleet.daily_trend(_close(Tables(spark, data_dir), AS_OF, date_from, date_to), date_from, date_to, by_branch)
 
 
 def period_branch_ranking(spark: SparkSession, data_dir: str, date_from: dt.date = PERIOD_FROM,
                           date_to: dt.date = PERIOD_TO) -> DataFrame:
     """Branches ranked by period revenue."""
     t = Tables(spark, data_dir)
-    return fleet.period_branch_ranking(_close(t), t.branches, date_from, date_to)
+    return fleet.period_branch_ranking(_close(t, AS_OF, date_from, date_to), t.branches, date_from, date_to)
 
 
 def daily_occupancy(spark: SparkSession, data_dir: str, date_from: dt.date = PERIOD_FROM,
                     date_to: dt.date = PERIOD_TO) -> DataFrame:
     """Fleet, rented, pending, availability and occupancy per day."""
-    return fleet.daily_occupancy(_close(Tables(spark, data_dir)), date_from, date_to)
+    return fleet.daily_occupancy(_close(Tables(spark, data_dir), AS_OF, date_from, date_to), date_from, date_to)
 
 
 def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,13 +209,13 @@ def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_capacity(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, lookback: int = 30) -> DataFrame:
     """Capacity scorecard with traffic lights."""
-    occ = fleet.daily_occupancy(_close(Tables(spark, data_dir), as_of), None, None)
+    occ = fleet.daily_occupancy(_close(Tables(spark, data_dir), as_of, as_of - dt.timedelta(days=lookback)), None, None)
     return fleet.scorecard_capacity(occ, as_of, lookback)
 
 
 def scorecard_yield(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, lookback: int = 30) -> DataFrame:
     """Yield scorecard against the same period a year earlier."""
-    return fleet.scorecard_yield(_close(Tables(spark, data_dir), as_of), as_of, lookback)
+    return fleet.scorecard_yield(_close(Tables(spark, data_dir), as_of, as_of - dt.timedelta(days=lookback + 365)), as_of, lookback)
 
 
 def branch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,6 +520,12 @@ def manual_state_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.apply_manual_states(Tables(spark, data_dir).manual_states)
 
 
+def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations whose changes arrived too late for the watermark refresh."""
+    t = Tables(spark, data_dir)
+    return missed_by_watermark(t.reservations, t.reservation_feed)
+
+
 def recent_manual_states(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The newest captured manual states."""
     t = Tables(spark, data_dir)

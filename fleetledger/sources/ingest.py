@@ -95,6 +95,23 @@ def extract_increment(source: DataFrame, watermark: str, mark: dt.datetime | Non
     return with_tenant(source, tenant).where(F.col(watermark) > wall_time(floor))
 
 
+def missed_by_watermark(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Reservations with a newer version in the feed that lies at or below the stored table's mark.
+
+    A refresh never reads such rows. ``repaired`` tells whether a version above the mark brings the
+    reservation up to date anyway. Versions are combined per key before the join, so repeated rows don't matter.
+    """
+    at = F.col("rsrv_last_urs_rs_datm")
+    late = at <= stored.select(F.max("rsrv_last_urs_rs_datm")).scalar()
+    newest = (feed.select("rsrv_resn", at, "rsrv_status", late.alias("late")).groupBy("rsrv_resn")
+              .agg(F.max(F.when(F.col("late"), at)).alias("late_datm"), F.max_by("rsrv_status", F.when(F.col("late"), at)).alias("late_status"),
+                   F.coalesce(F.bool_or(~F.col("late")), F.lit(False)).alias("repaired"))
+              .where("late_datm is not null"))
+    known = stored.groupBy("rsrv_resn").agg(F.max(at).alias("stored_datm"), F.lit(True).alias("known"))
+    return (newest.join(known, "rsrv_resn", "left").where("known is null or stored_datm is null or late_datm > stored_datm")
+            .select("rsrv_resn", F.when(F.col("known"), "OUTDATED").otherwise("MISSING").alias("problem"), "stored_datm", "late_datm", "late_status", "repaired"))
+
+
 def with_new_mark(batch: DataFrame, watermark: str, old_mark: dt.datetime | None) -> DataFrame:
     """Add the batch's largest watermark on every row (a scalar subquery)."""
     new = batch.select(F.max(watermark)).scalar()
