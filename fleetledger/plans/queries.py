@@ -292,10 +292,18 @@ def scorecard_demand(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
 
 # --- commercial reports -------------------------------------------------------
 
+def _current_lines(t: Tables, scope: DataFrame, in_period: bool) -> DataFrame:
+    """Current charge lines; for a period, only its contracts' lines are searched for their last revision."""
+    lines = t.rental_charges
+    if in_period:
+        lines = lines.join(scope.select(F.col("rntl_mvnr").alias("chra_mvnr")), "chra_mvnr", "left_semi")
+    return billing.latest_contract_lines(lines)
+
+
 def _report_rows(t: Tables, date_from=None, date_to=None, branches: Sequence[int] = (),
                  classes: Sequence[str] = (), channels: Sequence[str] = ()) -> DataFrame:
-    summary = billing.contract_summary(billing.latest_contract_lines(t.rental_charges), t.rentals)
     scope = rnt.report_rentals(t.rentals, t.vehicles, date_from, date_to, branches, classes, channels)
+    summary = billing.contract_summary(_current_lines(t, scope, bool(date_from or date_to)), t.rentals)
     return reports.report_rows(summary, scope.select(
         "rntl_mvnr", "rntl_rental_days", "brnc_code_handover", "vhgr_crs", "oprt_bed", "rntl_handover_datm",
         "rntl_discount_main_rental", "rntl_discount_secondary_rental"))
@@ -322,7 +330,7 @@ def revenue_mix_by_branch(spark: SparkSession, data_dir: str, date_from: dt.date
 
 def _category_lines(t: Tables, date_from=None, date_to=None) -> DataFrame:
     scope = rnt.report_rentals(t.rentals, t.vehicles, date_from, date_to, usd_only_=False)
-    enriched = billing.enrich_contract_lines(billing.latest_contract_lines(t.rental_charges))
+    enriched = billing.enrich_contract_lines(_current_lines(t, scope, bool(date_from or date_to)))
     return reports.usd_lines_of(enriched, scope)
 
 

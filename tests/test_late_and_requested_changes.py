@@ -3,7 +3,7 @@
 import datetime as dt
 
 from fleetledger.operators import availability, fleet
-from fleetledger.plans import jobs
+from fleetledger.plans import jobs, queries
 from fleetledger.sources import ingest
 from fleetledger.sources.tables import Tables
 
@@ -49,6 +49,17 @@ def test_close_of_a_period_equals_the_whole_close_there(spark, sf0001, odd):
         assert sorted(map(str, fleet.daily_branch_close(*parts, last, first).collect())) == sorted(map(str, whole.collect()))
 
 
+def test_revenue_of_two_periods_adds_up(spark, sf0001):
+    def base(*period):
+        return {r.brnc_code: r for r in queries.revenue_mix_by_branch(spark, sf0001, *period).collect()}
+
+    cut = dt.date(2025, 6, 30)
+    whole, early, late = base(), base(None, cut), base(cut + dt.timedelta(days=1), None)
+    column = next(c for c in next(iter(whole.values())).__fields__ if c.startswith("base"))
+    for branch, row in whole.items():
+        assert row[column] == sum(part[branch][column] for part in (early, late) if branch in part)
+
+
 def test_a_lasting_store_loads_its_history_once(spark, sf0001):
     runs = {(r.run, r.table_name): r for r in jobs.refresh_history(spark, sf0001).collect()}
     assert len(runs) == 12
