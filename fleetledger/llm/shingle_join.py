@@ -235,9 +235,15 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _across(threshold: int):
-    """Pairs of different components among two blocks of a key's sets, if their sketches allow the similarity."""
+    """Pairs of different components among two blocks of a key's sets, if their sketches allow the similarity.
+
+    Pairs that also share a key listed in both ``earlier`` columns are left to that key.
+    """
     def run(key, table):
         table = table.sort_by([("n", "ascending"), ("id", "ascending")])
+        earlier = [frozenset(x) for x in table.column("earlier").to_pylist()]
+        if frozenset.intersection(*earlier):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         ids, groups, blocks, sizes = (table.column(c).to_numpy() for c in ("id", "component_id", "block", "n"))
         sketches, same, pairs = table.column("sketch").to_pylist(), key[1].as_py() == key[2].as_py(), []
         lengths = np.array([len(x) for x in sketches])
@@ -251,7 +257,7 @@ def _across(threshold: int):
                 other = np.flatnonzero((groups[i + 1:end] != groups[i]) & (same | (blocks[i + 1:end] != blocks[i]))) + i + 1
                 most = (sizes[i] + sizes[other]) * (100 - threshold) // (100 + threshold)
                 near = other[np.bitwise_count(folded[other - first] ^ folded[i - first]).sum(axis=1, dtype=np.int64) <= most]
-                pairs += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near]
+                pairs += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near if earlier[i].isdisjoint(earlier[j])]
         a, b = zip(*pairs) if pairs else ([], [])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return run
@@ -277,6 +283,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     large one. In larger groups that are still in several components, the
     sketches of all members are then compared in blocks of about
     ``block_rows``, and only pairs that may link two components are written.
+    A passage puts the same documents under many keys, so each set lists its
+    ``neighbours`` largest groups, and a pair counts in the first that both list.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -305,10 +313,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     large = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
              .where((F.col("size") > neighbours + 1) & (F.col("low") != F.col("high"))))
     blocks = F.ceil(F.col("size") / block_rows).cast("int")
-    members = (members.join(large.select("key", blocks.alias("blocks")), "key").join(sketches, "id")
+    members = stored(members.join(large.select("key", "size", blocks.alias("blocks")), "key"), "members")
+    largest = members.groupBy("id").agg(F.slice(F.sort_array(F.collect_list(F.struct(-F.col("size"), "key"))), 1, neighbours)["key"].alias("largest"))
+    place = F.array_position("largest", F.col("key")).cast("int")
+    earlier = F.slice("largest", F.lit(1), F.when(place > 0, place - 1).otherwise(F.size("largest")))
+    members = (members.join(sketches.join(largest, "id"), "id").withColumn("earlier", earlier)
                .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("key", "id", "component_id", "n", "sketch", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
+               .select("key", "id", "component_id", "n", "sketch", "earlier", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
     rest = members.groupBy("key", "x", "y").applyInArrow(_across(threshold), "a long, b long").distinct()
     bridges = _verified(texts, stored(rest, "pairs"), width, threshold)
 
