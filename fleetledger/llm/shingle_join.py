@@ -292,17 +292,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                     "doc_id long, n_shingles long, set_id long, sketch binary, slice int"), "sets")
     levels = spark.sparkContext.broadcast(_levels(marks))
     marks = marks.where("slice is null").withColumn("set_id", F.coalesce("set_id", F.xxhash64("doc_id")))
-    firsts = marks.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id"))
+    firsts = marks.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"))
 
     same_key = Window.partitionBy("key")
     shared = (texts.mapInArrow(_lookups(width, threshold, "text", levels), "key long, set_id long")
               .select("*", F.min("set_id").over(same_key).alias("low"), F.max("set_id").over(same_key).alias("high"))
               .where("low <> high").select("key", "set_id").distinct())
-    shared = stored(shared.join(firsts, "set_id").select("key", "id"), "lookups")
+    shared = stored(shared.join(firsts, "set_id").select("key", "id", "n"), "lookups")
 
     ordered = same_key.orderBy(F.xxhash64("id"), "id")
-    near = F.concat(F.collect_list("id").over(ordered.rowsBetween(-neighbours, -1)), F.array(F.first("id").over(ordered)))
-    pairs = (shared.select("id", near.alias("others")).select("id", F.explode("others").alias("other")).where("id <> other")
+    one = F.struct("id", "n")
+    near = F.concat(F.collect_list(one).over(ordered.rowsBetween(-neighbours, -1)), F.array(F.first(one).over(ordered)))
+    near = F.filter(near, lambda x: (x.id != F.col("id")) & (100 * F.least("n", x.n) >= threshold * F.greatest("n", x.n)))["id"]
+    pairs = (shared.select("id", "n", near.alias("others")).select("id", F.explode("others").alias("other"))
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     sketches = marks.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
     pairs = stored(_with_both(pairs, sketches).mapInArrow(_near_sketches(threshold), "a long, b long"), "pairs")
