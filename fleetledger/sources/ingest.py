@@ -286,5 +286,5 @@ def ingest_fx_rates(records: DataFrame, existing: DataFrame | None, full: bool =
     latest = kept.groupBy("vigenciadesde").agg(F.max_by(F.struct("vigenciahasta", "valor", "unidad"), "_landed").alias("r"))
     batch = latest.select("vigenciadesde", "r.vigenciahasta", "r.valor", "r.unidad",
                           F.lit("external_trm").alias("_source"),
-                          F.lit(loaded_at or dt.datetime(2026, 11, 1)).cast("timestamp").alias("_loaded_at"))
+                          (F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()).alias("_loaded_at"))
     return upsert_by_key(existing, batch, ("vigenciadesde",))
