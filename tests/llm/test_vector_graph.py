@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from fleetledger.llm.vector_graph import near_duplicate_vectors
+from fleetledger.llm.vector_graph import found_share, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -39,3 +39,24 @@ def test_all_links_of_groups_and_copies(spark):
     assert sum(got[i].n_links for i in rows) >= 0.98 * links
     assert np.mean([got[i].component_id == c for i, (_, c) in expected.items()]) > 0.99
     assert near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_links_between_many_shards(spark):
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first = unit(rng.normal(size=(3000, 64)))
+    away = rng.normal(size=first.shape)
+    away = unit(away - (away * first).sum(axis=1, keepdims=True) * first)
+    cosine = rng.uniform(0.902, 0.91, size=(3000, 1))
+    vectors = np.vstack([first, cosine * first + np.sqrt(1 - cosine ** 2) * away])
+    df = spark.createDataFrame([(i, v.tolist(), None) for i, v in enumerate(vectors)], SCHEMA)
+    links = np.array([r.n_links for r in near_duplicate_vectors(df, shard_rows=60).orderBy("vec_id").collect()])
+    assert links.max() == 1 and links.mean() >= 0.98
+
+
+def test_share_of_links_found(spark):
+    vectors = np.array([[1.0, 0.0], [1.0, 0.1], [1.0, 0.2], [0.0, 1.0]])
+    distinct = spark.createDataFrame([(i, 1 + (i == 2), v.tolist()) for i, v in enumerate(vectors)], "id long, copies long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    share = lambda rows: found_share(distinct, spark.createDataFrame(rows, "id long, n long"), np.arange(4), unit, 0.9)
+    assert share([(0, 3), (1, 3), (2, 2), (3, 0)]) == 1 and share([(0, 2), (1, 2)]) == 0.5
