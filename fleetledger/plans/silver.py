@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,7 +147,8 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     Dimensions are copied in full, the four watermarked tables refreshed
     incrementally from their stored marks, and the rate records ingested.
     ``bronze`` is the lasting store of the source tables; a table that it
-    lacks is loaded in full first. Any failure stops the run before the model build; the returned rows
+    lacks is loaded in full first. Reservations above their mark come from
+    their table and from the feed of later extracts. Any failure stops the run before the model build; the returned rows
     are the refresh log plus one row per published model table.
     """
     t = Tables(spark, data_dir)
@@ -155,17 +157,26 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     full = ingest.refresh_tables(spark, {s.name: t[s.name] for s in ingest.FULL_SPECS}, bronze,
                                  specs=ingest.FULL_SPECS, tenant=tenant,
                                  force_full=tuple(s.name for s in ingest.FULL_SPECS))
-    incr = ingest.refresh_tables(spark, {s.name: t[s.name] for s in ingest.INCREMENTAL_SPECS}, bronze,
-                                 marks=ingest.stored_marks(spark, bronze), as_of=as_of_ts, tenant=tenant,
-                                 force_full=tuple(s.name for s in ingest.INCREMENTAL_SPECS
-                                                  if store.current_version(spark, bronze, s.name) is None))
+    absent = tuple(s.name for s in ingest.INCREMENTAL_SPECS if store.current_version(spark, bronze, s.name) is None)
+    marks = ingest.stored_marks(spark, bronze)
+    sources = {s.name: t[s.name] for s in ingest.INCREMENTAL_SPECS}
+    if "reservations" not in absent:
+        sources["reservations"] = _changed_reservations(t, marks.get("reservations"))
+    incr = ingest.refresh_tables(spark, sources, bronze, marks=marks, as_of=as_of_ts, tenant=tenant, force_full=absent)
+    logs, ok = [full.log, incr.log], full.ok and incr.ok
+    if ok and "reservations" in absent:
+        marks = ingest.stored_marks(spark, bronze)
+        feed = ingest.refresh_tables(spark, {"reservations": _changed_reservations(t, marks.get("reservations"))}, bronze,
+                                     specs=[s for s in ingest.INCREMENTAL_SPECS if s.name == "reservations"],
+                                     marks=marks, as_of=as_of_ts, tenant=tenant)
+        logs, ok = [*logs, feed.log], feed.ok
     rates = ingest.ingest_fx_rates(t.fx_rates.select(*[F.col(f.name).cast("string").alias(f.name)
                                                         for f in ingest.LANDED_RATE_SCHEMA.fields]),
                                    store.read_published(spark, bronze, "fx_rates"))
     store.publish(spark, rates, bronze, "fx_rates")
-    log = full.log.unionByName(incr.log).select(F.lit("refresh").alias("step"), "table_name", "status",
-                                                F.col("rows_loaded").alias("rows"))
-    if not (full.ok and incr.ok):
+    log = reduce(DataFrame.unionByName, logs).select(F.lit("refresh").alias("step"), "table_name", "status",
+                                                     F.col("rows_loaded").alias("rows"))
+    if not ok:
         gate = spark.createDataFrame([("gate", "model", "BLOCKED", 0)], "step string, table_name string, status string, rows bigint")
         return log.unionByName(gate)
     b = PublishedTables(spark, bronze)
@@ -174,6 +185,15 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     return log.unionByName(built.select(F.lit("build").alias("step"), "table_name", F.col("kind").alias("status"), "rows"))
 
 
+def _changed_reservations(t: Tables, mark: dt.datetime | None) -> DataFrame:
+    """The newest version above the mark of each reservation, from the table and the feed."""
+    rows = t.reservations.unionByName(t.reservation_feed, allowMissingColumns=True)
+    if mark is not None:
+        rows = rows.where(F.col("rsrv_last_urs_rs_datm") > ingest.wall_time(mark))
+    newest = F.max(F.struct("rsrv_last_urs_rs_datm", "sys_upd_datm", F.struct(*rows.columns).alias("row")))
+    return rows.groupBy("rsrv_resn").agg(newest.alias("newest")).select("newest.row.*")
+
+
 class _BronzeWithManual:
     """Bronze tables, with the operational captures read from their own store."""
 

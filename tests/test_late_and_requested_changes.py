@@ -4,7 +4,7 @@ import datetime as dt
 
 from fleetledger.operators import availability, fleet
 from fleetledger.plans import jobs, queries
-from fleetledger.sources import ingest
+from fleetledger.sources import ingest, store
 from fleetledger.sources.tables import Tables
 
 from .frames import day, ts
@@ -26,6 +26,20 @@ def test_late_rows_that_a_refresh_misses(spark):
     assert ingest.missed_by_watermark(stored.where("false"), feed).count() == 0
 
 
+def test_scheduled_refresh_takes_reservations_from_the_feed(spark, sf0001, tmp_path):
+    t, bronze = Tables(spark, sf0001), str(tmp_path / "bronze")
+    at = "rsrv_last_urs_rs_datm"
+    mark = t.reservations.where("mndt_code = 57").agg({at: "max"}).first()[0]
+    newest = {}
+    for r in t.reservation_feed.where("mndt_code = 57").collect():
+        if r[at] is not None and r[at] > mark:
+            newest[r.rsrv_resn] = max(newest.get(r.rsrv_resn, mark), r[at])
+    assert newest
+    jobs.scheduled_refresh(spark, sf0001, bronze=bronze)
+    stored = [(r.rsrv_resn, r[at]) for r in store.read_published(spark, bronze, "reservations").collect() if r.rsrv_resn in newest]
+    assert sorted(stored) == sorted(newest.items())
+
+
 def test_requests_apply_in_order(spark):
     t = [ts(f"2026-10-01 0{n}:00:00") for n in range(9)]
     d = [day(f"2026-10-0{n}") for n in range(1, 6)]
