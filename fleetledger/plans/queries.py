@@ -475,6 +475,18 @@ def invoice_audit(spark: SparkSession, data_dir: str, date_from: dt.date | None
     return invoices.audit_invoices(t.invoices, t.rentals, fx.daily_fx(t.fx_rates), date_from, date_to)
 
 
+def invoice_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices after all requested edits, finalisations, reviews, reopenings and deletions."""
+    t = Tables(spark, data_dir)
+    return invoices.apply_invoice_changes(t.invoices, invoices.requested_changes(t.change_requests))
+
+
+def rate_plan_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reservation with the version of its rate plan that was valid at booking."""
+    t = Tables(spark, data_dir)
+    return rnt.rate_plan_at_booking(t.reservations, t.rate_plans)
+
+
 def uninvoiced_contracts(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2026, 9, 1),
                          as_of: dt.date = AS_OF) -> DataFrame:
     """Billable USD contracts of a window with no invoice."""

@@ -3,6 +3,8 @@
 import datetime as dt
 
 from fleetledger.operators import access, availability, fx, invoices
+from fleetledger.plans import queries
+from fleetledger.sources.tables import Tables
 
 from .frames import RENTAL_COLS, D, day, rental, ts
 
@@ -53,6 +55,25 @@ def test_lifecycle_preconditions(spark):
     assert 3 not in out
 
 
+def test_requested_changes_apply_in_order_of_time_and_id(spark):
+    inv = spark.createDataFrame([_invoice(1, 10, 119), _invoice(2, 11, 238), _invoice(3, 12, 100)], INV)
+    early, late = ts("2026-10-03 10:00:00"), ts("2026-10-04 10:00:00")
+    requests = spark.createDataFrame([
+        (9, 1, "FINALIZAR", "sup", early, None, None), (8, 1, "EDITAR", "caja", early, D(19), D(219)), (1, 1, "REVISAR", "aud", late, None, None),
+        (2, 2, "EDITAR", "caja", early, D(0), D(0)), (3, 2, "IMPRIMIR", "caja", late, None, None), (4, 3, "ELIMINAR", "sup", early, None, None),
+        (5, None, "ELIMINAR", "sup", early, None, None)],
+        "change_id bigint, invoice_id bigint, accion string, usuario string, realizado_at timestamp, monto_counter decimal(18,2), monto_prepagado decimal(18,2)")
+    out = {r.invoice_id: r for r in invoices.apply_invoice_changes(inv, invoices.requested_changes(requests)).collect()}
+    assert (out[1].monto_total, out[1].monto_base, out[1].prepaid, out[1].finalizada_por, out[1].revisada_por) == (D(238), D(200), True, "sup", "aud")
+    assert (out[2].monto_total, out[2].finalizada) == (D(238), False) and set(out) == {1, 2}
+
+
+def test_rate_plan_versions_come_from_their_table(spark, sf0001):
+    versions = {(r.rate_prl, r.rate_gdat, r.rate_next_gdat) for r in Tables(spark, sf0001).rate_plans.collect()}
+    found = queries.rate_plan_at_booking(spark, sf0001).collect()
+    assert found and {(r.rate_prl, r.rate_gdat, r.rate_next_gdat) for r in found} <= versions
+
+
 def test_reconciliation_tolerances(spark):
     rates = spark.createDataFrame([(day("2026-10-01"), day("2026-10-31"), D(1000), None)],
                                   "vigenciadesde date, vigenciahasta date, valor decimal(14,4), unidad string")
