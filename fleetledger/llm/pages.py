@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from fleetledger.llm.textarrays import slices
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head|textarea|select|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>|<(script|style|template|noscript|svg|title|textarea|select|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
                    r".*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -27,23 +28,38 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code del dfn em font i img in
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT, FURNITURE = {"article", "main"}, {"nav", "footer", "aside", "form", "menu", "button", "dialog", "fieldset"}
 #: Words of a class, id or role that mark a page's furniture.
-MARKED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"[^\"]*|'[^']*|[^\s>]*)(?<![a-z])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|popup|modal"
+MARKED = re.compile(r"(?<![a-z])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|popup|modal"
                     r"|newsletter|subscribe|sidebar|side-bar|menu|navbar|navigation|nav|breadcrumbs?|footer|header|masthead|comments?|replies|respond|disqus|share|sharing|social"
-                    r"|related|recommended|widget|toolbar|pagination|login|search)(?![a-z])", re.I)
+                    r"|related|recommended|widget|toolbar|pagination|login|search)(?![a-z])")
+NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s>]*))", re.I)
+#: Names that tell of a page's layout or state, or of the head of a text, though they hold a marked word.
+UNMARKED = re.compile(r"(?:has|no|not|is|with|without)[-_].*|.*[-_](?:open|closed|active|visible|hidden|enabled|disabled)|(?:entry|post|article|story|page|content|section|title)[-_]+header")
+
+
+@lru_cache(10_000)
+def marked(attributes: str) -> bool:
+    """Whether a class, id or role names a part of the page's furniture."""
+    names = " ".join("".join(value) for value in NAMES.findall(attributes)).lower().split()
+    return any(MARKED.search(name) and not UNMARKED.fullmatch(name) for name in names)
 
 
 def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
-    """The blocks of a page and their features: words, link share, inside furniture, inside an article."""
+    """The blocks of a page and their features: words, link share, inside furniture, inside an article.
+
+    A main element and the page's first article are no furniture, whatever the names of the elements around them.
+    """
     texts, rows, parts, linked = [], [], [], 0
-    open_tags: list[tuple[str, int]] = []
-    places, in_link, at = [0, 0], 0, 0
+    # Each open tag with its place and the number of marked elements around it that don't count inside.
+    open_tags: list[tuple[str, int, int]] = []
+    # Open elements that are furniture by their tag, content, and furniture by their names.
+    places, in_link, at, article_seen = [0, 0, 0], 0, 0, False
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
             texts.append(text)
-            rows.append((text.count(" ") + 1, min(1.0, linked / len(text)), places[0] > 0, places[1] > 0))
+            rows.append((text.count(" ") + 1, min(1.0, linked / len(text)), places[0] + places[2] > 0, places[1] > 0))
         parts.clear()
         linked = 0
 
@@ -61,31 +77,35 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
             in_link = 0 if m[2] else 1
         if tag == "br":
             parts.append(" ")
-        if not tag or tag in INLINE and not (m[4] and MARKED.search(m[4])) and not any(tag == t for t, _ in open_tags):
+        if not tag or tag in INLINE and not (m[4] and marked(m[4])) and not any(tag == t for t, *_ in open_tags):
             continue
         if tag not in INLINE:
             close()
             in_link = in_link if tag != "a" else in_link
         if m[2]:
-            if any(t == tag for t, _ in open_tags):
+            if any(t == tag for t, *_ in open_tags):
                 if tag in INLINE:
                     close()
                 while open_tags:
-                    t, place = open_tags.pop()
+                    t, place, hidden = open_tags.pop()
                     if place >= 0:
                         places[place] -= 1
+                    places[2] += hidden
                     if t == tag:
                         break
         elif tag not in VOID and tag not in ("p", "li", "html", "body"):
-            place = 1 if tag in CONTENT else 0 if tag in FURNITURE or tag == "header" and not places[1] or m[4] and MARKED.search(m[4]) else -1
+            place = 1 if tag in CONTENT else 0 if tag in FURNITURE or tag == "header" and not places[1] else 2 if m[4] and marked(m[4]) else -1
+            hidden = places[2] if tag == "main" or tag == "article" and not article_seen else 0
+            places[2] -= hidden
+            article_seen |= tag in CONTENT
             if tag in INLINE and place >= 0:
                 close()
-            open_tags.append((tag, place))
+            open_tags.append((tag, place, hidden))
             if place >= 0:
                 places[place] += 1
-        elif m[4] and tag in ("p", "li") and MARKED.search(m[4]):
-            open_tags.append((tag, 0))
-            places[0] += 1
+        elif m[4] and tag in ("p", "li") and marked(m[4]):
+            open_tags.append((tag, 2, 0))
+            places[2] += 1
     if at < len(html):
         add(html[at:])
     close()
@@ -135,6 +155,9 @@ LABELLED_PAGES = [
     "<p>+Short end of the text.</p><div><a>Next page</a></div><div><a>Previous page</a></div>",
     "<div class=cookie-notice>We use cookies to make this page better for you and for us, do you agree?</div><article><p>+Yes.</p><ul><li>+Item one<li>+Item two</ul><pre>+x = 1</pre></article>",
     "<div class=sidebar><p>About the author of this page, who writes long texts here every week</div><p>+The text of this page is a single block of words that goes on for a while without any link.</p>",
+    "<head><meta charset=utf-8><title>Title</title><body><div class='sidebar-right'><article><div class=entry-header><h1>+Title</h1></div><p>+Brief.</p></article>"
+    "<div class=comments><article><p>I have read this page twice and can only agree with every word of it</p></article></div></div>",
+    "<div class='content has-sidebar'><h1>+The story of a small town by the wide and slow river</h1><p>+The text has no article around it, but the wrapper only tells that a sidebar follows it.</p></div>",
 ]
 
 

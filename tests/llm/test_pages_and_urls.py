@@ -17,6 +17,13 @@ def test_furniture_goes_and_all_of_the_article_stays():
     assert pages.main_text(html, TREE) == "Title & more\nUn.\nTwo words here.\n3 < 4 < 5\nQuote"
 
 
+def test_names_of_wrappers_and_open_heads_keep_the_article():
+    article = "<article><div class='entry-header'><h1>Title</h1></div><p>Some text.</p></article>"
+    for page in (f"<div class='content has-sidebar'>{article}</div>", f"<div class=sidebar-left>{article}<p>Not this</p></div>", f"<head><meta charset=utf-8><title>T</title><body>{article}",
+                 f"<head><script>'<div>'</script><title>T</title>{article}", f"<svg viewBox='0 0 1 1'/>{article}", f"{article}<div class=comments><article><p>I liked it</p></article></div>"):
+        assert pages.main_text(page, TREE) == "Title\nSome text.", page
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<article>" + "<p>x" * 5000), (5, "u", "<div>" * 3000), (6, "u", "<article><p>a</article>")]
     got = {r.page_id: r for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 as text")).collect()}
