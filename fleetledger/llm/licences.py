@@ -1,7 +1,8 @@
 """Licences of files, from notices in their text and from licence files above them.
 
-Every line of a file, and the whole text of a licence file, is compared with
-known notices by the cosine of their TF-IDF weights. A file without a notice
+Every line of a file, the words around each mention of a licence, and the whole
+text of a licence file are compared with known notices by the cosine of their
+TF-IDF weights. A file without a notice
 has the licence of the nearest directory above it that holds a licence file.
 All steps are DataFrame operations.
 """
@@ -15,19 +16,34 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Opening or typical sentences of common licence notices.
+#: Opening or typical sentences of common licence notices, each with the words that it can't do without.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("GPL", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("MIT", "Released under the MIT License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Apache-2.0", "apache", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("BSD-2-Clause", "bsd 2", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", "bsd simplified", "Licensed under the Simplified BSD License."),
+    ("BSD-3-Clause", "redistribution", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "bsd", "Use of this source code is governed by a BSD-style license."),
+    ("CC-BY-4.0", "attribution", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-4.0", "cc by nc", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-SA-4.0", "attribution sharealike", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-SA-4.0", "cc by sa", "Licensed under CC BY-SA 4.0."),
+    ("CC0-1.0", "cc0", "Licensed under CC0 1.0 Universal."),
+    ("EPL-2.0", "eclipse", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("GPL", "general", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("GPL", "general", "This work is licensed under the GNU General Public License, version 3."),
+    ("AGPL", "affero", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
+    ("AGPL", "affero", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("LGPL", "lesser", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("LGPL", "lesser", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("ISC", "permission fee", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("MIT", "permission charge", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MIT", "mit", "Released under the MIT License."),
+    ("MPL-2.0", "mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *((licence, f"spdx {needed}", f"SPDX-License-Identifier: {name}") for licence, needed, name in [
+        ("Apache-2.0", "apache", "Apache-2.0"), ("BSD-2-Clause", "bsd 2", "BSD-2-Clause"), ("BSD-3-Clause", "bsd 3", "BSD-3-Clause"), ("CC-BY-4.0", "cc by", "CC-BY-4.0"),
+        ("CC-BY-NC-4.0", "cc by nc", "CC-BY-NC-4.0"), ("CC-BY-SA-4.0", "cc by sa", "CC-BY-SA-4.0"), ("CC0-1.0", "cc0", "CC0-1.0"), ("EPL-2.0", "epl", "EPL-2.0"), ("GPL", "gpl", "GPL-3.0"),
+        ("AGPL", "agpl", "AGPL-3.0"), ("LGPL", "lgpl", "LGPL-3.0"), ("ISC", "isc", "ISC"), ("MIT", "mit", "MIT"), ("MPL-2.0", "mpl", "MPL-2.0")]),
 ]
 #: Each notice holds one of these words; a line without them can't be one.
 ANCHOR = r"(?i)\b(licen[cs]ed?|permission|redistribut\w*)\b"
@@ -47,13 +63,13 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
     between directories, and may be null, which means the top directory; other columns are ignored.
     """
     spark = files.sparkSession
-    counts = [Counter(re.findall("[a-z0-9]+", text.lower())) for _, text in NOTICES]
+    counts = [Counter(re.findall("[a-z0-9]+", text.lower())) for *_, text in NOTICES]
     seen = Counter(w for c in counts for w in c)
     rarity = {w: 1 + math.log((1 + len(NOTICES)) / (1 + n)) for w, n in seen.items()}
     unseen = 1 + math.log(1 + len(NOTICES))
-    weights = [(i, licence, w, rarity[w] * n * rarity[w] / math.sqrt(sum((m * rarity[x]) ** 2 for x, m in c.items())))
-               for i, ((licence, _), c) in enumerate(zip(NOTICES, counts)) for w, n in c.items()]
-    notices = F.broadcast(spark.createDataFrame(weights, "notice int, licence string, word string, weight double"))
+    weights = [(i, licence, len(needed.split()), int(w in needed.split()), w, rarity[w] * n * rarity[w] / math.sqrt(sum((m * rarity[x]) ** 2 for x, m in c.items())))
+               for i, ((licence, needed, _), c) in enumerate(zip(NOTICES, counts)) for w, n in c.items()]
+    notices = F.broadcast(spark.createDataFrame(weights, "notice int, licence string, needed int, key int, word string, weight double"))
     squares = F.broadcast(spark.createDataFrame([(w, r * r) for w, r in rarity.items()], "word string, square double"))
 
     files = files.select(F.coalesce(F.col(path_column).cast("string"), F.lit("")).alias("path"), F.col(text_column).alias("text"))
@@ -62,11 +78,20 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
     passages = (files.where(F.col("text").rlike(ANCHOR))
                 .select("path", F.posexplode(F.when(is_licence, F.concat(lines, F.array("text"))).otherwise(lines)).alias("line", "passage"))
                 .where(F.col("passage").rlike(ANCHOR)))
-    words = (passages.select("path", "line", F.explode(_words(F.col("passage"))).alias("word"))
+    # Windows as long as each notice, with the mention where the notice has it; they also span line breaks.
+    spans = sorted({(at, len(ws)) for *_, text in NOTICES for ws in [re.findall("[a-z0-9]+", text.lower())] for at, w in enumerate(ws) if re.search(ANCHOR, w)})
+    # The explode keeps the split from being repeated for every window.
+    texts = files.where(F.col("text").rlike(ANCHOR)).select("path", F.explode(F.array(_words(F.col("text")))).alias("all"))
+    mentions = F.filter(F.transform("all", lambda w, i: F.when(w.rlike(ANCHOR), i)), lambda i: i.isNotNull())
+    windows = F.flatten(F.transform(mentions, lambda i: F.array(*[F.slice("all", F.greatest(i - at, F.lit(0)) + 1, F.lit(size)) for at, size in spans])))
+    windows = texts.select("path", F.posexplode(windows).alias("line", "words")).withColumn("line", -1 - F.col("line"))
+    words = (passages.select("path", "line", _words(F.col("passage")).alias("words")).unionByName(windows)
+             .select("path", "line", F.explode("words").alias("word"))
              .groupBy("path", "line", "word").agg(F.count("*").alias("n")))
     norms = (words.join(squares, "word", "left").groupBy("path", "line")
              .agg(F.sqrt(F.sum(F.col("n") * F.col("n") * F.coalesce("square", F.lit(unseen * unseen)))).alias("norm")))
-    scores = words.join(notices, "word").groupBy("path", "line", "notice", "licence").agg(F.sum(F.col("n") * F.col("weight")).alias("product"))
+    scores = words.join(notices, "word").groupBy("path", "line", "notice", "licence", "needed").agg(F.sum(F.col("n") * F.col("weight")).alias("product"), F.sum("key").alias("keys"))
+    scores = scores.where("keys = needed")
     scores = scores.join(norms, ["path", "line"]).withColumn("score", F.round(F.col("product") / F.col("norm"), 9)).where(F.col("score") >= least)
     own = scores.groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("low"), "licence")).alias("best"))
     own = own.select("path", F.col("best.licence").alias("licence"), (-F.col("best.low")).alias("score"))

@@ -15,3 +15,15 @@ def test_notices_and_directories(spark):
                    "": ("Apache-2.0", "directory"), "a/b/copy.py": ("MIT", "notice"), "a/b/two.py": ("CC-BY-NC-4.0", "notice")}
     assert scan_licences(df.limit(0)).count() == 0
     assert [r.licence for r in scan_licences(df.where("path = 'a/b/c.py'")).collect()] == [None]
+
+
+def test_notices_among_other_words(spark):
+    texts = {"/*! jQuery UI - v1.12.1 | (c) jQuery Foundation and other contributors | Released under the MIT license */": "MIT",
+             "Copyright 2020 The Authors. All rights reserved. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+             "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "# SPDX-License-Identifier: LGPL-3.0": "LGPL", "# SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "LGPL", "Some code, licensed under the GNU Affero\n * General Public License, version 3": "AGPL",
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0", "All of it is licensed under CC0 1.0 Universal.": "CC0-1.0",
+             "Released under the Foo License.": None, "He lost his driving license and asked for permission to walk home.": None}
+    df = spark.createDataFrame([(f"{i}.txt", text) for i, text in enumerate(texts)], "path string, text string")
+    got = {r.path: r.licence for r in scan_licences(df).collect()}
+    assert got == {f"{i}.txt": licence for i, licence in enumerate(texts.values())}
