@@ -11,8 +11,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger.llm import bpe, language, pages, urls
+from fleetledger.llm.filter_audit import audit_filters, document_failures
+from fleetledger.llm.inner_products import highest_products
 from fleetledger.llm.mixing import mix_sources
 from fleetledger.llm.shingle_join import near_duplicates
 from fleetledger.llm.tables import read_table, tokenizer_file
@@ -71,5 +74,15 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, by language."""
+    return audit_filters(document_failures(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings of highest inner product with every hundredth one."""
+    return highest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 #: Decisions about hosts, with their subdomains, and paths that begin so.
 HOST_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
