@@ -49,13 +49,12 @@ def reservation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservation feed applied to bronze reservations by key."""
     t = Tables(spark, data_dir)
     root = scratch_dir(spark, "bronze")
-    store.publish(spark, t.reservations, root, "reservations")
-    target = store.read_published(spark, root, "reservations")
-    batch = ingest.conform_schema(t.reservation_feed, target.schema)
-    path = store.publish(spark, ingest.upsert_by_key(target, batch, ("rsrv_resn",)), root, "reservations")
+    store.publish_keyed(spark, t.reservations, root, "reservations", ("rsrv_resn",))
+    folder, batch = store.write_changes(ingest.conform_schema(t.reservation_feed, t.reservations.schema), root, "reservations")
+    store.add_changes(spark, root, "reservations", folder)
     store.append(ingest.log_row(spark, "reservations", "UPSERT", batch.count(), None, "SUCCESS", None, 0.0,
                                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)), root, "_extraction_log")
-    return spark.read.parquet(path)
+    return store.read_published(spark, root, "reservations")
 
 
 def reservation_stream_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,7 +92,7 @@ def refresh_history(spark: SparkSession, data_dir: str, tenant: int = TENANT, br
     for run in (1, 2, 3):
         if run == 2:
             sources["reservations"] = reservation_stream_upsert(spark, data_dir)
-        absent = tuple(name for name in sources if store.current_version(spark, root, name) is None)
+        absent = tuple(name for name in sources if not store.is_published(spark, root, name))
         log = ingest.refresh_tables(spark, sources, root, marks=ingest.stored_marks(spark, root), tenant=tenant, force_full=absent).log
         for r in log.collect():
             table = store.read_published(spark, root, r.table_name)

@@ -157,7 +157,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     full = ingest.refresh_tables(spark, {s.name: t[s.name] for s in ingest.FULL_SPECS}, bronze,
                                  specs=ingest.FULL_SPECS, tenant=tenant,
                                  force_full=tuple(s.name for s in ingest.FULL_SPECS))
-    absent = tuple(s.name for s in ingest.INCREMENTAL_SPECS if store.current_version(spark, bronze, s.name) is None)
+    absent = tuple(s.name for s in ingest.INCREMENTAL_SPECS if not store.is_published(spark, bronze, s.name))
     marks = ingest.stored_marks(spark, bronze)
     sources = {s.name: t[s.name] for s in ingest.INCREMENTAL_SPECS}
     if "reservations" not in absent:

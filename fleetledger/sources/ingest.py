@@ -11,15 +11,13 @@ import datetime as dt
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import FIRST_EXTRACT_LOOKBACK_DAYS, FX_FULL_SINCE, TENANT
 from . import store
 
-MARK_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -173,23 +171,48 @@ def load_health(log: DataFrame) -> DataFrame:
 
 
 def _format_mark(value) -> str | None:
-    return None if value is None else value.strftime("%Y-%m-%d %H:%M:%S")
+    """A mark as text, with part seconds only where it has some."""
+    return None if value is None else value.isoformat(sep=" ")
 
 
 def _parse_mark(text: str | None) -> dt.datetime | None:
-    return None if text is None else dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    return None if text is None else dt.datetime.fromisoformat(text)
 
 
 @dataclass
 class RefreshResult:
+    """This run's log, the tables that failed, and the rows that each increment brought; a full load isn't among them."""
+
     log: DataFrame
     failed: tuple[str, ...]
+    increments: dict[str, DataFrame] = field(default_factory=dict)
 
     @property
     def ok(self) -> bool:
         return not self.failed
 
 
+def _load_table(spark: SparkSession, source: DataFrame, bronze_root: str, spec: TableSpec, mark: dt.datetime | None, as_of: dt.datetime,
+                tenant: int | None, full: bool) -> tuple[Row, DataFrame | None]:
+    """Bring one table up to date; returns the count and greatest watermark of the rows loaded, and the increment if it was one."""
+    batch = with_tenant(source, tenant) if full else extract_increment(source, spec.watermark, mark, as_of, tenant)
+    stats = (F.count("*").alias("n"), (F.max(spec.watermark) if spec.watermark else F.lit(None)).cast("timestamp_ntz").alias("mark"))
+    target = None if full else store.read_published(spark, bronze_root, spec.name)
+    if target is not None:
+        folder, rows = store.write_changes(conform_schema(batch, target.schema), bronze_root, spec.name)
+        loaded = rows.agg(*stats).first()
+        if loaded.n:
+            store.add_changes(spark, bronze_root, spec.name, folder)
+            store.compact(spark, bronze_root, spec.name, least=store.MOST_CHANGES)
+        return loaded, rows
+    loaded = batch.agg(*stats).first()
+    if spec.watermark is None:
+        store.publish(spark, batch, bronze_root, spec.name)
+    elif full or loaded.n:
+        store.publish_keyed(spark, batch, bronze_root, spec.name, spec.keys)
+    return loaded, None
+
+
 def refresh_tables(spark: SparkSession, sources: dict[str, DataFrame], bronze_root: str,
                    specs=INCREMENTAL_SPECS, marks: dict[str, dt.datetime | None] | None = None,
                    as_of: dt.datetime = dt.datetime(2026, 11, 1), tenant: int = TENANT,
@@ -197,46 +220,33 @@ def refresh_tables(spark: SparkSession, sources: dict[str, DataFrame], bronze_ro
     """Refresh watermarked tables into bronze and return this run's log.
 
     For each table: extract above its mark, conform to the stored types,
-    upsert by key into a new version, publish it, and only then log the
-    new mark. A failing table is logged as ERROR with its mark unchanged
-    and the others still run; ``RefreshResult.ok`` gates the model build.
-    Tables named in ``force_full`` are reloaded completely instead.
+    store the rows as changes by key, publish them, and only then log the
+    new mark. Nothing else of the table is read or written; now and then the
+    changes are folded into the key ranges they touch. A failing table is
+    logged as ERROR with its mark unchanged and the others still run;
+    ``RefreshResult.ok`` gates the model build. Tables named in
+    ``force_full`` are reloaded completely instead.
     """
     marks = dict(marks or {})
-    rows = []
-    failed = []
+    rows, failed, increments = [], [], {}
     run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     for spec in sorted(specs, key=lambda s: s.order):
         started = time.time()
-        full = spec.name in force_full
+        full, mark = spec.name in force_full, marks.get(spec.name)
         mode = "FULL" if full else "INCREMENTAL"
         try:
-            src = sources[spec.name]
-            if full:
-                batch = with_tenant(src, tenant if spec.tenant_filtered else None)
-            else:
-                batch = extract_increment(src, spec.watermark, marks.get(spec.name), as_of,
-                                          tenant if spec.tenant_filtered else None)
-            target = None if full else store.read_published(spark, bronze_root, spec.name)
-            if target is not None:
-                batch = conform_schema(batch, target.schema)
-            mark_col = F.max(spec.watermark) if spec.watermark else F.lit(None).cast("timestamp_ntz")
-            stats = batch.agg(F.count(F.lit(1)).alias("n"), mark_col.alias("m")).first()
-            n = int(stats["n"])
-            if full or n > 0:
-                store.publish(spark, upsert_by_key(target, batch, spec.keys), bronze_root, spec.name)
-            new_mark = stats["m"] if n > 0 else marks.get(spec.name)
-            status = "SUCCESS" if n > 0 else "EMPTY"
-            rows.append((spec.name, mode, n, _format_mark(new_mark), status, None, time.time() - started))
+            loaded, increment = _load_table(spark, sources[spec.name], bronze_root, spec, mark, as_of, tenant if spec.tenant_filtered else None, full)
+            if increment is not None:
+                increments[spec.name] = increment
+            rows.append((spec.name, mode, loaded.n, _format_mark(loaded.mark if loaded.n else mark), "SUCCESS" if loaded.n else "EMPTY", None,
+                         time.time() - started))
         except Exception as exc:
             failed.append(spec.name)
-            prev = marks.get(spec.name)
-            rows.append((spec.name, mode, 0, _format_mark(prev), "ERROR", str(exc), time.time() - started))
+            rows.append((spec.name, mode, 0, _format_mark(mark), "ERROR", str(exc), time.time() - started))
     base_id = int(time.time() * 1e6)
-    log = spark.createDataFrame(
-        [(base_id + i, run_at, *r[:5], r[5], float(r[6])) for i, r in enumerate(rows)], LOG_SCHEMA)
+    log = spark.createDataFrame([(base_id + i, run_at, *r) for i, r in enumerate(rows)], LOG_SCHEMA)
     store.append(log, bronze_root, "_extraction_log")
-    return RefreshResult(log, tuple(failed))
+    return RefreshResult(log, tuple(failed), increments)
 
 
 def stored_marks(spark: SparkSession, bronze_root: str) -> dict[str, dt.datetime | None]:

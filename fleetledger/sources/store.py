@@ -1,21 +1,42 @@
 """Versioned Parquet tables with a published pointer.
 
-A table lives under ``<root>/<name>/``; each write goes to a new version
-folder and only then is a numbered pointer added under ``_current``; the
-highest number counts and no pointer is ever overwritten. So readers never
-see a half-written table, a crash leaves the last version in place, and a
-job never overwrites a path it is reading. Paths are plain Hadoop paths, so the same code runs on a shared
+A table lives under ``<root>/<name>/``; each write goes to a new folder and
+only then is a numbered pointer added under ``_current``; the highest number
+counts and no pointer is ever overwritten. So readers never see a half-written
+table, a crash leaves the last version in place, and a job never overwrites a
+path it is reading. A pointer is added only if nobody else took its number;
+who loses starts again from the newest one, so writers at the same time lose
+nothing. Paths are plain Hadoop paths, so the same code runs on a shared
 cluster filesystem.
+
+There are three kinds of tables. A plain one is replaced as a whole. One made
+of parts, such as months, can have single parts replaced. A keyed one is made
+of key ranges, and takes changes as small folders beside them: a reader sees
+the newest row of every key, and ``compact`` folds the changes into the ranges
+they touch.
 """
 
 from __future__ import annotations
 
-import time
+import json
 import uuid
+from collections.abc import Callable, Iterable
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+POINTER = ("number bigint, version string, parent string, row_schema string, keys array<string>, width bigint, "
+           "parts map<string, string>, changes array<string>, mark string")
+#: Rows of a key range when a keyed table is laid out, and folders of changes after which they are folded in.
+ROWS_PER_PART, MOST_CHANGES = 5_000_000, 16
+
+
+class Outdated(Exception):
+    """The table has changed since it was read."""
 
 
 def _table_dir(root: str, name: str) -> str:
@@ -33,37 +54,204 @@ def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -
         raise
 
 
-def newest_pointer(spark: SparkSession, folder: str) -> Row | None:
-    """The pointer of highest number: ``version`` and its ``parent``."""
-    pointers = read_if_present(spark, folder, "number bigint, version string, parent string")
+# --- pointers -----------------------------------------------------------------
+
+def newest_pointer(spark: SparkSession, root: str, name: str) -> Row | None:
+    """The pointer of highest number."""
+    pointers = read_if_present(spark, f"{_table_dir(root, name)}/_current", POINTER)
     return None if pointers is None else pointers.where("version is not null").orderBy(F.desc("number")).first()
 
 
-def add_pointer(spark: SparkSession, folder: str, version: str, parent: str | None = None) -> None:
-    row = spark.range(1).select(F.lit(time.time_ns()).alias("number"), F.lit(version).alias("version"), F.lit(parent).cast("string").alias("parent"))
-    row.coalesce(1).write.mode("append").json(folder)
+def _write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that nobody else wrote; False if there is one. The rename is a single step on a cluster filesystem."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder, name = path.rsplit("/", 1)
+    target, draft = fs.Path(path), fs.Path(f"{folder}/.{name}-{uuid.uuid4().hex}")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stream = draft.getFileSystem(conf).create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    never_replace = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    try:
+        fs.FileContext.getFileContext(target.getFileSystem(conf).makeQualified(target).toUri(), conf).rename(draft, target, never_replace)
+        return True
+    except Py4JJavaError as error:
+        draft.getFileSystem(conf).delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+
+
+def add_pointer(spark: SparkSession, root: str, name: str, change: Callable[[dict], dict]) -> None:
+    """Add the pointer that ``change`` makes of the newest one (empty if there is none), again if someone else was faster.
+
+    ``change`` raises ``Outdated`` if what was written no longer fits.
+    """
+    while True:
+        last = newest_pointer(spark, root, name)
+        last = last.asDict(recursive=True) if last else {}
+        number = (last.get("number") or 0) + 1
+        new = {key: value for key, value in change(last).items() if value is not None}
+        if _write_new(spark, f"{_table_dir(root, name)}/_current/{number:020d}.json", json.dumps({**new, "number": number, "parent": last.get("version")})):
+            return
+
+
+def must_follow(number: int | None) -> Callable[[dict], None]:
+    """A check that the newest pointer is still the one that was read."""
+    def check(last: dict) -> None:
+        if last.get("number") != number:
+            raise Outdated(f"pointer {last.get('number')} has followed {number}")
+    return check
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the published version, or None when the table does not exist."""
-    row = newest_pointer(spark, f"{_table_dir(root, name)}/_current")
-    return None if row is None else f"{_table_dir(root, name)}/{row['version']}"
+# --- reading ------------------------------------------------------------------
+
+def _rows(spark: SparkSession, table: str, schema: T.StructType, folders: Iterable[str]) -> DataFrame:
+    paths = [f"{table}/{folder}" for folder in folders]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _merged(base: DataFrame, changes: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Rows of ``base`` and of all changes whose key no later change has. Null keys never match; without keys all rows count."""
+    columns = base.columns
+    if not changes or not keys:
+        return reduce(DataFrame.unionByName, changes, base)
+    stacked = reduce(DataFrame.unionByName, [c.withColumn("_change", F.lit(i)) for i, c in enumerate(changes)])
+    newest = stacked.groupBy(*keys).agg(F.max("_change").alias("_newest"))
+    kept = stacked.join(newest, keys, "left").where("_newest is null or _change = _newest") if len(changes) > 1 else stacked
+    return base.join(newest, keys, "left_anti").select(columns).unionByName(kept.select(columns))
+
+
+def _read(spark: SparkSession, root: str, name: str, pointer: Row, only: set[str] | None = None) -> DataFrame:
+    table = _table_dir(root, name)
+    if pointer["row_schema"] is None:
+        return spark.read.parquet(f"{table}/{pointer['version']}")
+    schema = T.StructType.fromJson(json.loads(pointer["row_schema"]))
+    parts = {part: folder for part, folder in (pointer["parts"] or {}).items() if only is None or part in only}
+    base = _rows(spark, table, schema, [f"{folder}/_part={part}" for part, folder in sorted(parts.items())])
+    return _merged(base, [_rows(spark, table, schema, [c]) for c in pointer["changes"] or []], pointer["keys"] or [])
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    path = current_version(spark, root, name)
-    return None if path is None else spark.read.parquet(path)
+    """The table as its newest pointer has it, or None if there is no such table."""
+    pointer = newest_pointer(spark, root, name)
+    return None if pointer is None else _read(spark, root, name, pointer)
+
+
+def read_near(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
+    """Of a keyed table, the key ranges in which ``rows`` have keys, changes included; the other ranges aren't read."""
+    pointer = newest_pointer(spark, root, name)
+    return _read(spark, root, name, pointer, _parts_of(rows, _range_of(pointer["keys"][0], pointer["width"])))
+
+
+def is_published(spark: SparkSession, root: str, name: str) -> bool:
+    return newest_pointer(spark, root, name) is not None
+
+
+# --- writing ------------------------------------------------------------------
+
+def _new_folder(kind: str) -> str:
+    return f"{kind}-{uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, df: DataFrame, root: str, name: str, version: str | None = None) -> str:
-    """Write ``df`` as a new version and add a pointer to it."""
-    version = version or f"v-{uuid.uuid4().hex}"
+def publish(spark: SparkSession, df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as a new version of a plain table and add a pointer to it."""
+    version = _new_folder("v")
     path = f"{_table_dir(root, name)}/{version}"
-    df.write.mode("overwrite").parquet(path)
-    add_pointer(spark, f"{_table_dir(root, name)}/_current", version)
+    df.write.parquet(path)
+    add_pointer(spark, root, name, lambda last: {"version": version})
     return path
 
 
 def append(df: DataFrame, root: str, name: str) -> None:
     """Append rows to an append-only table (the run log)."""
     df.write.mode("append").parquet(_table_dir(root, name))
+
+
+def _parts_of(rows: DataFrame, part: Column) -> set[str]:
+    return {r[0] for r in rows.select(part).distinct().collect()}
+
+
+def _write_parts(df: DataFrame, part: Column, root: str, name: str) -> tuple[str, dict[str, str]]:
+    """Write rows by part; a part of very many rows is split over several tasks. Returns the new folder, and it for each part written."""
+    folder = _new_folder("p")
+    path = f"{_table_dir(root, name)}/{folder}"
+    df.withColumn("_part", part).hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
+    written = df.sparkSession.read.schema("_part string").parquet(path).distinct().collect()
+    return folder, {r[0]: folder for r in written}
+
+
+def publish_parts(spark: SparkSession, df: DataFrame, root: str, name: str, part: Column, only: Iterable[str] | None = None) -> None:
+    """Write a table made of the parts that the text ``part`` names, or replace the parts ``only`` of one.
+
+    ``df`` then holds all rows of these parts and no others; a part without rows goes.
+    """
+    folder, written = _write_parts(df, part, root, name)
+
+    def change(last: dict) -> dict:
+        kept = {} if only is None else {p: f for p, f in (last.get("parts") or {}).items() if p not in set(only)}
+        return {"version": folder, "row_schema": df.schema.json(), "parts": {**kept, **written}}
+
+    add_pointer(spark, root, name, change)
+
+
+def _range_of(key: str, width: int) -> Column:
+    """The key range of a whole-number key; null keys have their own."""
+    return F.coalesce(F.floor(F.col(key) / F.lit(width)).cast("string"), F.lit("none"))
+
+
+def publish_keyed(spark: SparkSession, df: DataFrame, root: str, name: str, keys: Iterable[str], mark: str | None = None,
+                  rows_per_part: int = ROWS_PER_PART) -> None:
+    """Write a whole table that takes changes by ``keys``, the first of which is a whole number that cuts it into ranges."""
+    keys = list(keys)
+    size = df.agg(F.count("*").alias("rows"), F.percentile_approx(keys[0], [0.01, 0.99]).alias("most")).first()
+    span = size.most[1] - size.most[0] + 1 if size.most else 1
+    width = max(1, int(span * rows_per_part // max(1, size.rows)))
+    folder, parts = _write_parts(df, _range_of(keys[0], width), root, name)
+    add_pointer(spark, root, name, lambda last: {"version": folder, "row_schema": df.schema.json(), "keys": keys, "width": width,
+                                                 "parts": parts, "changes": [], "mark": mark})
+
+
+def write_changes(df: DataFrame, root: str, name: str) -> tuple[str, DataFrame]:
+    """Store rows beside a table without showing them to its readers yet; returns their folder and the stored rows."""
+    folder = _new_folder("c")
+    path = f"{_table_dir(root, name)}/{folder}"
+    df.write.parquet(path)
+    return folder, df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def add_changes(spark: SparkSession, root: str, name: str, folder: str, mark: str | None = None,
+                check: Callable[[dict], None] = lambda last: None) -> None:
+    """Let readers of a keyed table see stored changes: rows of the same keys go, all rows of the folder count.
+
+    ``mark`` is kept in the pointer; ``check`` may raise ``Outdated``.
+    """
+    def change(last: dict) -> dict:
+        check(last)
+        return {**last, "version": folder, "changes": [*(last["changes"] or []), folder], "mark": mark or last.get("mark")}
+
+    add_pointer(spark, root, name, change)
+
+
+def compact(spark: SparkSession, root: str, name: str, least: int = 1) -> set[str]:
+    """Fold the changes of a keyed table into the key ranges they touch, if there are ``least`` folders of them.
+
+    Other ranges keep their files, and changes that arrive meanwhile stay beside the table. Returns the ranges written.
+    """
+    pointer = newest_pointer(spark, root, name)
+    folded = list(pointer["changes"] or [])
+    if len(folded) < max(1, least):
+        return set()
+    part, schema = _range_of(pointer["keys"][0], pointer["width"]), T.StructType.fromJson(json.loads(pointer["row_schema"]))
+    touched = _parts_of(_rows(spark, _table_dir(root, name), schema, folded), part)
+    folder, written = _write_parts(_read(spark, root, name, pointer, touched), part, root, name)
+    before = pointer["parts"] or {}
+
+    def change(last: dict) -> dict:
+        now = last.get("parts") or {}
+        if last["changes"][:len(folded)] != folded or any(now.get(p) != before.get(p) for p in touched):
+            raise Outdated("someone else has rewritten the table")
+        return {**last, "version": folder, "parts": {**now, **written}, "changes": last["changes"][len(folded):]}
+
+    add_pointer(spark, root, name, change)
+    return touched

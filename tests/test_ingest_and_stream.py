@@ -98,8 +98,24 @@ def test_stream_upsert_newest_version_restart_and_replay(spark):
         stream.stream_upsert(spark, feed + "/*", schema, root, root + "/_ckpt", max_files_per_trigger=split)
         state = {r.rsrv_resn: r.rsrv_status for r in stream.current_state(spark, root).collect()}
         assert state == expected
-    replay = stream.merge_batch(stream.current_state(spark, root), spark.createDataFrame(feed_rows[0], FEED))
-    assert {r.rsrv_resn: r.rsrv_status for r in replay.collect()} == expected
+    first = spark.createDataFrame(feed_rows[0], FEED)
+    stream._apply_batch(spark, root, first, 0)
+    assert {r.rsrv_resn: r.rsrv_status for r in stream.current_state(spark, root).collect()} == expected
+    assert stream.newer_rows(stream.current_state(spark, root), first.where("rsrv_resn = 3")).count() == 1  # a tie: the feed's row counts
+
+
+def test_a_batch_writes_only_the_reservations_it_changes(spark):
+    t1 = ts("2026-10-01 00:00:00")
+    initial = spark.range(500).selectExpr("id as rsrv_resn", "timestamp_ntz'2026-10-01 00:00:00' as rsrv_last_urs_rs_datm", "'Open' as rsrv_status")
+    root = fresh()
+    store.publish_keyed(spark, initial, root, stream.STATE, (stream.KEY,), mark="", rows_per_part=50)
+    before = store.newest_pointer(spark, root, stream.STATE)
+    batch = spark.createDataFrame([(7, t1 + dt.timedelta(hours=1), "A"), (8, t1 - dt.timedelta(hours=1), "B"), (None, t1, "C")], FEED)
+    assert store.read_near(spark, root, stream.STATE, batch).count() < 100
+    stream._apply_batch(spark, root, batch, 0)
+    after = store.newest_pointer(spark, root, stream.STATE)
+    assert after.parts == before.parts and len(after.parts) > 5
+    assert [r.rsrv_resn for r in spark.read.parquet(f"{root}/{stream.STATE}/{after.changes[0]}").collect()] == [7]
 
 
 def test_fx_ingest_keeps_rule_and_defaults_unit(spark):
