@@ -25,19 +25,20 @@ def merge_single_rows(*frames: DataFrame) -> DataFrame:
 
 
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
-                         salt_buckets: int = 4096) -> DataFrame:
+                              spread_by: list[str], salt_buckets: int = 4096) -> DataFrame:
     """Left join whose NULL first keys are spread instead of piled up.
 
     Rows whose first join key is NULL (sentinels such as walk-in
     reservations or missing vehicles are nulled first) can never match,
     but a shuffled join would hash them all to one partition. Their key is
-    replaced by a negative salt, derived deterministically from the row so
-    a recomputed task sends rows to the same place; ids are never
-    negative, so salted rows still match nothing. The join stays a single
-    pass over the left side.
+    replaced by a negative salt, derived deterministically from the columns
+    ``spread_by`` so a recomputed task sends rows to the same place; ids are
+    never negative, so salted rows still match nothing. Name columns that
+    tell rows apart and are read anyway: any other would have to be scanned
+    for the salt alone. The join stays a single pass over the left side.
     """
     first = left_keys[0]
-    salt = -(F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets)) + 1)
+    salt = -(F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salt_buckets)) + 1)
     salted = left.withColumn("_join_key", F.coalesce(F.col(first), salt.cast(left.schema[first].dataType)))
     cond = salted["_join_key"] == right[right_keys[0]]
     for lk, rk in zip(left_keys[1:], right_keys[1:]):

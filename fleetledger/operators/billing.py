@@ -165,7 +165,8 @@ def prepaid_split(contract_lines: DataFrame, reservation_lines: DataFrame,
     lines = contract_lines.join(res_of, "chra_mvnr", "left")
     resn = F.when(F.col("_rental_resn") > 0, F.col("_rental_resn"))
     lines = lines.withColumn("_resn", resn)
-    joined = left_join_spreading_nulls(lines, reserved, ["_resn", "chra_chco"], ["chrs_resn", "chrs_chco"])
+    joined = left_join_spreading_nulls(lines, reserved, ["_resn", "chra_chco"], ["chrs_resn", "chrs_chco"],
+                                       ["chra_mvnr", "chra_pos"])
     amounts = F.try_element_at(F.col("_by_side"), F.col("chra_inty"))
     prepaid_rental = F.coalesce(amounts["_pr"], F.lit(0)).cast("decimal(18,2)")
     prepaid_local = F.coalesce(amounts["_pl"], F.lit(0)).cast("decimal(18,5)")

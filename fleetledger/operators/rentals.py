@@ -71,7 +71,7 @@ def _with_reservation(rentals: DataFrame, reservations: DataFrame, cols: dict[st
     res = reservations.where(F.col("rsrv_resn") > 0).select(
         F.col("rsrv_resn").alias("_res_key"), *[F.col(src).alias(dst) for src, dst in cols.items()])
     keyed = rentals.withColumn("_rental_res", F.when(F.col("rsrv_resn") > 0, F.col("rsrv_resn")))
-    return left_join_spreading_nulls(keyed, res, ["_rental_res"], ["_res_key"]).drop("_res_key", "_rental_res")
+    return left_join_spreading_nulls(keyed, res, ["_rental_res"], ["_res_key"], ["rntl_mvnr"]).drop("_res_key", "_rental_res")
 
 
 def class_change(rentals: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def with_vehicle(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """
     v = vehicle_lookup(vehicles)
     keyed = rentals.withColumn("_rental_veh", F.when(real_vehicle(F.col("vhcl_int_num")), F.col("vhcl_int_num")))
-    return left_join_spreading_nulls(keyed, v, ["_rental_veh"], ["_veh_key"]).drop("_veh_key", "_rental_veh")
+    return left_join_spreading_nulls(keyed, v, ["_rental_veh"], ["_veh_key"], ["rntl_mvnr"]).drop("_veh_key", "_rental_veh")
 
 
 def billable_expr() -> Column:
@@ -184,15 +184,30 @@ def rentals_enriched(rentals: DataFrame, branches: DataFrame, vehicles: DataFram
                     F.col("vhgr_crs").alias("delivered_class"), "reserved_class")
 
 
-def rentals_full(rentals: DataFrame, reservations: DataFrame, branches: DataFrame,
-                 vehicles: DataFrame, vehicle_groups: DataFrame, contract_lines: DataFrame) -> DataFrame:
+def partners(parties: DataFrame) -> DataFrame:
+    """The corporate customers among the parties, keyed by customer number."""
+    return parties.where(F.col("party_kind") == "PARTNER").select(
+        F.col("party_id").alias("prtn_kdnr"), F.trim("party_name").alias("prtn_name"), F.trim("party_subsidiary_name").alias("prtn_subsidiary_name"),
+        F.trim("party_parent_name").alias("prtn_parent_name"), F.col("party_country").alias("prtn_country_code"))
+
+
+def agencies(parties: DataFrame) -> DataFrame:
+    """The agencies among the parties, keyed by agency number; only their subsidiary has a name."""
+    return parties.where(F.col("party_kind") == "AGENCY").select(
+        F.col("party_id").alias("agnc_age"), F.trim("party_subsidiary_name").alias("agnc_subsidiary_name"), "agency_type")
+
+
+def rentals_full(rentals: DataFrame, reservations: DataFrame, branches: DataFrame, vehicles: DataFrame,
+                 vehicle_groups: DataFrame, contract_lines: DataFrame, parties: DataFrame) -> DataFrame:
     """One wide row per contract.
 
     Planned and actual dates, both branches, vehicle and model, both
-    classes with the delivered class decoded, channel levels, payment
-    methods, the money projection, class change, collection channel and
-    the secondary-side extras of the current revision.
+    classes with the delivered class decoded, the corporate customer and the
+    agency by name, channel levels, payment methods, the money projection,
+    class change, collection channel and the secondary-side extras of the
+    current revision. The dummy customer is no one, so no partner either.
     """
+    known = partners(parties).where(F.col("prtn_kdnr") != F.lit(DUMMY_CUSTOMER))
     b = F.broadcast(branches.select("brnc_code", "brnc_name"))
     g = F.broadcast(vehicle_groups.select(F.col("vhgr_crs").alias("_g"),
                                           F.col("vhgr_category_level1").alias("class_level1"),
@@ -204,6 +219,8 @@ def rentals_full(rentals: DataFrame, reservations: DataFrame, branches: DataFram
     r = r.join(b.select(F.col("brnc_code").alias("_rb"), F.col("brnc_name").alias("return_branch")),
                r["brnc_code_return"] == F.col("_rb"), "left")
     r = r.join(g, r["vhgr_crs"] == F.col("_g"), "left")
+    r = r.join(F.broadcast(known), r["cstm_kdnr"] == F.col("prtn_kdnr"), "left")
+    r = r.join(F.broadcast(agencies(parties).drop("agency_type")), r["agnc_age_agency1"] == F.col("agnc_age"), "left")
     r = with_vehicle(r, vehicles)
     r = _with_reservation(r, reservations, {
         "vhgr_crs": "reserved_class", "rsrv_prepaid_flg": "reservation_prepaid_flg",
@@ -232,7 +249,10 @@ def rentals_full(rentals: DataFrame, reservations: DataFrame, branches: DataFram
         "reserved_class",
         class_change_expr(F.col("reserved_class"), F.col("vhgr_crs")).alias("class_change"),
         F.when(F.col("cstm_kdnr") != F.lit(DUMMY_CUSTOMER), F.col("cstm_kdnr")).alias("cstm_kdnr"),
-        "agnc_age_agency1", "rntl_agency1_type",
+        F.col("prtn_name").alias("partner_name"), F.col("prtn_subsidiary_name").alias("partner_subsidiary"),
+        F.col("prtn_parent_name").alias("partner_group"), F.col("prtn_country_code").alias("partner_country"),
+        F.col("prtn_kdnr").isNotNull().alias("is_business_customer"),
+        "agnc_age_agency1", F.col("agnc_subsidiary_name").alias("agency_name"), "rntl_agency1_type",
         collection_channel_expr(F.col("reservation_prepaid_flg"), F.col("rntl_agency1_type")).alias("collection_channel"),
         "rntl_scd_level0", "rntl_scd_level1", "rntl_scd_level2",
         "rntl_payment_type", "rntl_payment_type_code", "rntl_payment_type_s", "rntl_payment_type_s_code",

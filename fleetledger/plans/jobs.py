@@ -196,8 +196,9 @@ def silver_build(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
     return build_from_landed(spark, data_dir, as_of)
 
 
-def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, bronze: str | None = None) -> DataFrame:
-    """Refresh the store in ``bronze`` (by default a new one), gate and rebuild; the refresh log and the published tables."""
+def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, bronze: str | None = None,
+                      model: str | None = None) -> DataFrame:
+    """Refresh the store in ``bronze``, gate and rebuild ``model`` (by default new ones); the refresh log and the published tables."""
     from .silver import scheduled_refresh as run
 
-    return run(spark, data_dir, as_of, bronze=bronze)
+    return run(spark, data_dir, as_of, bronze=bronze, model=model)

@@ -109,7 +109,7 @@ def rentals_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide one-row-per-contract mart."""
     t = Tables(spark, data_dir)
     return rnt.rentals_full(t.rentals, t.reservations, t.branches, t.vehicles, t.vehicle_groups,
-                            billing.latest_contract_lines(t.rental_charges))
+                            billing.latest_contract_lines(t.rental_charges), t.parties)
 
 
 def reservations_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

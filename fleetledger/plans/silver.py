@@ -1,12 +1,13 @@
 """The model rebuild and the scheduled refresh job.
 
-``silver_build`` publishes the dimension and fact copies, typed empty
-placeholders and every derived mart into a model folder. Each table is a
-new published version, so a rebuild is idempotent and readers never see a
-partial table. Shared intermediates (the current charge lines, the
-prepaid split, the contract summary) are published first and read back,
-which also cuts their lineage before the marts that reuse them.
-Operational tables are never written here.
+``silver_build`` publishes the dimension and fact copies and every derived
+mart into a model folder. Each table is a new published version, so a rebuild
+is idempotent and readers never see a partial table. Facts are kept by month
+(see ``months``), and a refresh rebuilds only the months that its increments
+touch. Shared intermediates (the current charge lines, the prepaid split, the
+contract summary) are published first and read back, which also cuts their
+lineage before the marts that reuse them. Operational tables are never written
+here.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,47 +29,58 @@ from ..operators import rentals as rnt
 from ..session import scratch_dir
 from ..sources import ingest, store
 from ..sources.tables import Tables
+from .months import CONTRACTS, RESERVATIONS, Scope, documents_of, everything, touched
+from .published import PublishedTables
 
 # Source tables copied into the model unchanged.
-COPIES = ("branches", "vehicle_groups", "advisors", "vehicles", "reservations", "rentals", "rental_charges",
-          "reservation_charges", "fx_rates")
+COPIES = ("branches", "vehicle_groups", "advisors", "vehicles", "fx_rates", "parties", "rate_plans")
+# Of these, the ones of fixed size whose values the monthly facts hold: a change touches all months.
+EVERY_MONTH = ("branches", "vehicle_groups", "parties")
+# Keyed tables whose increments tell which months to rebuild.
+WATERMARKED = tuple(s.name for s in ingest.INCREMENTAL_SPECS)
 
-# Typed empty placeholders for source tables not mirrored yet.
-PLACEHOLDERS = {
-    "dim_partners": "prtn_kdnr bigint, prtn_name string, prtn_subsidiary_name string, prtn_parent_name string, "
-                    "prtn_country_code string",
-    "dim_agencies": "agnc_age bigint, agnc_subsidiary_name string",
-    "dim_rate_plans": "rate_prl string, rate_gdat timestamp_ntz, rate_next_gdat timestamp_ntz, rate_type string, "
-                      "rate_designation string",
-}
 
+def _differs(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows that only one of two tables holds."""
+    columns = [c for c in a.columns if not c.startswith("_")]
+    a, b = a.select(columns), b.select(columns)
+    return a.exceptAll(b).union(b.exceptAll(a))
 
-class PublishedTables:
-    """Table access over a folder of published versions (same interface as Tables)."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+def _scopes(t, m: PublishedTables, increments: dict[str, DataFrame] | None) -> tuple[Scope, Scope]:
+    """The contracts and the reservations to rebuild: the months touched by the increments, or everything.
 
-    def __getitem__(self, name: str) -> DataFrame:
-        df = store.read_published(self.spark, self.root, name)
-        if df is None:
-            raise KeyError(name)
-        return df
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return self[name]
-
-
-def silver_build(spark: SparkSession, t, model_root: str, as_of: dt.date = AS_OF, parallel_jobs: int = 4) -> DataFrame:
-    """Rebuild the model from tables ``t``; return (table_name, kind, rows) of what was published."""
+    A contract also changes with its reservation and its vehicle.
+    """
+    if increments is None or any(name not in increments for name in WATERMARKED) or "charge_detail" not in m \
+            or any(not _differs(t[name], m[name]).isEmpty() for name in EVERY_MONTH):
+        return everything(CONTRACTS, t), everything(RESERVATIONS, t)
+    i, rentals = increments, t[CONTRACTS.table]
+    reservations = documents_of([(i["reservations"], "rsrv_resn"), (i["reservation_charges"], "chrs_resn")])
+    vehicles = _differs(t["vehicles"], m["vehicles"]).select("vhcl_int_num").distinct()
+    contracts = documents_of([(i["rentals"], "rntl_mvnr"), (i["rental_charges"], "chra_mvnr"), (rentals.join(vehicles, "vhcl_int_num", "left_semi"), "rntl_mvnr"),
+                              (rentals.join(reservations, rentals["rsrv_resn"] == reservations["_document"], "left_semi"), "rntl_mvnr")])
+    return touched(CONTRACTS, t, m, contracts), touched(RESERVATIONS, t, m, reservations)
+
+
+def silver_build(spark: SparkSession, t, model_root: str, as_of: dt.date = AS_OF, parallel_jobs: int = 4,
+                 increments: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rebuild the model from tables ``t``; return (table_name, kind, rows) of what was published.
+
+    ``increments`` holds the rows that came to each watermarked table since ``model_root`` was last built; facts of other
+    months then stay as they are. Without them all months are built.
+    """
     published: list[tuple[str, str]] = []
+    m = PublishedTables(spark, model_root)
 
     def put(name: str, df: DataFrame, kind: str) -> DataFrame:
         store.publish(spark, df, model_root, name)
         published.append((name, kind))
-        return store.read_published(spark, model_root, name)
+        return m[name]
+
+    def put_months(name: str, df: DataFrame, scope: Scope, key: str, kind: str = "fact") -> DataFrame:
+        published.append((name, kind))
+        return scope.publish(df, model_root, name, key)
 
     def put_all(frames: dict[str, DataFrame], kind: str) -> None:
         # Marts that do not read each other are written by concurrent Spark
@@ -78,26 +91,40 @@ def silver_build(spark: SparkSession, t, model_root: str, as_of: dt.date = AS_OF
                 future.result()
                 published.append((name, kind))
 
+    contracts, reservations = _scopes(t, m, increments)
     for name in COPIES:
         put(name, t[name], "copy")
-    for name, schema in PLACEHOLDERS.items():
-        put(name, spark.createDataFrame([], schema), "placeholder")
-    m = PublishedTables(spark, model_root)
+    put("dim_partners", rnt.partners(m.parties), "dimension")
+    put("dim_agencies", rnt.agencies(m.parties), "dimension")
+    put("dim_rate_plans", m.rate_plans.select("rate_prl", "rate_gdat", "rate_next_gdat", "rate_type", "rate_designation"), "dimension")
     put("dim_dates", build_calendar(spark), "dimension")
     put("dim_charge_types", charge_types(spark), "dimension")
     parts = decode_class_columns(F.col("vhgr_crs"))
     put("dim_vehicle_groups_decoded", m.vehicle_groups.select("*", *[c.alias(n) for n, c in parts.items()]), "dimension")
     put("daily_fx", fx.daily_fx(m.fx_rates), "mart")
-    lines = put("contract_lines_current", billing.latest_contract_lines(m.rental_charges), "mart")
-    res_lines = put("reservation_lines_current", billing.latest_reservation_lines(m.reservation_charges), "mart")
-    split = put("prepaid_split", billing.prepaid_split(lines, res_lines, m.rentals), "mart")
-    summary = put("contract_summary", billing.contract_summary(lines, m.rentals), "mart")
+
+    booked_lines = put_months("reservation_charges", reservations.lines, reservations, "chrs_resn", "copy")
+    put_months("reservations", reservations.documents, reservations, "rsrv_resn", "copy")
+    put_months("reservation_lines_current", billing.latest_reservation_lines(booked_lines), reservations, "chrs_resn")
+    put_months("reservation_extras", billing.reservation_extras_rollup(booked_lines), reservations, "rsrv_resn")
+
+    billed_lines = put_months("rental_charges", contracts.lines, contracts, "chra_mvnr", "copy")
+    rentals = put_months("rentals", contracts.documents, contracts, "rntl_mvnr", "copy")
+    lines = put_months("contract_lines_current", billing.latest_contract_lines(billed_lines), contracts, "chra_mvnr")
+    booked, res_lines = m.reservations, m.reservation_lines_current
+    if contracts.months is not None:
+        of_contracts = rentals.where("rsrv_resn > 0").select("rsrv_resn").distinct()
+        booked = booked.join(of_contracts, "rsrv_resn", "left_semi")
+        res_lines = res_lines.join(of_contracts, res_lines["chrs_resn"] == of_contracts["rsrv_resn"], "left_semi")
+    split = put_months("prepaid_split", billing.prepaid_split(lines, res_lines, rentals), contracts, "chra_mvnr")
+    put_months("contract_summary", billing.contract_summary(lines, rentals), contracts, "rntl_mvnr")
+    put_months("rentals_full", rnt.rentals_full(rentals, booked, m.branches, m.vehicles, m.vehicle_groups, lines, m.parties), contracts, "rntl_mvnr")
+    put_months("charge_detail", statements.charge_detail(split, res_lines, rentals, m.vehicles), contracts, "rntl_mvnr")
+
     usd = m.rentals.where(F.col("rntl_rental_currency_code") == "USD").select(
         "rntl_mvnr", "rntl_handover_date", "rntl_rental_days", "brnc_code_handover", "vhgr_crs")
-    summary_usd = summary.join(usd, "rntl_mvnr")
+    summary_usd = m.contract_summary.join(usd, "rntl_mvnr")
     first_wave = {
-        "rentals_full": rnt.rentals_full(m.rentals, m.reservations, m.branches, m.vehicles, m.vehicle_groups, lines),
-        "charge_detail": statements.charge_detail(split, res_lines, m.rentals, m.vehicles),
         "daily_branch_close": fleet.daily_branch_close(m.rentals, m.rental_charges, m.vehicles, m.reservations, as_of),
         "availability_grid": availability.availability_grid(m.vehicles, m.rentals, m.reservations,
                                                             _manual_or_empty(spark, t), m.branches, as_of),
@@ -108,7 +135,6 @@ def silver_build(spark: SparkSession, t, model_root: str, as_of: dt.date = AS_OF
         "monthly_utilization": fleet.monthly_utilization(m.rentals, m.vehicles, as_of),
         "fleet_by_dominant_branch": fleet.fleet_by_dominant_branch(m.rentals),
         "advisor_days": fleet.advisor_days(m.rentals, m.vehicles, as_of),
-        "reservation_extras": billing.reservation_extras_rollup(m.reservation_charges),
     }
     put_all(first_wave, "mart")
     put_all({
@@ -116,20 +142,17 @@ def silver_build(spark: SparkSession, t, model_root: str, as_of: dt.date = AS_OF
         "branch_class_kpis": marts.branch_class_kpis(summary_usd, m.rentals, fleet.dominant_vehicle_years(m.rentals),
                                                      m.vehicles, m.demand_by_branch_class),
     }, "mart")
-    rows = [(name, kind) for name, kind in published]
-    counts = [m[name].select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind")).groupBy("table_name", "kind")
-              .agg(F.count(F.lit(1)).alias("rows")) for name, kind in rows]
-    empty = spark.createDataFrame([(name, kind, 0) for name, kind in rows], "table_name string, kind string, rows bigint")
-    stacked = empty
-    for c in counts:
-        stacked = stacked.unionByName(c)
-    return stacked.groupBy("table_name", "kind").agg(F.sum("rows").cast("bigint").alias("rows"))
+    counts = [m[name].agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "rows")
+              for name, kind in published]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _manual_or_empty(spark: SparkSession, t) -> DataFrame:
     try:
         return t["manual_states"]
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "id bigint, vhcl_int_num bigint, fecha date, placa string, estado string, "
                                          "nota string, asesor_codigo string, sede_codigo int, created_by string, "
                                          "created_at timestamp")
@@ -141,7 +164,7 @@ def build_from_landed(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, tenant: int = TENANT,
-                      bronze: str | None = None) -> DataFrame:
+                      bronze: str | None = None, model: str | None = None) -> DataFrame:
     """The six-hourly job: refresh all sources and rates, gate, rebuild the model.
 
     Dimensions are copied in full, the four watermarked tables refreshed
@@ -150,16 +173,20 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     lacks is loaded in full first. Reservations above their mark come from
     their table and from the feed of later extracts. Any failure stops the run before the model build; the returned rows
     are the refresh log plus one row per published model table.
+
+    ``model`` is the lasting model. Only months that this run's increments touch are rebuilt, if the model was built from
+    the very tables that the run began with; otherwise, as after a stopped run, all are.
     """
     t = Tables(spark, data_dir)
-    bronze = bronze or scratch_dir(spark, "bronze")
+    bronze, model = bronze or scratch_dir(spark, "bronze"), model or scratch_dir(spark, "model")
     as_of_ts = dt.datetime.combine(as_of, dt.time())
+    began = _versions(spark, bronze)
     full = ingest.refresh_tables(spark, {s.name: t[s.name] for s in ingest.FULL_SPECS}, bronze,
                                  specs=ingest.FULL_SPECS, tenant=tenant,
                                  force_full=tuple(s.name for s in ingest.FULL_SPECS))
-    absent = tuple(s.name for s in ingest.INCREMENTAL_SPECS if not store.is_published(spark, bronze, s.name))
+    absent = tuple(name for name in WATERMARKED if name not in began)
     marks = ingest.stored_marks(spark, bronze)
-    sources = {s.name: t[s.name] for s in ingest.INCREMENTAL_SPECS}
+    sources = {name: t[name] for name in WATERMARKED}
     if "reservations" not in absent:
         sources["reservations"] = _changed_reservations(t, marks.get("reservations"))
     incr = ingest.refresh_tables(spark, sources, bronze, marks=marks, as_of=as_of_ts, tenant=tenant, force_full=absent)
@@ -179,12 +206,19 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     if not ok:
         gate = spark.createDataFrame([("gate", "model", "BLOCKED", 0)], "step string, table_name string, status string, rows bigint")
         return log.unionByName(gate)
-    b = PublishedTables(spark, bronze)
-    sources = _BronzeWithManual(b, t)
-    built = silver_build(spark, sources, scratch_dir(spark, "model"), as_of)
+    built_from = store.read_published(spark, model, "_built_from")
+    current = built_from is not None and {r.table_name: r.number for r in built_from.collect()} == began
+    built = silver_build(spark, _BronzeWithManual(spark, bronze, t), model, as_of, increments=incr.increments if current else None)
+    store.publish(spark, spark.createDataFrame(list(_versions(spark, bronze).items()), "table_name string, number bigint"), model, "_built_from")
     return log.unionByName(built.select(F.lit("build").alias("step"), "table_name", F.col("kind").alias("status"), "rows"))
 
 
+def _versions(spark: SparkSession, bronze: str) -> dict[str, int]:
+    """The numbers of the watermarked tables' newest pointers."""
+    pointers = {name: store.newest_pointer(spark, bronze, name) for name in WATERMARKED}
+    return {name: p.number for name, p in pointers.items() if p is not None}
+
+
 def _changed_reservations(t: Tables, mark: dt.datetime | None) -> DataFrame:
     """The newest version above the mark of each reservation, from the table and the feed."""
     rows = t.reservations.unionByName(t.reservation_feed, allowMissingColumns=True)
@@ -194,13 +228,12 @@ def _changed_reservations(t: Tables, mark: dt.datetime | None) -> DataFrame:
     return rows.groupBy("rsrv_resn").agg(newest.alias("newest")).select("newest.row.*")
 
 
-class _BronzeWithManual:
+class _BronzeWithManual(PublishedTables):
     """Bronze tables, with the operational captures read from their own store."""
 
-    def __init__(self, bronze: PublishedTables, landed: Tables):
-        self.bronze, self.landed = bronze, landed
+    def __init__(self, spark: SparkSession, bronze: str, landed: Tables):
+        super().__init__(spark, bronze)
+        self.landed = landed
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name == "manual_states":
-            return self.landed[name]
-        return self.bronze[name]
+        return self.landed[name] if name == "manual_states" else super().__getitem__(name)

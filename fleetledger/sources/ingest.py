@@ -45,6 +45,8 @@ FULL_SPECS = (
     TableSpec("vehicle_groups", ("vhgr_crs",), mode="full"),
     TableSpec("advisors", ("codigo_silver",), tenant_filtered=False, mode="full"),
     TableSpec("vehicles", ("vhcl_int_num",), mode="full"),
+    TableSpec("parties", ("party_id",), mode="full"),
+    TableSpec("rate_plans", ("rate_id",), mode="full"),
 )
 
 LOG_SCHEMA = T.StructType([

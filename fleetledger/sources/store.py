@@ -138,6 +138,11 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | Non
     return None if pointer is None else _read(spark, root, name, pointer)
 
 
+def read_parts(spark: SparkSession, root: str, name: str, parts: Iterable[str]) -> DataFrame:
+    """Only the named parts of a table made of parts."""
+    return _read(spark, root, name, newest_pointer(spark, root, name), set(parts))
+
+
 def read_near(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
     """Of a keyed table, the key ranges in which ``rows`` have keys, changes included; the other ranges aren't read."""
     pointer = newest_pointer(spark, root, name)
@@ -172,25 +177,25 @@ def _parts_of(rows: DataFrame, part: Column) -> set[str]:
     return {r[0] for r in rows.select(part).distinct().collect()}
 
 
-def _write_parts(df: DataFrame, part: Column, root: str, name: str) -> tuple[str, dict[str, str]]:
-    """Write rows by part; a part of very many rows is split over several tasks. Returns the new folder, and it for each part written."""
+def _write_parts(df: DataFrame, root: str, name: str) -> tuple[str, dict[str, str]]:
+    """Write rows by their ``_part``; one of very many rows is split over several tasks. Returns the new folder, and it for each part written."""
     folder = _new_folder("p")
     path = f"{_table_dir(root, name)}/{folder}"
-    df.withColumn("_part", part).hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
+    df.hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
     written = df.sparkSession.read.schema("_part string").parquet(path).distinct().collect()
     return folder, {r[0]: folder for r in written}
 
 
-def publish_parts(spark: SparkSession, df: DataFrame, root: str, name: str, part: Column, only: Iterable[str] | None = None) -> None:
-    """Write a table made of the parts that the text ``part`` names, or replace the parts ``only`` of one.
+def publish_parts(spark: SparkSession, df: DataFrame, root: str, name: str, only: Iterable[str] | None = None) -> None:
+    """Write a table made of the parts that the text column ``_part`` names, or replace the parts ``only`` of one.
 
-    ``df`` then holds all rows of these parts and no others; a part without rows goes.
+    ``df`` then holds all rows of these parts and no others; a part without rows goes. Readers don't see ``_part``.
     """
-    folder, written = _write_parts(df, part, root, name)
+    folder, written = _write_parts(df, root, name)
 
     def change(last: dict) -> dict:
         kept = {} if only is None else {p: f for p, f in (last.get("parts") or {}).items() if p not in set(only)}
-        return {"version": folder, "row_schema": df.schema.json(), "parts": {**kept, **written}}
+        return {"version": folder, "row_schema": df.drop("_part").schema.json(), "parts": {**kept, **written}}
 
     add_pointer(spark, root, name, change)
 
@@ -207,7 +212,7 @@ def publish_keyed(spark: SparkSession, df: DataFrame, root: str, name: str, keys
     size = df.agg(F.count("*").alias("rows"), F.percentile_approx(keys[0], [0.01, 0.99]).alias("most")).first()
     span = size.most[1] - size.most[0] + 1 if size.most else 1
     width = max(1, int(span * rows_per_part // max(1, size.rows)))
-    folder, parts = _write_parts(df, _range_of(keys[0], width), root, name)
+    folder, parts = _write_parts(df.withColumn("_part", _range_of(keys[0], width)), root, name)
     add_pointer(spark, root, name, lambda last: {"version": folder, "row_schema": df.schema.json(), "keys": keys, "width": width,
                                                  "parts": parts, "changes": [], "mark": mark})
 
@@ -244,7 +249,7 @@ def compact(spark: SparkSession, root: str, name: str, least: int = 1) -> set[st
         return set()
     part, schema = _range_of(pointer["keys"][0], pointer["width"]), T.StructType.fromJson(json.loads(pointer["row_schema"]))
     touched = _parts_of(_rows(spark, _table_dir(root, name), schema, folded), part)
-    folder, written = _write_parts(_read(spark, root, name, pointer, touched), part, root, name)
+    folder, written = _write_parts(_read(spark, root, name, pointer, touched).withColumn("_part", part), root, name)
     before = pointer["parts"] or {}
 
     def change(last: dict) -> dict:

@@ -76,7 +76,7 @@ def test_model_rebuild_is_idempotent(spark, sf0001):
     first = {r.table_name: r.rows for r in jobs.silver_build(spark, sf0001).collect()}
     second = {r.table_name: r.rows for r in jobs.silver_build(spark, sf0001).collect()}
     assert first == second and first["contract_summary"] > 0 and first["dim_dates"] == 4018
-    assert first["dim_partners"] == 0
+    assert min(first[name] for name in ("dim_partners", "dim_agencies", "dim_rate_plans")) > 0
 
 
 def test_scheduled_refresh_builds_after_a_clean_refresh(spark, sf0001):

@@ -36,35 +36,37 @@ def test_changes_give_the_table_that_an_upsert_gives(spark, tmp_path):
 
 def test_changes_that_arrive_during_a_compaction_stay(spark, tmp_path, monkeypatch):
     root, write = str(tmp_path), store._write_parts
-    add = lambda row: store.add_changes(spark, root, "t", store.write_changes(spark.createDataFrame([row], ROWS), root, "t")[0])
-    store.publish_keyed(spark, spark.createDataFrame([(1, 1, "a"), (2, 1, "a")], ROWS), root, "t", ("k",))
-    add((1, 1, "b"))
+    table = lambda *rows: spark.createDataFrame(rows, ROWS)
+
+    def add(row):
+        store.add_changes(spark, root, "t", store.write_changes(table(row), root, "t")[0])
 
-    def slow(*args):
-        add((2, 1, "c"))
-        return write(*args)
+    def compact_while(other):
+        with monkeypatch.context() as during:
+            during.setattr(store, "_write_parts", lambda *args: (during.undo(), other(), write(*args))[-1])
+            store.compact(spark, root, "t")
 
-    monkeypatch.setattr(store, "_write_parts", slow)
-    store.compact(spark, root, "t")
+    store.publish_keyed(spark, table((1, 1, "a"), (2, 1, "a")), root, "t", ("k",))
+    add((1, 1, "b"))
+    compact_while(lambda: add((2, 1, "c")))
     assert rows_of(store.read_published(spark, root, "t")) == [(1, 1, "b"), (2, 1, "c")]
-    monkeypatch.setattr(store, "_write_parts", lambda *args: (store.publish_keyed(spark, spark.createDataFrame([(7, 7, "d")], ROWS), root, "t", ("k",)), write(*args))[1]
-                        if args[0].count() == 2 else write(*args))
     with pytest.raises(store.Outdated):
-        store.compact(spark, root, "t")
+        compact_while(lambda: store.publish_keyed(spark, table((7, 7, "d")), root, "t", ("k",)))
     assert rows_of(store.read_published(spark, root, "t")) == [(7, 7, "d")]
 
 
 def test_parts_are_replaced_one_by_one(spark, tmp_path):
     root = str(tmp_path)
     df = spark.createDataFrame([(1, 1, "x"), (2, 2, "x"), (3, 3, None)], ROWS)
-    part = "coalesce(v, 'none') || n"
-    store.publish_parts(spark, df, root, "t", store.F.expr(part))
+    part = "coalesce(v, 'none') || n as _part"
+    store.publish_parts(spark, df.selectExpr("*", part), root, "t")
     first = store.newest_pointer(spark, root, "t").parts
-    store.publish_parts(spark, df.where("n = 2").selectExpr("k + 10 as k", "n", "v"), root, "t", store.F.expr(part), only=["x1", "x2"])
+    store.publish_parts(spark, df.where("n = 2").selectExpr("k + 10 as k", "n", "v", part), root, "t", only=["x1", "x2"])
     last = store.newest_pointer(spark, root, "t").parts
     assert rows_of(store.read_published(spark, root, "t")) == [(12, 2, "x"), (3, 3, None)]
     assert set(last) == {"x2", "none3"} and last["none3"] == first["none3"]
-    store.publish_parts(spark, df.limit(0), root, "empty", store.F.expr(part))
+    assert rows_of(store.read_parts(spark, root, "t", {"none3", "x1"})) == [(3, 3, None)]
+    store.publish_parts(spark, df.limit(0).selectExpr("*", part), root, "empty")
     assert store.read_published(spark, root, "empty").columns == df.columns
 
 
