@@ -118,14 +118,48 @@ def charge_full_reload(spark: SparkSession, data_dir: str, tenant: int = TENANT)
     return result.log.select("table_name", "mode", "rows_loaded", "watermark_to", "status")
 
 
-def fx_rate_ingest(spark: SparkSession, data_dir: str, full: bool = True,
-                   existing_max: dt.date | None = None) -> DataFrame:
-    """Landed exchange-rate records typed and upserted on valid-from."""
-    records = Tables(spark, data_dir).fx_rates.select(
-        *[F.col(f.name).cast("string").alias(f.name) for f in ingest.LANDED_RATE_SCHEMA.fields])
-    root = scratch_dir(spark, "bronze")
-    path = store.publish(spark, ingest.ingest_fx_rates(records, None, full, existing_max), root, "fx_rates")
-    return spark.read.parquet(path).select("vigenciadesde", "vigenciahasta", "valor", "unidad", "_source")
+def load_rate_records(spark: SparkSession, landed: str, bronze: str | None = None, full: bool = True,
+                      existing_max: dt.date | None = None) -> DataFrame:
+    """Landed exchange-rate records (JSON lines) typed and upserted on valid-from; what is no record is stored beside them with its text."""
+    root = bronze or scratch_dir(spark, "bronze")
+    records, broken = ingest.read_landed_rates(spark, landed)
+    store.append(broken.withColumn("landed_from", F.lit(landed)), root, "broken_rate_records")
+    rates = ingest.ingest_fx_rates(records, store.read_published(spark, root, "fx_rates"), full, existing_max)
+    return spark.read.parquet(store.publish(spark, rates, root, "fx_rates")).select("vigenciadesde", "vigenciahasta", "valor", "unidad", "_source")
+
+
+def capture_invoices(spark: SparkSession, drafts: DataFrame, root: str) -> None:
+    """Check counter drafts and store them: accepted ones as invoices, the others with their reason.
+
+    A draft that is stored already counts once, so a capture that was cut short can be run again. If another capture adds
+    invoices meanwhile, the drafts are checked again, against these too.
+    """
+    for name, schema in (("invoices", inv.INVOICE), ("rejected_drafts", inv.REJECTED)):
+        if not store.is_published(spark, root, name):
+            store.publish_keyed(spark, spark.createDataFrame([], schema), root, name, ("invoice_id",))
+    while True:
+        pointer = store.newest_pointer(spark, root, "invoices")
+        invoices, rejected = store.read_published(spark, root, "invoices"), store.read_published(spark, root, "rejected_drafts")
+        new = drafts.join(invoices.select("invoice_id").union(rejected.select("invoice_id")), "invoice_id", "left_anti")
+        _, checked = store.write_changes(inv.prepare_invoices(new, invoices), root, "checked_drafts")
+        accepted, _ = store.write_changes(inv.accepted_invoices(checked), root, "invoices")
+        refused, _ = store.write_changes(checked.where("reject_reason is not null"), root, "rejected_drafts")
+        try:
+            store.add_changes(spark, root, "invoices", accepted, check=store.must_follow(pointer.number))
+        except store.Outdated:
+            continue
+        store.add_changes(spark, root, "rejected_drafts", refused)
+        return
+
+
+def invoice_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter invoice drafts checked and stored; every draft with its base, tax and reject reason, read back."""
+    root = scratch_dir(spark, "invoices")
+    capture_invoices(spark, inv.drafts_from_invoices(Tables(spark, data_dir).invoices), root)
+    accepted = store.read_published(spark, root, "invoices").select(
+        "invoice_id", F.col("monto_total").alias("total"), F.col("monto_base").alias("base"), F.col("iva").alias("tax"),
+        F.col("prepaid").alias("is_prepaid"), F.lit(None).cast("string").alias("reject_reason"))
+    return accepted.union(store.read_published(spark, root, "rejected_drafts").select(accepted.columns))
 
 
 def invoice_duplicates_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -456,12 +456,6 @@ def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("invoice_id", "rntl_mvnr", "invoices_for_contract", "siblings")
 
 
-def invoice_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation of counter invoice drafts with base, tax and reject reason."""
-    p = invoices.prepare_invoices(invoices.drafts_from_invoices(Tables(spark, data_dir).invoices))
-    return p.select("invoice_id", "total", "base", "tax", "is_prepaid", "reject_reason")
-
-
 def open_invoice_reconciliation(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Open invoices against their contracts' expected local totals."""
     t = Tables(spark, data_dir)

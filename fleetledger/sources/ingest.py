@@ -269,17 +269,25 @@ LANDED_RATE_SCHEMA = T.StructType([
 ])
 
 
-def read_landed_rates(spark: SparkSession, path: str) -> DataFrame:
-    """Landed rate records (JSON) read with a declared schema, never inferred."""
-    return spark.read.schema(LANDED_RATE_SCHEMA).json(path)
+def read_landed_rates(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Landed rate records, one JSON object a line, read with a declared schema and never inferred.
+
+    Returns the records and, apart from them, the ``text`` of every line that is no record: it isn't JSON, or its validity
+    or value can't be read. A blank line is nothing.
+    """
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    lines = lines.select(F.col("value").alias("text"), F.from_json("value", LANDED_RATE_SCHEMA).alias("record"))
+    typed = type_rate_records(lines.select("text", "record.*"), "text")
+    whole = F.col("vigenciadesde").isNotNull() & F.col("vigenciahasta").isNotNull() & F.col("valor").isNotNull()
+    return typed.where(whole).drop("text"), typed.where(~whole).select("text")
 
 
-def type_rate_records(records: DataFrame) -> DataFrame:
-    """Dates are the first ten characters; the unit defaults to COP."""
+def type_rate_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Dates are the first ten characters; the unit defaults to COP. What can't be read becomes null."""
     return records.select(
-        F.to_date(F.substring(F.col("vigenciadesde").cast("string"), 1, 10)).alias("vigenciadesde"),
-        F.to_date(F.substring(F.col("vigenciahasta").cast("string"), 1, 10)).alias("vigenciahasta"),
-        F.col("valor").cast("decimal(14,4)").alias("valor"),
+        *keep, F.substring(F.col("vigenciadesde").cast("string"), 1, 10).try_cast("date").alias("vigenciadesde"),
+        F.substring(F.col("vigenciahasta").cast("string"), 1, 10).try_cast("date").alias("vigenciahasta"),
+        F.col("valor").try_cast("decimal(14,4)").alias("valor"),
         F.coalesce(F.col("unidad"), F.lit("COP")).alias("unidad"))
 
 

@@ -6,10 +6,11 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from fleetledger.plans import jobs
 from fleetledger.sources import ingest, store
 from fleetledger.streaming import reservations as stream
 
-from .frames import CHARGE_COLS, charge, ts
+from .frames import CHARGE_COLS, D, charge, ts
 
 SRC = "k bigint, v string, mndt_code int, sys_upd_datm timestamp_ntz"
 FEED = "rsrv_resn bigint, rsrv_last_urs_rs_datm timestamp_ntz, rsrv_status string"
@@ -128,3 +129,18 @@ def test_fx_ingest_keeps_rule_and_defaults_unit(spark):
     assert full[1].unidad == "COP" and full[0]._source == "external_trm"
     later = ingest.ingest_fx_rates(recs, None, full=False, existing_max=dt.date(2024, 1, 2)).collect()
     assert [r.vigenciadesde for r in later] == [dt.date(2024, 1, 3)]
+
+
+def test_lines_that_are_no_rate_are_kept_with_their_text(spark, tmp_path):
+    # Made-up lines, some of them broken on purpose.
+    good = '{"vigenciadesde": "2024-02-01T00:00:00.000", "vigenciahasta": "2024-02-02T00:00:00.000", "valor": "3900.10", "more": 1}'
+    later = good.replace("3900.10", "3901.5").replace("}", ', "unidad": "COP"}')
+    broken = ['{"vigenciadesde": "2024-02-03", ', '{"vigenciadesde": "soon", "vigenciahasta": "2024-02-05", "valor": "1"}',
+              '{"vigenciadesde": "2024-02-04", "vigenciahasta": "2024-02-05", "valor": "much"}', "no json"]
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed" / "rates.json").write_text("\n".join([good, *broken[:2], "", *broken[2:], later]))
+    root = str(tmp_path / "bronze")
+    for _ in range(2):
+        rates = jobs.load_rate_records(spark, str(tmp_path / "landed"), root).collect()
+        assert [tuple(r) for r in rates] == [(dt.date(2024, 2, 1), dt.date(2024, 2, 2), D("3901.5"), "COP", "external_trm")]
+    assert sorted({r.text for r in spark.read.parquet(f"{root}/broken_rate_records").collect()}) == sorted(broken)

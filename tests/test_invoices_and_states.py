@@ -3,12 +3,14 @@
 import datetime as dt
 
 from fleetledger.operators import access, availability, fx, invoices
-from fleetledger.plans import queries
+from fleetledger.plans import jobs, queries
+from fleetledger.sources import store
 from fleetledger.sources.tables import Tables
 
 from .frames import RENTAL_COLS, D, day, rental, ts
 
-DRAFT = "invoice_id bigint, contract string, branch int, counter decimal(18,2), prepaid decimal(18,2), captured_at timestamp"
+DRAFT = ("invoice_id bigint, contract string, branch int, counter decimal(18,2), prepaid decimal(18,2), captured_at timestamp, issued_on date, "
+         "captured_by string")
 INV = ("invoice_id bigint, rntl_mvnr bigint, sede_codigo int, fecha_emision date, monto_base decimal(18,2), "
        "iva decimal(18,2), monto_total decimal(18,2), monto_prepagado decimal(18,2), monto_counter decimal(18,2), "
        "prepaid boolean, finalizada boolean, revisada boolean, capturado_at timestamp, capturado_por string, "
@@ -19,15 +21,55 @@ MANUAL = ("id bigint, vhcl_int_num bigint, fecha date, placa string, estado stri
           "sede_codigo int, created_by string, created_at timestamp")
 
 
+def _drafts(spark, rows):
+    return spark.createDataFrame([(*row, day("2026-10-01"), "caja") for row in rows], DRAFT)
+
+
+def _stored(spark, root):
+    invoices = {r.invoice_id: r for r in store.read_published(spark, root, "invoices").collect()}
+    return invoices, {r.invoice_id: r.reject_reason for r in store.read_published(spark, root, "rejected_drafts").collect()}
+
+
+def test_captured_drafts_are_stored_once(spark, tmp_path):
+    root, t0 = str(tmp_path), ts("2026-10-01 10:00:00")
+    first = _drafts(spark, [(1, "10", 11, D(119), D(0), t0), (2, "10", 12, D(5), D(0), t0 + dt.timedelta(hours=1)), (3, "x", 11, D(5), D(0), t0)])
+    for _ in range(2):
+        jobs.capture_invoices(spark, first, root)
+        invoices, rejected = _stored(spark, root)
+        assert rejected == {2: "DUPLICATE", 3: "BAD_CONTRACT"} and set(invoices) == {1}
+    r = invoices[1]
+    assert (r.rntl_mvnr, r.sede_codigo, r.monto_base, r.iva, r.finalizada, r.capturado_por) == (10, 11, D(100), D(19), False, "caja")
+    jobs.capture_invoices(spark, _drafts(spark, [(4, "10", 11, D(7), D(0), t0), (5, "11", 11, D(7), D(0), t0)]), root)
+    invoices, rejected = _stored(spark, root)
+    assert set(invoices) == {1, 5} and rejected[4] == "DUPLICATE"
+    assert store.read_published(spark, root, "invoices").count() == 2
+
+
+def test_two_captures_at_once_lose_nothing(spark, tmp_path, monkeypatch):
+    root, t0 = str(tmp_path), ts("2026-10-01 10:00:00")
+    jobs.capture_invoices(spark, _drafts(spark, []), root)
+    add = store.add_changes
+
+    def slower(*args, **kwargs):
+        monkeypatch.setattr(store, "add_changes", add)
+        jobs.capture_invoices(spark, _drafts(spark, [(1, "10", 12, D(50), D(0), t0), (2, "20", 12, D(50), D(0), t0)]), root)
+        add(*args, **kwargs)
+
+    monkeypatch.setattr(store, "add_changes", slower)
+    jobs.capture_invoices(spark, _drafts(spark, [(3, "10", 11, D(7), D(0), t0), (4, "30", 11, D(7), D(0), t0)]), root)
+    invoices, rejected = _stored(spark, root)
+    assert set(invoices) == {1, 2, 4} and rejected == {3: "DUPLICATE"}
+
+
 def test_capture_rules(spark):
     t0 = ts("2026-10-01 10:00:00")
-    drafts = spark.createDataFrame([
+    drafts = _drafts(spark, [
         (1, "4100000001", 11, D(119000), D(0), t0),
         (2, "4100000001", 12, D(50), D(0), t0 + dt.timedelta(hours=1)),
         (3, "41000A", 11, D(10), D(0), t0),
         (4, "4100000002", 11, D(0), D(0), t0),
         (5, None, 11, D(5), D(0), t0),
-        (6, "4100000003", 11, D(0), D(100), t0)], DRAFT)
+        (6, "4100000003", 11, D(0), D(100), t0)])
     out = {r.invoice_id: r for r in invoices.prepare_invoices(drafts).collect()}
     assert (out[1].base, out[1].tax, out[1].is_prepaid, out[1].reject_reason) == (D(100000), D(19000), False, None)
     assert out[2].reject_reason == "DUPLICATE" and out[3].reject_reason == "BAD_CONTRACT"
