@@ -15,31 +15,19 @@ from pyspark.sql import functions as F
 
 from ..functions.lights import light
 from ..functions.money import dec_ratio, money, pct, ratio
-from .intervals import day_sequence, rental_days
+from .intervals import covered_by_day, uncovered
 from .rentals import real_vehicle, return_date
 
 
 def fleet_by_branch_day(vehicles: DataFrame, as_of: dt.date) -> DataFrame:
-    """Vehicles in fleet at their current branch, per (brnc_code, day) up to as_of.
+    """Vehicles in fleet at their current branch, per (brnc_code, day) up to as_of, for days with any.
 
     A vehicle is in fleet on a day when first check-in <= day and it is not
-    grounded on or before that day. Each vehicle contributes +1 at check-in
-    and -1 at max(check-in, grounding); the count on a day is the running
-    sum of those deltas per branch over a day spine from the branch's first
-    check-in to as_of. The running sum sees one row per (branch, day),
-    bounded by the calendar, never one row per vehicle-day.
+    grounded on or before that day.
     """
-    ci = F.to_date("vhcl_first_ci_date")
-    gr = F.to_date("vhcl_grounded_date")
-    v = vehicles.where(F.col("brnc_code").isNotNull() & ci.isNotNull()).select("brnc_code", ci.alias("ci"), gr.alias("gr"))
-    starts = v.select("brnc_code", F.col("ci").alias("day"), F.lit(1).alias("_d"))
-    ends = v.where(F.col("gr").isNotNull()).select("brnc_code", F.greatest("ci", "gr").alias("day"), F.lit(-1).alias("_d"))
-    spine = (v.groupBy("brnc_code").agg(F.min("ci").alias("_lo"))
-             .select("brnc_code", F.explode(day_sequence(F.col("_lo"), F.lit(as_of))).alias("day"), F.lit(0).alias("_d")))
-    per_day = starts.unionByName(ends).unionByName(spine).groupBy("brnc_code", "day").agg(F.sum("_d").alias("_d"))
-    w = Window.partitionBy("brnc_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (per_day.withColumn("fleet", F.sum("_d").over(w))
-            .where(F.col("day") <= F.lit(as_of)).select("brnc_code", "day", F.col("fleet").cast("bigint").alias("fleet")))
+    last_day = F.least(F.coalesce(F.date_sub(F.to_date("vhcl_grounded_date"), 1), F.lit(as_of)), F.lit(as_of))
+    in_fleet = vehicles.where(F.col("brnc_code").isNotNull()).select("brnc_code", F.to_date("vhcl_first_ci_date").alias("first"), last_day.alias("last"))
+    return covered_by_day(in_fleet, "brnc_code").withColumnRenamed("n", "fleet")
 
 
 def daily_branch_close(rentals: DataFrame, rental_charges: DataFrame, vehicles: DataFrame,
@@ -54,8 +42,10 @@ def daily_branch_close(rentals: DataFrame, rental_charges: DataFrame, vehicles:
     reservations whose planned dates cover the day, at their handover
     branch. Each measure is aggregated on its own, the key set is the
     union of all measures' keys, and one final aggregation merges them.
-    Only rentals and reservations that touch the period are expanded to
-    days, and only from its first day; only charges of its handovers are summed.
+    Days on rent and open reservations are counted by where intervals begin
+    and end, without a row for each of their days. Only rentals and
+    reservations that touch the period count, from its first day on; only
+    charges of its handovers are summed.
     """
     lim = F.lit(as_of)
     hd = F.to_date("rntl_handover_date")
@@ -86,16 +76,15 @@ def daily_branch_close(rentals: DataFrame, rental_charges: DataFrame, vehicles:
     revenue = (r.where(in_period(hd)).join(per_contract, "rntl_mvnr")
                .groupBy(F.col("brnc_code_handover").alias("brnc_code"), hd.alias("day"))
                .agg(F.sum("v").alias("v")))
-    clipped = r.where(real_vehicle(F.col("vhcl_int_num"))).withColumn("rntl_handover_date", from_first(hd))
-    on_rent = (rental_days(clipped, as_of, keep=("vhcl_int_num",))
-               .where(F.col("day") <= lim).select("vhcl_int_num", "day").distinct())
+    on_rent = r.where(real_vehicle(F.col("vhcl_int_num"))).select(
+        "vhcl_int_num", from_first(hd).alias("first"), F.least(F.coalesce(rd, lim), lim).alias("last"))
+    on_rent = uncovered(on_rent.where("first <= last"), ["vhcl_int_num"]).select("vhcl_int_num", F.col("new_first").alias("first"), "last")
     veh_branch = vehicles.select(F.col("vhcl_int_num").alias("_v"), F.col("brnc_code"))
-    rented = (on_rent.join(veh_branch, on_rent["vhcl_int_num"] == veh_branch["_v"], "left")
-              .groupBy("brnc_code", "day").agg(F.count(F.lit(1)).alias("n")))
-    res = reservations.where(F.col("rsrv_status") == F.lit("Open")).select(
-        F.col("brnc_code_handover").alias("brnc_code"),
-        F.explode(day_sequence(from_first(F.to_date("rsrv_handover_date")), F.to_date("rsrv_return_date"))).alias("day"))
-    open_res = res.where(F.col("day") <= lim).groupBy("brnc_code", "day").agg(F.count(F.lit(1)).alias("n"))
+    rented = covered_by_day(on_rent.where("first <= last").join(veh_branch, on_rent["vhcl_int_num"] == veh_branch["_v"], "left"), "brnc_code")
+    planned = reservations.where(F.col("rsrv_status") == F.lit("Open")).select(
+        F.col("brnc_code_handover").alias("brnc_code"), from_first(F.to_date("rsrv_handover_date")).alias("first"),
+        F.least(F.to_date("rsrv_return_date"), F.when(F.col("rsrv_return_date").isNotNull(), lim)).alias("last"))
+    open_res = covered_by_day(planned, "brnc_code")
 
     stacked = (measure(handovers, handovers=F.col("n"))
                .unionByName(measure(returns, returns=F.col("n")))
@@ -390,6 +379,8 @@ def advisor_days(rentals: DataFrame, vehicles: DataFrame, as_of: dt.date) -> Dat
     """Per month and handover advisor: plate-days, contract-days, contracts, plates, net.
 
     Net revenue is spread evenly over each rental's days (capped at as_of).
+    A rental is one row for each month it covers; a plate's days count once
+    for an advisor, whichever of the rentals cover them.
     """
     from .rentals import with_vehicle
 
@@ -398,13 +389,15 @@ def advisor_days(rentals: DataFrame, vehicles: DataFrame, as_of: dt.date) -> Dat
     r = with_vehicle(r, vehicles).where(F.trim(F.coalesce(F.col("plate"), F.lit(""))) != F.lit(""))
     start = F.to_date("rntl_handover_date")
     end = F.least(F.coalesce(return_date(F.col("rntl_return_date")), F.lit(as_of)), F.lit(as_of))
-    r = r.withColumn("_s", start).withColumn("_e", end).withColumn("_n", F.datediff("_e", "_s") + 1)
-    days = r.select("rntl_mvnr", "oprt_bed", "plate", "rntl_revenue_rental", "_n",
-                    F.explode(day_sequence(F.col("_s"), F.col("_e"))).alias("day"))
-    per_day = F.col("rntl_revenue_rental").cast("decimal(38,10)") / F.col("_n")
-    return days.groupBy(F.trunc("day", "month").alias("month"), "oprt_bed").agg(
-        F.count_distinct("plate", "day").alias("plate_days"),
-        F.count(F.lit(1)).alias("contract_days"),
-        F.count_distinct("rntl_mvnr").alias("contracts"),
+    r = uncovered(r.select("oprt_bed", "plate", "rntl_revenue_rental", start.alias("first"), end.alias("last")).where("first <= last"),
+                  ["plate", "oprt_bed"])
+    month = F.col("m.month")
+    new_days = F.greatest(F.datediff(F.least(F.last_day(month), F.col("last")), F.greatest(month, F.col("new_first"))) + 1, F.lit(0))
+    per_day = (F.col("rntl_revenue_rental").cast("decimal(38,10)") / (F.datediff("last", "first") + 1)).cast("decimal(26,10)")
+    months = r.select("*", F.explode(_month_overlap_days(F.col("first"), F.col("last"))).alias("m"))
+    return months.groupBy(month.alias("month"), "oprt_bed").agg(
+        F.sum(new_days).alias("plate_days"),
+        F.sum("m.days").alias("contract_days"),
+        F.count(F.lit(1)).alias("contracts"),
         F.count_distinct("plate").alias("plates"),
-        money(F.sum(per_day)).alias("net_usd"))
+        money(F.sum(per_day * F.col("m.days").cast("decimal(5,0)"))).alias("net_usd"))

@@ -1,10 +1,13 @@
 """Daily close, utilisation, advisor days, scorecards and demand shares."""
 
 import datetime as dt
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from fleetledger.operators import demand, fleet, marts
+from fleetledger.operators.intervals import covered_by_day, uncovered
 
 from .frames import CHARGE_COLS, RENTAL_COLS, D, charge, day, rental, ts
 
@@ -99,3 +102,16 @@ def test_24_hour_blocks(spark):
         "rntl_return_datm", F.col("rntl_return_date")).withColumn("plate", F.lit("ABC123"))
     out = {r.brnc_code: r for r in marts.branch_days_vs_target(scope, day("2026-10-01"), day("2026-10-31"), AS_OF).collect()}
     assert out[11].blocks_24h == 2 and out[11].plate_days == 2 and out[None].target_days == 500
+
+
+def test_days_of_intervals_against_a_row_for_each_day(spark):
+    rng = random.Random(5)
+    start = day("2026-01-01")
+    rows = [(rng.choice([1, 2, 3, None]), start + dt.timedelta(days=a), start + dt.timedelta(days=a + rng.choice([-1, 0, 0, 3, 9])))
+            for a in (rng.randrange(60) for _ in range(80))] + [(1, None, start), (2, start, None)]
+    df = spark.createDataFrame(rows, "k int, first date, last date")
+    expected = Counter((k, a + dt.timedelta(days=i)) for k, a, b in rows if a and b for i in range((b - a).days + 1))
+    assert {(r.k, r.day): r.n for r in covered_by_day(df, "k").collect()} == expected
+    once = uncovered(df.where("first <= last"), ["k"]).select("k", "new_first", "last").withColumnRenamed("new_first", "first")
+    assert {(r.k, r.day): r.n for r in covered_by_day(once, "k").collect()} == dict.fromkeys(expected, 1)
+    assert covered_by_day(df.limit(0), "k").count() == 0
