@@ -1,15 +1,19 @@
 """Profiling and data-quality checks of landed tables.
 
 Profiles are computed in a few passes over the whole table, whatever its
-width: one typed aggregate for NULL counts and ranges, and one grouped
-count over the table unpivoted to (column, value) for distinct values.
+width: one typed aggregate for NULL counts and ranges, then distinct values
+over the table unpivoted to one row for each column and value. Whole numbers
+and dates become bitmaps before the shuffle, so only other columns shuffle
+their values.
 Per-column top-k lists use a ``row_number`` filter, which Spark turns into
 a per-partition group limit before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,41 +37,62 @@ def _value_counts(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
     return _long_values(df, fields).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
 
 
+#: Values that one bitmap of Spark's bitmap functions tells apart, and the bytes it takes.
+BITMAP_VALUES, BITMAP_BYTES = 32768, 4096
+
+
+def _as_number(f: T.StructField) -> Column | None:
+    """A whole number for each value of the column, if its type has one."""
+    if isinstance(f.dataType, T.IntegralType):
+        return F.col(f.name).cast("bigint")
+    return F.unix_date(f.name).cast("bigint") if isinstance(f.dataType, T.DateType) else None
+
+
+def _bitmap_counts(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    """Exact distinct counts of whole-number columns; each task sends a bitmap for a range of values instead of the values."""
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _as_number(f).alias("value")) for f in fields])
+    bitmaps = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+               .groupBy("column_name", F.bitmap_bucket_number("value").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("value")).alias("bits")))
+    return bitmaps.groupBy("column_name").agg(F.sum(F.bitmap_count("bits")).alias("distinct_count"))
+
+
 def column_profile(df: DataFrame, quick: bool = False) -> DataFrame:
     """Per column: type, NULL count and share, exact distinct count, range.
 
     Quick mode stops at NULL counts. Range (as text) is given for numeric,
     date and timestamp columns only.
+
+    The aggregate row of all columns passes through the driver. It tells how
+    widely whole numbers spread: bitmaps count a column if they take no more
+    room than its values would, as for ids given in sequence.
     """
     fields = _profiled_fields(df)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for i, f in enumerate(fields):
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n{i}"))
         if not quick and isinstance(f.dataType, _RANGE_TYPES):
             aggs += [F.min(f.name).cast("string").alias(f"lo{i}"), F.max(f.name).cast("string").alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    rows = []
+            if (number := _as_number(f)) is not None:
+                aggs.append((F.max(number).cast("decimal(20,0)") - F.min(number)).alias(f"spread{i}"))
+    found = df.agg(*aggs).first().asDict()
+    rows, dense = [], []
     for i, f in enumerate(fields):
-        has_range = not quick and isinstance(f.dataType, _RANGE_TYPES)
-        rows.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"n{i}").alias("null_count"),
-            (F.col(f"lo{i}") if has_range else F.lit(None).cast("string")).alias("min_value"),
-            (F.col(f"hi{i}") if has_range else F.lit(None).cast("string")).alias("max_value")))
-    long = wide.select(F.col("__rows"), F.inline(F.array(*rows)))
-    null_pct = F.when(F.col("__rows") == 0, F.lit(0.0)).otherwise(
-        F.round(F.col("null_count").cast("double") * 100.0 / F.col("__rows").cast("double"), 2))
-    long = long.withColumn("null_pct", null_pct)
+        rows.append((f.name, f.dataType.simpleString(), found["rows"], found[f"n{i}"], found.get(f"lo{i}"), found.get(f"hi{i}")))
+        spread = found.get(f"spread{i}")
+        if spread is not None and spread / BITMAP_VALUES * BITMAP_BYTES <= 8 * found["rows"] + BITMAP_BYTES:
+            dense.append(f)
+    profile = df.sparkSession.createDataFrame(rows, "column_name string, data_type string, rows bigint, null_count bigint, min_value string, max_value string")
+    profile = profile.withColumn("null_pct", F.when(F.col("rows") == 0, 0.0).otherwise(F.round(F.col("null_count") * 100.0 / F.col("rows"), 2)))
+    columns = ["column_name", "data_type", "null_count", "null_pct", "distinct_count", "min_value", "max_value"]
     if quick:
-        distinct = F.lit(None).cast("bigint")
-        return long.select("column_name", "data_type", "null_count", "null_pct", distinct.alias("distinct_count"),
-                           "min_value", "max_value")
-    counts = _value_counts(df, fields).groupBy(F.col("column_name").alias("_c")).agg(
-        F.count(F.lit(1)).alias("distinct_count"))
-    j = long.join(F.broadcast(counts), long["column_name"] == counts["_c"], "left")
-    return j.select("column_name", "data_type", "null_count", "null_pct",
-                    F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
-                    "min_value", "max_value")
+        return profile.withColumn("distinct_count", F.lit(None).cast("bigint")).select(columns)
+    others = [f for f in fields if f not in dense]
+    counts = [_bitmap_counts(df, dense)] if dense else []
+    if others:
+        counts.append(_value_counts(df, others).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return (profile.join(F.broadcast(reduce(DataFrame.union, counts)), "column_name", "left")
+            .withColumn("distinct_count", F.coalesce("distinct_count", F.lit(0)).cast("bigint")).select(columns))
 
 
 def approx_column_profile(df: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
@@ -95,21 +120,30 @@ def approx_column_profile(df: DataFrame, exact_below: int = 200, rsd: float = 0.
         F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("approx_distinct"))
 
 
-def top_values(df: DataFrame, max_distinct: int = 100, k: int = 5, samples: int = 3) -> DataFrame:
-    """Five most frequent values of low-cardinality columns; samples otherwise."""
+def top_values(df: DataFrame, max_distinct: int = 100, k: int = 5, rsd: float = 0.05) -> DataFrame:
+    """Five most frequent values of low-cardinality columns; up to three sample values of the others.
+
+    One pass estimates each column's number of distinct values and picks the samples. Only columns whose estimate, less
+    five standard errors, is at most ``max_distinct`` are then counted in full, so values of ids, times and amounts are
+    never shuffled. The estimates, one for each column, pass through the driver.
+    """
     fields = _profiled_fields(df)
-    counts = _value_counts(df, fields)
-    card = counts.groupBy(F.col("column_name").alias("_c")).agg(F.count(F.lit(1)).alias("_d"))
-    c = counts.join(F.broadcast(card), counts["column_name"] == card["_c"])
-    low = c.where(F.col("_d") <= max_distinct)
-    ranked = low.withColumn("rank", F.row_number().over(
-        Window.partitionBy("column_name").orderBy(F.desc("frequency"), F.asc("value")))).where(F.col("rank") <= k)
-    high = c.where(F.col("_d") > max_distinct)
-    sampled = high.withColumn("_r", F.row_number().over(
-        Window.partitionBy("column_name").orderBy("value"))).where(F.col("_r") <= samples)
+    value = F.col("value")
+    sketch = _long_values(df, fields).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("about"), F.min("value").alias("low"), F.max("value").alias("high"), F.min_by(value, F.xxhash64(value)).alias("other"))
+    found = sketch.collect()
+    near = {r.column_name for r in found if r.about * (1 - 5 * rsd) <= max_distinct}
+    samples = df.sparkSession.createDataFrame([(r.column_name, x) for r in found for x in sorted({r.low, r.high, r.other})], "column_name string, value string")
+    counted = [f for f in fields if f.name in near]
+    if not counted:
+        return samples.select("column_name", F.lit(None).cast("int").alias("rank"), "value", F.lit(None).cast("bigint").alias("frequency"))
+    counts = _value_counts(df, counted)
+    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("frequency"), F.asc("value"))
+    few = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= max_distinct).select("column_name")
+    ranked = (counts.join(F.broadcast(few), "column_name", "left_semi").withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= k))
+    sampled = samples.join(F.broadcast(few), "column_name", "left_anti")
     return (ranked.select("column_name", F.col("rank").cast("int"), "value", "frequency")
-            .unionByName(sampled.select("column_name", F.lit(None).cast("int").alias("rank"), "value",
-                                        F.lit(None).cast("bigint").alias("frequency"))))
+            .unionByName(sampled.select("column_name", F.lit(None).cast("int").alias("rank"), "value", F.lit(None).cast("bigint").alias("frequency"))))
 
 
 WATERMARK_HINTS = ("_datm", "_date", "upd", "modified", "changed")

@@ -220,14 +220,9 @@ def bucket_of(code: Column) -> Column:
             .when(code == "Y", "LOCATION").otherwise("EXTRAS"))
 
 
-def priced_charge_lines(split: DataFrame, rentals: DataFrame, vehicles: DataFrame, daily: DataFrame,
-                        date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
-    """Counter-ledger USD lines of rented contracts, priced in local currency per line.
-
-    Keeps lines of USD contracts with a plate and a positive line value.
-    When the counter part is below a cent the whole line counts as
-    prepaid. Local values convert per line at the handover day's rate.
-    """
+def priced_contracts(rentals: DataFrame, vehicles: DataFrame, daily: DataFrame, date_from: dt.date | None = None,
+                     date_to: dt.date | None = None) -> DataFrame:
+    """USD contracts with a plate, handed over in the period, with the rate of that day and their discounts."""
     from .fx import with_daily_rate
 
     r = rentals.where(F.col("rntl_rental_currency_code") == F.lit("USD"))
@@ -236,56 +231,59 @@ def priced_charge_lines(split: DataFrame, rentals: DataFrame, vehicles: DataFram
         r = r.where(hd >= F.lit(date_from))
     if date_to is not None:
         r = r.where(hd <= F.lit(date_to))
-    r = with_vehicle(r.select("rntl_mvnr", "vhcl_int_num", "oprt_bed", "brnc_code_handover",
-                              hd.alias("handover_day")), vehicles)
+    r = with_vehicle(r.select("rntl_mvnr", "rsrv_resn", "vhcl_int_num", "oprt_bed", "brnc_code_handover", hd.alias("handover_day"),
+                              "rntl_discount_main_rental", "rntl_discount_secondary_rental"), vehicles)
     r = r.where(F.trim(F.coalesce(F.col("plate"), F.lit(""))) != F.lit(""))
-    r = with_daily_rate(r, "handover_day", daily)
+    return with_daily_rate(r, "handover_day", daily)
+
+
+def priced_charge_lines(split: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Counter-ledger lines of ``priced_contracts``, priced in local currency per line.
+
+    Keeps lines with a positive value. When the counter part is below a cent
+    the whole line counts as prepaid. Local values convert per line at the
+    handover day's rate. The contract's discounts stand on each of its lines.
+    """
     lines = split.where(F.col("chra_value_rental") > 0).join(
-        r.select(F.col("rntl_mvnr").alias("chra_mvnr"), "oprt_bed", "brnc_code_handover", "rate"), "chra_mvnr")
+        contracts.select(F.col("rntl_mvnr").alias("chra_mvnr"), "oprt_bed", "brnc_code_handover", "rate",
+                         F.col("rntl_discount_main_rental").alias("discount_main_usd"),
+                         F.col("rntl_discount_secondary_rental").alias("discount_secondary_usd")), "chra_mvnr")
     noise = F.abs(F.col("counter_rental")) < F.lit(0.01)
     prepaid = F.when(noise, F.col("chra_value_rental")).otherwise(F.col("prepaid_rental")).cast("decimal(18,2)")
     counter = F.when(noise, F.lit(0)).otherwise(F.col("counter_rental")).cast("decimal(18,2)")
     lines = lines.select("chra_mvnr", "chra_pos", "chra_chco", bucket_of(F.col("chra_chco")).alias("bucket"),
                          F.col("chra_value_rental").cast("decimal(18,2)").alias("line_usd"),
                          prepaid.alias("prepaid_usd"), counter.alias("counter_usd"),
-                         "rate", "oprt_bed", "brnc_code_handover")
+                         "rate", "oprt_bed", "brnc_code_handover", "discount_main_usd", "discount_secondary_usd")
     local = lambda c: money(F.col(c) * F.col("rate"), 0)
     return lines.select("chra_mvnr", "chra_pos", "chra_chco", "bucket", "line_usd", "prepaid_usd", "counter_usd",
                         local("line_usd").alias("line_local"), local("prepaid_usd").alias("prepaid_local"),
-                        local("counter_usd").alias("counter_local"), "oprt_bed", "brnc_code_handover")
+                        local("counter_usd").alias("counter_local"), "oprt_bed", "brnc_code_handover", "discount_main_usd", "discount_secondary_usd")
 
 
 PRICED_COLUMNS = ("chra_mvnr", "chra_pos", "chra_chco", "bucket", "line_usd", "prepaid_usd", "counter_usd",
                   "line_local", "prepaid_local", "counter_local")
 
 
-def charge_bucket_summary(priced: DataFrame, rentals: DataFrame) -> DataFrame:
+def charge_bucket_summary(priced: DataFrame) -> DataFrame:
     """Counter, prepaid and total per bucket (all four present), then gross, discount, net.
 
-    The bucket list is a fixed four-row frame, so every bucket appears;
-    the totals rows are derived from the per-bucket rows.
+    Lines are added up by contract, whose discounts count once, and then over
+    all contracts; the seven rows are made of that one row of sums.
     """
-    spark = priced.sparkSession
-    buckets = spark.createDataFrame([(i + 1, b) for i, b in enumerate(BUCKETS)], "order int, bucket string")
-    per = priced.groupBy("bucket").agg(F.sum("counter_usd").alias("c"), F.sum("prepaid_usd").alias("p"),
-                                       F.sum("line_usd").alias("t"))
-    rows = buckets.join(F.broadcast(per), "bucket", "left").select(
-        "order", "bucket", *[F.coalesce(F.col(x), F.lit(0)).cast("decimal(28,2)").alias(y)
-                             for x, y in (("c", "counter_usd"), ("p", "prepaid_usd"), ("t", "total_usd"))])
-    contracts = priced.select(F.col("chra_mvnr").alias("rntl_mvnr")).distinct()
-    disc = rentals.join(contracts, "rntl_mvnr", "left_semi").agg(
-        (-F.coalesce(F.sum("rntl_discount_secondary_rental"), F.lit(0))).alias("c"),
-        (-F.coalesce(F.sum("rntl_discount_main_rental"), F.lit(0))).alias("p"))
-    discount = disc.select(F.lit(6).alias("order"), F.lit("DISCOUNT").alias("bucket"),
-                           F.col("c").cast("decimal(28,2)").alias("counter_usd"),
-                           F.col("p").cast("decimal(28,2)").alias("prepaid_usd"),
-                           (F.col("c") + F.col("p")).cast("decimal(28,2)").alias("total_usd"))
-    gross = rows.agg(F.lit(5).alias("order"), F.lit("GROSS").alias("bucket"),
-                     *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("counter_usd", "prepaid_usd", "total_usd")])
-    net = gross.unionByName(discount).agg(
-        F.lit(7).alias("order"), F.lit("NET").alias("bucket"),
-        *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("counter_usd", "prepaid_usd", "total_usd")])
-    return rows.unionByName(gross).unionByName(discount).unionByName(net)
+    parts = {"c": "counter_usd", "p": "prepaid_usd", "t": "line_usd"}
+    by_contract = priced.groupBy("chra_mvnr").agg(
+        *[F.sum(F.when(F.col("bucket") == b, F.col(column))).alias(f"{b}_{part}") for b in BUCKETS for part, column in parts.items()],
+        (-F.max("discount_secondary_usd")).alias("DISCOUNT_c"), (-F.max("discount_main_usd")).alias("DISCOUNT_p"))
+    sums = by_contract.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in by_contract.columns if c != "chra_mvnr"])
+    rows = {b: {part: F.col(f"{b}_{part}") for part in parts} for b in BUCKETS}
+    rows["GROSS"] = {part: sum((F.col(f"{b}_{part}") for b in BUCKETS), F.lit(0)) for part in parts}
+    rows["DISCOUNT"] = {"c": F.col("DISCOUNT_c"), "p": F.col("DISCOUNT_p"), "t": F.col("DISCOUNT_c") + F.col("DISCOUNT_p")}
+    rows["NET"] = {part: rows["GROSS"][part] + rows["DISCOUNT"][part] for part in parts}
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("order"), F.lit(name).alias("bucket"), *[row[part].cast("decimal(28,2)").alias(column) for part, column in
+                                                                         (("c", "counter_usd"), ("p", "prepaid_usd"), ("t", "total_usd"))])
+        for i, (name, row) in enumerate(rows.items(), 1)])))
 
 
 def charge_code_summary(priced: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import AS_OF, TENANT
+from ..functions.ranking import top_k
 from ..operators import availability
 from ..operators import invoices as inv
 from ..operators import quality
@@ -100,6 +101,12 @@ def refresh_history(spark: SparkSession, data_dir: str, tenant: int = TENANT, br
     return spark.createDataFrame(runs, "run int, table_name string, mode string, rows_loaded bigint, rows_stored bigint, watermark_to string, status string")
 
 
+def recent_load_runs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The newest entries of the load log of a lasting store."""
+    return top_k(refresh_history(spark, data_dir), [F.desc("run"), F.asc("table_name")], k, "position").select(
+        "position", "run", "table_name", "mode", "rows_loaded", "rows_stored", "watermark_to", "status")
+
+
 def vehicle_state_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved ranges and deletions applied to the vehicle states; the new states are published, rejected requests stored beside them."""
     t = Tables(spark, data_dir)

@@ -241,6 +241,21 @@ def monthly_utilization(spark: SparkSession, data_dir: str, as_of: dt.date = AS_
     return fleet.monthly_utilization(t.rentals, t.vehicles, as_of)
 
 
+def recent_utilization(spark: SparkSession, data_dir: str, k: int = 30, date_from: dt.date | None = None, date_to: dt.date | None = None,
+                       as_of: dt.date = AS_OF) -> DataFrame:
+    """The newest monthly utilisation rows with branch names."""
+    t = Tables(spark, data_dir)
+    rows = fleet.monthly_utilization(t.rentals, t.vehicles, as_of)
+    if date_from is not None:
+        rows = rows.where(F.col("month") >= F.lit(date_from))
+    if date_to is not None:
+        rows = rows.where(F.col("month") <= F.lit(date_to))
+    newest = top_k(rows, [F.desc("month"), F.asc_nulls_last("brnc_code"), F.asc_nulls_last("vhgr_crs")], k, "position")
+    names = F.broadcast(t.branches.select(F.col("brnc_code").alias("_b"), F.col("brnc_name").alias("branch")))
+    return newest.join(names, F.col("brnc_code") == F.col("_b"), "left").select(
+        "month", "brnc_code", "vhgr_crs", "position", "branch", "rented_days", "capacity_days", "utilization_pct")
+
+
 def utilization_matrix(spark: SparkSession, data_dir: str, year: int = 2025, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly utilisation cross-tab, branches by months."""
     t = Tables(spark, data_dir)
@@ -404,7 +419,13 @@ def daily_revenue_components(spark: SparkSession, data_dir: str, date_from: dt.d
 
 
 def _priced(t: Tables, date_from=None, date_to=None) -> DataFrame:
-    return reports.priced_charge_lines(_split(t), t.rentals, t.vehicles, fx.daily_fx(t.fx_rates), date_from, date_to)
+    """Priced lines; contracts are chosen first, and only their lines are searched for the last revision and split."""
+    contracts = reports.priced_contracts(t.rentals, t.vehicles, fx.daily_fx(t.fx_rates), date_from, date_to)
+    reserved = t.reservation_charges
+    if date_from or date_to:
+        reserved = reserved.join(contracts.where("rsrv_resn > 0").select(F.col("rsrv_resn").alias("chrs_resn")), "chrs_resn", "left_semi")
+    split = billing.prepaid_split(_current_lines(t, contracts, True), billing.latest_reservation_lines(reserved), contracts)
+    return reports.priced_charge_lines(split, contracts)
 
 
 def priced_charge_lines(spark: SparkSession, data_dir: str, date_from: dt.date | None = None,
@@ -416,8 +437,7 @@ def priced_charge_lines(spark: SparkSession, data_dir: str, date_from: dt.date |
 def charge_bucket_summary(spark: SparkSession, data_dir: str, date_from: dt.date | None = None,
                           date_to: dt.date | None = None) -> DataFrame:
     """Counter, prepaid and total per charge bucket, then gross, discount and net."""
-    t = Tables(spark, data_dir)
-    return reports.charge_bucket_summary(_priced(t, date_from, date_to), t.rentals)
+    return reports.charge_bucket_summary(_priced(Tables(spark, data_dir), date_from, date_to))
 
 
 def charge_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -529,9 +549,16 @@ def branch_days_vs_target(spark: SparkSession, data_dir: str, date_from: dt.date
 
 # --- availability and manual states ----------------------------------------------
 
-def manual_state_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured manual states folded into one state per vehicle and day."""
-    return availability.apply_manual_states(Tables(spark, data_dir).manual_states)
+def manual_state_apply(spark: SparkSession, data_dir: str, ranges: DataFrame | None = None, delete_ids: DataFrame | None = None) -> DataFrame:
+    """Captured manual states folded into one state per vehicle and day.
+
+    ``ranges`` are further entries for all days from ``desde`` to ``hasta``; reversed ones are left out. Entries whose ``id``
+    is in ``delete_ids`` go before the fold.
+    """
+    entries = Tables(spark, data_dir).manual_states
+    if ranges is not None:
+        entries = entries.unionByName(availability.expand_state_ranges(ranges)[0], allowMissingColumns=True)
+    return availability.apply_manual_states(entries, delete_ids)
 
 
 def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
