@@ -29,6 +29,8 @@ from fleetledger.llm.textarrays import FOLDED_BYTE_VALUES, mix, slices, span_has
 WHOLE_SET = 256
 #: Number of counters for shingle frequencies, as a power of two, and of the slices they are summed in.
 COUNTER_BITS, COUNTER_SLICES = 18, 16
+#: Bytes of text whose sets are built at a time.
+SLICE = 1 << 20
 #: Size of the bitmap of wanted documents, as a power of two.
 SLOT_BITS = 26
 
@@ -146,7 +148,7 @@ def _signatures(width: int, id_column: str, text_column: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in slices(batches, text_column):
+        for batch in slices(batches, text_column, SLICE):
             elements, sizes = shingle_sets(text_array(batch.column(text_column)), width)
             counts += np.bincount(elements >> np.uint64(64 - COUNTER_BITS), minlength=len(counts))
             yield pa.RecordBatch.from_arrays(
@@ -181,7 +183,7 @@ def _levels(marks: DataFrame) -> np.ndarray:
 
 def _lookups(width: int, threshold: int, text_column: str, levels):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column):
+        for batch in slices(batches, text_column, SLICE):
             elements, sizes = shingle_sets(text_array(batch.column(text_column)), width)
             ids = set_ids(elements, sizes).view(np.int64)
             new = np.zeros(len(ids), bool)
@@ -198,7 +200,7 @@ def _elements(width: int, wanted):
         for batch in batches:
             slot = batch.column("slot").to_numpy()
             batch = batch.filter(pa.array((wanted.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
-            for part in slices(iter([batch]), "text"):
+            for part in slices(iter([batch]), "text", SLICE):
                 elements, sizes = shingle_sets(text_array(part.column("text")), width)
                 ends = np.cumsum(sizes).tolist()
                 yield pa.RecordBatch.from_arrays(
@@ -299,6 +301,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .select("*", F.min("set_id").over(same_key).alias("low"), F.max("set_id").over(same_key).alias("high"))
               .where("low <> high").select("key", "set_id").distinct())
     shared = stored(shared.join(firsts, "set_id").select("key", "id", "n"), "lookups")
+    levels.unpersist()
 
     ordered = same_key.orderBy(F.xxhash64("id"), "id")
     one = F.struct("id", "n")
@@ -333,7 +336,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _sets_of(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """The shingle sets of the given ids.
+    """The shingle sets of the given ids, stored.
 
     A bitmap of fixed size spares most other texts the way through the join; it never drops a wanted one.
     """
@@ -343,13 +346,14 @@ def _sets_of(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     wanted = np.zeros((1 << SLOT_BITS) // 8, np.uint8)
     for bucket, bits in rows:
         wanted[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    sets = texts.withColumn("slot", slot).mapInArrow(_elements(width, texts.sparkSession.sparkContext.broadcast(wanted)),
-                                                     "id long, elements binary")
-    return sets.join(ids, "id", "left_semi")
+    wanted = texts.sparkSession.sparkContext.broadcast(wanted)
+    sets = texts.withColumn("slot", slot).mapInArrow(_elements(width, wanted), "id long, elements binary")
+    sets = stored(sets.join(ids, "id", "left_semi"), "elements")
+    wanted.unpersist()
+    return sets
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, width: int, threshold: int) -> DataFrame:
     """The pairs whose whole sets are similar."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(_sets_of(texts, ids, width), "elements")
-    return _with_both(pairs, sets).mapInArrow(_similar_sets(threshold), "a long, b long")
+    return _with_both(pairs, _sets_of(texts, ids, width)).mapInArrow(_similar_sets(threshold), "a long, b long")

@@ -64,7 +64,7 @@ _powers: dict[str, np.ndarray] = {}
 def _power(base: int, n: int) -> np.ndarray:
     key = str(base)
     if key not in _powers or len(_powers[key]) < n:
-        steps = np.full(max(n, SLICE_BYTES), np.uint64(base))
+        steps = np.full(1 << max(n, 1).bit_length(), np.uint64(base))
         steps[0] = 1
         _powers[key] = np.cumprod(steps, dtype=np.uint64)
     return _powers[key][:n]
