@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.llm.tables import stored
+
 #: Words are what stands between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: A prime and about its golden section: multiples of the one modulo the other are the points.
@@ -51,8 +53,8 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     other columns are ignored. The sums of each source reach the driver, no other rows do.
     """
     spark = docs.sparkSession
-    sized = docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                        F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sized = stored(docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
+                               F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     sizes = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     wanted = targets(sizes, weights, most_repeats)
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
