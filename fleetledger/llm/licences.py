@@ -54,6 +54,14 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
 
+def _may_be_notice(words: Column) -> Column:
+    """Whether the words that one of the notices can't do without are all there."""
+    needed = sorted({tuple(needed.split()) for _, needed, _ in NOTICES})
+    firsts = F.array(*[F.lit(w) for w in sorted({ws[0] for ws in needed})])
+    lists = F.array(*[F.array(*[F.lit(w) for w in ws]) for ws in needed])
+    return F.arrays_overlap(words, firsts) & F.exists(lists, lambda ws: F.forall(ws, lambda w: F.array_contains(words, w)))
+
+
 def scan_licences(files: DataFrame, path_column: str = "path", text_column: str = "text", least: float = 0.6) -> DataFrame:
     """The licence of each file.
 
@@ -85,8 +93,9 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
     mentions = F.filter(F.transform("all", lambda w, i: F.when(w.rlike(ANCHOR), i)), lambda i: i.isNotNull())
     windows = F.flatten(F.transform(mentions, lambda i: F.array(*[F.slice("all", F.greatest(i - at, F.lit(0)) + 1, F.lit(size)) for at, size in spans])))
     windows = texts.select("path", F.posexplode(windows).alias("line", "words")).withColumn("line", -1 - F.col("line"))
-    words = (passages.select("path", "line", _words(F.col("passage")).alias("words")).unionByName(windows)
-             .select("path", "line", F.explode("words").alias("word"))
+    passages = passages.select("path", "line", F.explode(F.array(_words(F.col("passage")))).alias("words"))
+    # Only what holds all words that some notice can't do without is taken apart.
+    words = (passages.unionByName(windows).where(_may_be_notice(F.col("words"))).select("path", "line", F.explode("words").alias("word"))
              .groupBy("path", "line", "word").agg(F.count("*").alias("n")))
     norms = (words.join(squares, "word", "left").groupBy("path", "line")
              .agg(F.sqrt(F.sum(F.col("n") * F.col("n") * F.coalesce("square", F.lit(unseen * unseen)))).alias("norm")))
