@@ -2,9 +2,9 @@
 
 Every line of a file, the words around each mention of a licence, and the whole
 text of a licence file are compared with known notices by the cosine of their
-TF-IDF weights. A file without a notice
-has the licence of the nearest directory above it that holds a licence file.
-All steps are DataFrame operations.
+TF-IDF weights. A file without a notice has the licence of the nearest
+directory above it that holds a licence file. All steps are DataFrame
+operations; only the best notice of each passage is shuffled, never its words.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.llm.tables import stored
+
 #: Opening or typical sentences of common licence notices, each with the words that it can't do without.
 NOTICES = [
     ("Apache-2.0", "apache", "Licensed under the Apache License, Version 2.0."),
@@ -54,12 +56,34 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
 
-def _may_be_notice(words: Column) -> Column:
-    """Whether the words that one of the notices can't do without are all there."""
-    needed = sorted({tuple(needed.split()) for _, needed, _ in NOTICES})
-    firsts = F.array(*[F.lit(w) for w in sorted({ws[0] for ws in needed})])
-    lists = F.array(*[F.array(*[F.lit(w) for w in ws]) for ws in needed])
-    return F.arrays_overlap(words, firsts) & F.exists(lists, lambda ws: F.forall(ws, lambda w: F.array_contains(words, w)))
+def _literal_map(values: dict[str, float]) -> Column:
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+
+
+def _best_notice(words: Column) -> Column:
+    """The licence of the notice most like the words, and their cosine; notices with a missing word that they need don't count.
+
+    Of equal scores the first licence by name wins; null if no notice is left.
+    """
+    counts = [Counter(re.findall("[a-z0-9]+", text.lower())) for *_, text in NOTICES]
+    seen = Counter(w for c in counts for w in c)
+    rarity = {w: 1 + math.log((1 + len(NOTICES)) / (1 + n)) for w, n in seen.items()}
+    notices = []
+    for (licence, needed, _), c in zip(NOTICES, counts):
+        length = math.sqrt(sum((n * rarity[w]) ** 2 for w, n in c.items()))
+        notices.append(F.struct(F.lit(licence).alias("licence"), F.array(*[F.lit(w) for w in needed.split()]).alias("needed"),
+                                _literal_map({w: n * rarity[w] ** 2 / length for w, n in c.items()}).alias("weights")))
+    squares, unseen = _literal_map({w: r * r for w, r in rarity.items()}), (1 + math.log(1 + len(NOTICES))) ** 2
+
+    def add_square(so_far: Column, word: Column) -> Column:
+        # One more of a word that came n times before adds (n + 1)^2 - n^2 of its square; equal words follow each other.
+        before = F.when(so_far.word == word, so_far.n).otherwise(0)
+        return F.struct(word.alias("word"), (before + 1).alias("n"), (so_far.sum + (2 * before + 1) * F.coalesce(F.try_element_at(squares, word), F.lit(unseen))).alias("sum"))
+
+    norm = F.sqrt(F.aggregate(F.sort_array(words), F.struct(F.lit("").alias("word"), F.lit(0).alias("n"), F.lit(0.0).alias("sum")), add_square).sum)
+    product = lambda notice: F.aggregate(words, F.lit(0.0), lambda sum_, word: sum_ + F.coalesce(F.try_element_at(notice.weights, word), F.lit(0.0)))
+    whole = F.filter(F.array(*notices), lambda notice: F.forall(notice.needed, lambda w: F.array_contains(words, w)))
+    return F.array_min(F.transform(whole, lambda notice: F.struct((-F.round(product(notice) / norm, 9)).alias("low"), notice.licence.alias("licence"))))
 
 
 def scan_licences(files: DataFrame, path_column: str = "path", text_column: str = "text", least: float = 0.6) -> DataFrame:
@@ -70,40 +94,21 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
     several licence files in a directory that of the best score, then of the first path. Paths are unique, have ``/``
     between directories, and may be null, which means the top directory; other columns are ignored.
     """
-    spark = files.sparkSession
-    counts = [Counter(re.findall("[a-z0-9]+", text.lower())) for *_, text in NOTICES]
-    seen = Counter(w for c in counts for w in c)
-    rarity = {w: 1 + math.log((1 + len(NOTICES)) / (1 + n)) for w, n in seen.items()}
-    unseen = 1 + math.log(1 + len(NOTICES))
-    weights = [(i, licence, len(needed.split()), int(w in needed.split()), w, rarity[w] * n * rarity[w] / math.sqrt(sum((m * rarity[x]) ** 2 for x, m in c.items())))
-               for i, ((licence, needed, _), c) in enumerate(zip(NOTICES, counts)) for w, n in c.items()]
-    notices = F.broadcast(spark.createDataFrame(weights, "notice int, licence string, needed int, key int, word string, weight double"))
-    squares = F.broadcast(spark.createDataFrame([(w, r * r) for w, r in rarity.items()], "word string, square double"))
-
     files = files.select(F.coalesce(F.col(path_column).cast("string"), F.lit("")).alias("path"), F.col(text_column).alias("text"))
     is_licence = F.col("path").rlike(LICENCE_FILE)
     lines = F.split("text", r"\R")
     passages = (files.where(F.col("text").rlike(ANCHOR))
-                .select("path", F.posexplode(F.when(is_licence, F.concat(lines, F.array("text"))).otherwise(lines)).alias("line", "passage"))
-                .where(F.col("passage").rlike(ANCHOR)))
+                .select("path", F.explode(F.when(is_licence, F.concat(lines, F.array("text"))).otherwise(lines)).alias("passage"))
+                .where(F.col("passage").rlike(ANCHOR)).select("path", F.explode(F.array(_words(F.col("passage")))).alias("words")))
     # Windows as long as each notice, with the mention where the notice has it; they also span line breaks.
     spans = sorted({(at, len(ws)) for *_, text in NOTICES for ws in [re.findall("[a-z0-9]+", text.lower())] for at, w in enumerate(ws) if re.search(ANCHOR, w)})
-    # The explode keeps the split from being repeated for every window.
+    # An explode of one element keeps a split from being repeated wherever its words are used.
     texts = files.where(F.col("text").rlike(ANCHOR)).select("path", F.explode(F.array(_words(F.col("text")))).alias("all"))
     mentions = F.filter(F.transform("all", lambda w, i: F.when(w.rlike(ANCHOR), i)), lambda i: i.isNotNull())
     windows = F.flatten(F.transform(mentions, lambda i: F.array(*[F.slice("all", F.greatest(i - at, F.lit(0)) + 1, F.lit(size)) for at, size in spans])))
-    windows = texts.select("path", F.posexplode(windows).alias("line", "words")).withColumn("line", -1 - F.col("line"))
-    passages = passages.select("path", "line", F.explode(F.array(_words(F.col("passage")))).alias("words"))
-    # Only what holds all words that some notice can't do without is taken apart.
-    words = (passages.unionByName(windows).where(_may_be_notice(F.col("words"))).select("path", "line", F.explode("words").alias("word"))
-             .groupBy("path", "line", "word").agg(F.count("*").alias("n")))
-    norms = (words.join(squares, "word", "left").groupBy("path", "line")
-             .agg(F.sqrt(F.sum(F.col("n") * F.col("n") * F.coalesce("square", F.lit(unseen * unseen)))).alias("norm")))
-    scores = words.join(notices, "word").groupBy("path", "line", "notice", "licence", "needed").agg(F.sum(F.col("n") * F.col("weight")).alias("product"), F.sum("key").alias("keys"))
-    scores = scores.where("keys = needed")
-    scores = scores.join(norms, ["path", "line"]).withColumn("score", F.round(F.col("product") / F.col("norm"), 9)).where(F.col("score") >= least)
-    own = scores.groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("low"), "licence")).alias("best"))
-    own = own.select("path", F.col("best.licence").alias("licence"), (-F.col("best.low")).alias("score"))
+    passages = passages.unionByName(texts.select("path", F.explode(windows).alias("words")))
+    own = passages.groupBy("path").agg(F.min(_best_notice(F.col("words"))).alias("best")).where(F.col("best.low") <= -least)
+    own = stored(own.select("path", F.col("best.licence").alias("licence"), (-F.col("best.low")).alias("score")), "notices")
 
     folder = lambda path: F.regexp_extract(path, r"(?s)^(.*)/[^/]*$", 1)
     holders = (own.where(is_licence).withColumn("above", folder("path")).groupBy("above")

@@ -1,6 +1,11 @@
 """Notices in files and licences of the directories above them."""
 
-from fleetledger.llm.licences import scan_licences
+import math
+import random
+import re
+from collections import Counter
+
+from fleetledger.llm.licences import NOTICES, scan_licences
 
 
 def test_notices_and_directories(spark):
@@ -27,3 +32,41 @@ def test_notices_among_other_words(spark):
     df = spark.createDataFrame([(f"{i}.txt", text) for i, text in enumerate(texts)], "path string, text string")
     got = {r.path: r.licence for r in scan_licences(df).collect()}
     assert got == {f"{i}.txt": licence for i, licence in enumerate(texts.values())}
+
+
+def best_cosine(text, least=0.6):
+    """Highest cosine of any line, or window around a mention, with a notice whose needed words it holds; then the licence."""
+    words = lambda x: re.findall("[a-z0-9]+", x.lower())
+    known = [(licence, needed.split(), Counter(words(t))) for licence, needed, t in NOTICES]
+    seen = Counter(w for *_, c in known for w in c)
+    weigh = lambda c: {w: n * (1 + math.log((1 + len(NOTICES)) / (1 + seen[w]))) for w, n in c.items()}
+    length = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    mention = re.compile(r"(licen[cs]ed?|permission|redistribut\w*)$")
+    flat = words(text)
+    passages = [words(line) for line in re.split(r"\r\n|[\n\r\x0b\x0c\x85\u2028\u2029]", text)]
+    spans = {(at, len(ws)) for *_, t in NOTICES for ws in [words(t)] for at, w in enumerate(ws) if mention.match(w)}
+    passages += [flat[max(i - at, 0):max(i - at, 0) + size] for i, w in enumerate(flat) if mention.match(w) for at, size in spans]
+    found = []
+    for passage in passages:
+        a = weigh(Counter(passage))
+        for licence, needed, c in known:
+            if all(w in a for w in needed) and any(mention.match(w) for w in passage):
+                b = weigh(c)
+                found.append((-round(sum(x * b.get(w, 0) for w, x in a.items()) / length(a) / length(b), 9), licence))
+    low, licence = min(found, default=(0, None))
+    return (licence, -low) if -low >= least else (None, None)
+
+
+def test_scores_equal_a_plain_cosine(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(150):
+        notice = rng.choice(NOTICES)[2].split()
+        for _ in range(rng.randrange(4)):
+            notice[rng.randrange(len(notice))] = rng.choice(["license", "the", "MIT", "foo", "general", "public", "software"])
+        texts.append(" ".join(rng.choices(["a", "word", "license", "the", "\n"], k=rng.randrange(12)) + notice + rng.choices(["of", "this", "\n", "GNU"], k=rng.randrange(12))))
+    got = scan_licences(spark.createDataFrame([(f"d{i}/{i}.txt", t) for i, t in enumerate(texts)], "path string, text string")).collect()
+    found = {int(r.path.split("/")[0][1:]): (r.licence, r.score) for r in got}
+    for i, text in enumerate(texts):
+        licence, score = best_cosine(text)
+        assert found[i][0] == licence and (score is None or abs(found[i][1] - score) < 1e-8), text
