@@ -15,11 +15,12 @@ into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TAX_PCT
-from ..functions.charge_types import BASE_RATE_CODE, category_of, description_of
+from ..functions.charge_types import BASE_RATE_CODE, KNOWN_CODES, category_of, description_of
 from ..functions.frames import left_join_spreading_nulls, merge_single_rows
 from ..functions.money import money, usd_only
 
@@ -253,3 +254,47 @@ def charge_key_health(rental_charges: DataFrame, rentals: DataFrame) -> DataFram
             .select("lines", "null_revision", "null_side", "null_position",
                     F.col("repeated_rows").cast("bigint").alias("repeated_rows"),
                     "orphan_lines", "documents"))
+
+
+def charge_corrections(rental_charges: DataFrame) -> DataFrame:
+    """What each revision of a contract's charge lines changed against the one before it.
+
+    Lines without a revision, side or position don't count; repeated lines do. ``change_local``, ``added_codes`` and
+    ``removed_codes`` are null for a contract's first revision. Lines are added up by revision first, so the window over a
+    contract re-billed thousands of times sees a row for each revision, not its lines.
+    """
+    lines = rental_charges.where("chra_konr is not null and chra_inty is not null and chra_pos is not null")
+    revisions = lines.groupBy("chra_mvnr", "chra_konr").agg(
+        F.count("*").alias("lines"), F.sum(F.coalesce("chra_value_local", F.lit(0))).cast("decimal(28,5)").alias("total_local"),
+        F.array_sort(F.collect_set("chra_chco")).alias("codes"))
+    by_revision = Window.partitionBy("chra_mvnr").orderBy("chra_konr")
+    before = F.lag("codes").over(by_revision)
+    rows = revisions.select("*", F.lag("total_local").over(by_revision).alias("total_before"), before.alias("codes_before"),
+                            F.lead("chra_konr").over(by_revision).isNull().alias("is_latest"))
+    return rows.select("chra_mvnr", "chra_konr", "lines", "total_local", (F.col("total_local") - F.col("total_before")).cast("decimal(28,5)").alias("change_local"),
+                       F.array_join(F.array_except("codes", "codes_before"), ", ").alias("added_codes"),
+                       F.array_join(F.array_except("codes_before", "codes"), ", ").alias("removed_codes"), "is_latest")
+
+
+def extras_baskets(contract_lines: DataFrame) -> DataFrame:
+    """The distinct extra codes of each contract that has any."""
+    extras = [code for code in KNOWN_CODES if code != BASE_RATE_CODE]
+    return contract_lines.where(F.col("chra_chco").isin(extras)).groupBy("chra_mvnr").agg(F.array_sort(F.collect_set("chra_chco")).alias("codes"))
+
+
+def extras_combinations(baskets: DataFrame, least_percent: int = 1, least: int = 10) -> DataFrame:
+    """Sets of two or more extras that contracts often contain together, with their share of all baskets and their lift.
+
+    A set counts if at least ``least_percent`` percent of the baskets, and at least ``least``, contain it. ``baskets`` is
+    read several times, so pass a stored table.
+    """
+    total = baskets.count()
+    # A little below the wanted share: rounding must not cost a set that just reaches it.
+    model = FPGrowth(itemsCol="codes", minSupport=least_percent / 100 * (1 - 1e-9)).fit(baskets)
+    sets = model.freqItemsets.where((100 * F.col("freq") >= least_percent * total) & (F.col("freq") >= least))
+    share = lambda freq: F.col(freq) / F.lit(max(total, 1))
+    single = F.broadcast(sets.where(F.size("items") == 1).select(F.col("items")[0].alias("code"), share("freq").alias("share")))
+    several = sets.where(F.size("items") > 1).select(F.array_join(F.array_sort("items"), ", ").alias("codes"), F.size("items").alias("size"), "items", F.col("freq").alias("contracts"))
+    expected = several.select("codes", F.explode("items").alias("code")).join(single, "code").groupBy("codes").agg(F.product("share").alias("expected"))
+    return several.join(expected, "codes").select("codes", "size", "contracts", (100 * share("contracts")).alias("share_pct"),
+                                                  (share("contracts") / F.col("expected")).alias("lift"))

@@ -401,3 +401,27 @@ def advisor_days(rentals: DataFrame, vehicles: DataFrame, as_of: dt.date) -> Dat
         F.count(F.lit(1)).alias("contracts"),
         F.count_distinct("plate").alias("plates"),
         money(F.sum(per_day * F.col("m.days").cast("decimal(5,0)"))).alias("net_usd"))
+
+
+def vehicle_economics(vehicles: DataFrame, rentals: DataFrame, captures: DataFrame, states: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each vehicle's days in fleet and on rent, revenue, incident and transfer costs, workshop days and result per fleet day.
+
+    ``states`` holds one state for each vehicle and day. Every source is added up by vehicle before the join; missing
+    amounts count as 0. The dummy vehicle is left out.
+    """
+    last = F.least(F.coalesce(F.to_date("vhcl_grounded_date"), F.lit(as_of)), F.lit(as_of))
+    days = F.greatest(F.coalesce(F.datediff(last, F.to_date("vhcl_first_ci_date")) + 1, F.lit(0)), F.lit(0)).cast("bigint")
+    real = real_vehicle(F.col("vhcl_int_num"))
+    cost = lambda kind, column: F.sum(F.when(F.col("kind") == kind, F.col(column)))
+    sums = (rentals.where(real).groupBy("vhcl_int_num").agg(F.sum("rntl_rental_days").alias("rented_days"), F.sum("rntl_revenue_local_currency").alias("revenue_local")),
+            captures.where(real & F.col("kind").isin("INCIDENTS", "TRANSFERS")).groupBy("vhcl_int_num").agg(
+                cost("INCIDENTS", "inci_estimated_cost").alias("incident_cost"), cost("TRANSFERS", "tras_cost").alias("transfer_cost")),
+            states.where(F.col("estado").isin("MANTENIMIENTO", "TALLER")).groupBy("vhcl_int_num").agg(F.count("*").alias("workshop_days")))
+    rows = vehicles.where(real).select("vhcl_int_num", days.alias("fleet_days"))
+    for part in sums:
+        rows = rows.join(part, "vhcl_int_num", "left")
+    amount = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,2)").alias(c)
+    rows = rows.select("vhcl_int_num", "fleet_days", F.coalesce("rented_days", F.lit(0)).cast("bigint").alias("rented_days"), amount("revenue_local"),
+                       amount("incident_cost"), amount("transfer_cost"), F.coalesce("workshop_days", F.lit(0)).cast("bigint").alias("workshop_days"))
+    result = (F.col("revenue_local") - F.col("incident_cost") - F.col("transfer_cost")).cast("decimal(18,2)")
+    return rows.select("*", result.alias("result_local"), dec_ratio(result, "fleet_days").cast("decimal(18,2)").alias("result_per_day"))

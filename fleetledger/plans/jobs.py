@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import AS_OF, TENANT
 from ..functions.ranking import top_k
-from ..operators import availability
+from ..operators import availability, billing, planning
 from ..operators import invoices as inv
 from ..operators import quality
 from ..session import scratch_dir
@@ -169,6 +169,45 @@ def invoice_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.union(store.read_published(spark, root, "rejected_drafts").select(accepted.columns))
 
 
+def extras_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of extras that contracts often contain together."""
+    root = scratch_dir(spark, "baskets")
+    baskets = billing.extras_baskets(billing.latest_contract_lines(Tables(spark, data_dir).rental_charges))
+    return billing.extras_combinations(spark.read.parquet(store.publish(spark, baskets, root, "baskets")))
+
+
+def reservation_assignment(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF_TS) -> DataFrame:
+    """A vehicle for each upcoming reservation, and those at risk of getting none."""
+    t = Tables(spark, data_dir)
+    return planning.reservation_assignment(t.reservations, t.vehicles, as_of)
+
+
+def fleet_rebalancing(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF_TS) -> DataFrame:
+    """Vehicles that other branches can lend to reservations at risk."""
+    t = Tables(spark, data_dir)
+    return planning.fleet_rebalancing(t.reservations, t.vehicles, planning.reservation_assignment(t.reservations, t.vehicles, as_of), as_of)
+
+
+def source_diff_refresh(spark: SparkSession, data_dir: str, bronze: str | None = None) -> DataFrame:
+    """Bring the stored reservations in line with a full snapshot of the source; returns every row that differed.
+
+    The snapshot is the state after the whole feed without offers, which the source has purged. Only key ranges with
+    differences are written.
+    """
+    t = Tables(spark, data_dir)
+    root = bronze or scratch_dir(spark, "bronze")
+    if not store.is_published(spark, root, "reservations"):
+        store.publish_keyed(spark, t.reservations, root, "reservations", (stream.KEY,))
+    snapshot = reservation_stream_upsert(spark, data_dir).where("rsrv_status is null or rsrv_status <> 'Offer'")
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    _, found = store.write_changes(ingest.snapshot_differences(store.read_published(spark, root, "reservations"), snapshot, stream.KEY), root, "reservation_differences")
+    store.replace_near(spark, snapshot, root, "reservations", found)
+    counts = {r.change: r["count"] for r in found.groupBy("change").count().collect()}
+    detail = ", ".join(f"{change} {counts.get(change, 0)}" for change in ("INSERTED", "UPDATED", "DELETED"))
+    store.append(ingest.log_row(spark, "reservations", "DIFF", sum(counts.values()), None, "SUCCESS" if counts else "EMPTY", detail, 0.0, started), root, "_extraction_log")
+    return found
+
+
 def invoice_duplicates_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate-invoice report written as CSV and read back."""
     report = inv.duplicate_invoices(Tables(spark, data_dir).invoices).select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import AS_OF, PERIOD_FROM, PERIOD_TO
-from ..operators import availability, billing, demand, fleet, fx, invoices, marts, operations, reports, statements
+from ..operators import availability, billing, demand, fleet, fx, invoices, marts, operations, planning, reports, statements
 from ..operators import rentals as rnt
 from ..operators.intervals import rental_days as _rental_days
 from ..functions.ranking import top_k
@@ -65,6 +65,11 @@ def charges_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
                                     billing.latest_reservation_lines(t.reservation_charges))
 
 
+def charge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-issue of a contract's charge lines changed in its total and its codes."""
+    return billing.charge_corrections(Tables(spark, data_dir).rental_charges)
+
+
 def charge_key_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revision-key anomalies of the contract ledger in one row."""
     t = Tables(spark, data_dir)
@@ -262,6 +267,12 @@ def utilization_matrix(spark: SparkSession, data_dir: str, year: int = 2025, as_
     return fleet.utilization_matrix(fleet.monthly_utilization(t.rentals, t.vehicles, as_of), year)
 
 
+def vehicle_economics(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Income and cost of each vehicle, and its result per day in fleet."""
+    t = Tables(spark, data_dir)
+    return fleet.vehicle_economics(t.vehicles, t.rentals, t.captures, availability.apply_manual_states(t.manual_states), as_of)
+
+
 def advisor_days(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Plate-days, contract-days and spread net revenue per month and advisor."""
     t = Tables(spark, data_dir)
@@ -289,6 +300,11 @@ def regroup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.regroup_demand(_demand(Tables(spark, data_dir)))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str, cut: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    """Expected reservations of the three months from ``cut`` on, by branch and class, beside what came and the year before."""
+    return planning.demand_forecast(Tables(spark, data_dir).reservations, cut)
+
+
 def worst_served(spark: SparkSession, data_dir: str, min_volume: int = 50, k: int = 15) -> DataFrame:
     """Lowest served shares among groups with enough reservations."""
     return demand.worst_served(_demand(Tables(spark, data_dir)), min_volume, k)

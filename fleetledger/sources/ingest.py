@@ -153,6 +153,19 @@ def upsert_by_key(target: DataFrame | None, batch: DataFrame, keys: tuple[str, .
     return target.join(matched, list(keys), "left_anti").unionByName(batch.select(*target.columns))
 
 
+def snapshot_differences(stored: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
+    """Rows by which a snapshot differs from the stored table: INSERTED, DELETED, or UPDATED with the names of the changed columns.
+
+    Null equals null, and text compares exactly. Keys are unique in both tables.
+    """
+    old, new = (df.select(F.col(key).alias(f"{side}_key"), F.struct(*df.columns).alias(side)) for df, side in ((stored, "old"), (snapshot.select(stored.columns), "new")))
+    both = old.join(new, F.col("old_key") == F.col("new_key"), "full")
+    changed = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(stored.columns)]), lambda c: c.isNotNull())
+    kind = F.when(F.col("old_key").isNull(), "INSERTED").when(F.col("new_key").isNull(), "DELETED").when(F.size(changed) > 0, "UPDATED")
+    return both.select(F.coalesce("old_key", "new_key").alias(key), kind.alias("change"), F.when(kind == "UPDATED", F.array_join(changed, ", ")).alias("changed_columns")).where(
+        "change is not null")
+
+
 def log_row(spark: SparkSession, table: str, mode: str, rows: int, mark: str | None, status: str,
             error: str | None, seconds: float, run_at: dt.datetime) -> DataFrame:
     run_id = int(time.time() * 1e6)

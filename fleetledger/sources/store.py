@@ -238,6 +238,25 @@ def add_changes(spark: SparkSession, root: str, name: str, folder: str, mark: st
     add_pointer(spark, root, name, change)
 
 
+def replace_near(spark: SparkSession, df: DataFrame, root: str, name: str, rows: DataFrame) -> None:
+    """Make a keyed table equal ``df`` in the key ranges in which ``rows`` have keys; other ranges keep their files.
+
+    Raises ``Outdated`` if somebody changes the table meanwhile.
+    """
+    compact(spark, root, name)
+    pointer = newest_pointer(spark, root, name)
+    part = _range_of(pointer["keys"][0], pointer["width"])
+    ranges = _parts_of(rows, part)
+    folder, written = _write_parts(df.withColumn("_part", part).where(F.col("_part").isin(*ranges)), root, name)
+    check = must_follow(pointer["number"])
+
+    def change(last: dict) -> dict:
+        check(last)
+        return {**last, "version": folder, "parts": {**{p: f for p, f in (last["parts"] or {}).items() if p not in ranges}, **written}}
+
+    add_pointer(spark, root, name, change)
+
+
 def compact(spark: SparkSession, root: str, name: str, least: int = 1) -> set[str]:
     """Fold the changes of a keyed table into the key ranges they touch, if there are ``least`` folders of them.
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("branches", "vehicle_groups", "advisors", "fx_rates", "vehicles", "reservations",
           "reservation_feed", "rentals", "rental_charges", "reservation_charges", "invoices",
-          "manual_states")
+          "manual_states", "captures", "change_requests", "parties", "rate_plans")
 
 
 def run_sql(data_dir: str, sql: str):
