@@ -29,8 +29,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-POINTER = ("number bigint, version string, parent string, row_schema string, keys array<string>, width bigint, "
-           "parts map<string, string>, changes array<string>, mark string")
+POINTER = ("number", "version", "parent", "row_schema", "keys", "width", "parts", "changes", "mark")
 #: Rows of a key range when a keyed table is laid out, and folders of changes after which they are folded in.
 ROWS_PER_PART, MOST_CHANGES = 5_000_000, 16
 
@@ -43,11 +42,10 @@ def _table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored table, or None if nothing lies at ``path``; any other failure is raised."""
-    reader = spark.read.schema(schema).option("mode", "FAILFAST").json if schema else spark.read.parquet
     try:
-        return reader(path)
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -56,27 +54,46 @@ def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -
 
 # --- pointers -----------------------------------------------------------------
 
+def _pointer_path(root: str, name: str, number: int) -> str:
+    return f"{_table_dir(root, name)}/_current/{number:020d}.json"
+
+
 def newest_pointer(spark: SparkSession, root: str, name: str) -> Row | None:
-    """The pointer of highest number."""
-    pointers = read_if_present(spark, f"{_table_dir(root, name)}/_current", POINTER)
-    return None if pointers is None else pointers.where("version is not null").orderBy(F.desc("number")).first()
+    """The pointer of highest number. Numbers have no gaps, so a few looks find the last one, without a Spark job."""
+    fs, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    files = fs.Path(root).getFileSystem(conf)
+    there = lambda number: files.exists(fs.Path(_pointer_path(root, name, number)))
+    if not there(1):
+        return None
+    last, missing = 1, 2
+    while there(missing):
+        last, missing = missing, 2 * missing
+    while missing - last > 1:
+        middle = (last + missing) // 2
+        last, missing = (middle, missing) if there(middle) else (last, middle)
+    stream = files.open(fs.Path(_pointer_path(root, name, last)))
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return Row(**{**dict.fromkeys(POINTER), **json.loads(text)})
 
 
 def _write_new(spark: SparkSession, path: str, text: str) -> bool:
     """Write a small file that nobody else wrote; False if there is one. The rename is a single step on a cluster filesystem."""
-    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
     folder, name = path.rsplit("/", 1)
     target, draft = fs.Path(path), fs.Path(f"{folder}/.{name}-{uuid.uuid4().hex}")
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stream = draft.getFileSystem(conf).create(draft)
+    files = draft.getFileSystem(conf)
+    stream = files.create(draft)
     stream.write(bytearray(text.encode()))
     stream.close()
     never_replace = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
     try:
-        fs.FileContext.getFileContext(target.getFileSystem(conf).makeQualified(target).toUri(), conf).rename(draft, target, never_replace)
+        fs.FileContext.getFileContext(files.makeQualified(target).toUri(), conf).rename(draft, target, never_replace)
         return True
     except Py4JJavaError as error:
-        draft.getFileSystem(conf).delete(draft, False)
+        files.delete(draft, False)
         if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
             return False
         raise
@@ -89,10 +106,9 @@ def add_pointer(spark: SparkSession, root: str, name: str, change: Callable[[dic
     """
     while True:
         last = newest_pointer(spark, root, name)
-        last = last.asDict(recursive=True) if last else {}
-        number = (last.get("number") or 0) + 1
-        new = {key: value for key, value in change(last).items() if value is not None}
-        if _write_new(spark, f"{_table_dir(root, name)}/_current/{number:020d}.json", json.dumps({**new, "number": number, "parent": last.get("version")})):
+        last = last.asDict() if last else {}
+        number = last.get("number", 0) + 1
+        if _write_new(spark, _pointer_path(root, name, number), json.dumps({**change(last), "number": number, "parent": last.get("version")})):
             return
 
 
