@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import atexit
 import json
+import math
 import re
 import shutil
 import tempfile
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetledger.llm.tables import stored
 from fleetledger.llm.textarrays import slices, span_hashes, text_array, utf8
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
@@ -294,12 +296,20 @@ def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
 def fit_lexicon(docs: DataFrame, vocabulary, text_column: str = "text", words: int = 50_000, least: int = 3) -> str:
     """Compile the most frequent words of a corpus and ship the file to all executors; returns its name there.
 
-    All texts are counted; a word counts in each slice of about 1 MB in which it occurs ``least`` times. Which
+    All texts are counted, and at most ``words`` words reach the driver; a word counts in each slice of about 1 MB in which it occurs ``least`` times. Which
     words the lexicon holds changes the speed of encoding, never its result.
     """
     spark = docs.sparkSession
-    top = (docs.select(F.col(text_column).alias("text")).mapInArrow(_frequent(vocabulary, least), "word binary, n long")
-           .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words).collect())
+    counted = stored(docs.select(F.col(text_column).alias("text")).mapInArrow(_frequent(vocabulary, least), "word binary, n long")
+                     .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    # Counts in steps of an eighth: the lowest step that still leaves at most ``words`` words is found before any word is fetched.
+    step, left, lowest = F.floor(F.log("n") / math.log(1.125)), words, math.inf
+    for r in sorted(counted.groupBy(step.alias("step")).count().collect(), reverse=True):
+        left -= r["count"]
+        if left < 0:
+            break
+        lowest = r.step
+    top = sorted(counted.where(step >= lowest).collect(), key=lambda r: (-r.n, bytes(r.word))) if lowest < math.inf else []
     found = [bytes(r.word) for r in top]
     data, ends = np.frombuffer(b"".join(found), np.uint8), np.cumsum([0, *map(len, found)])
     ids, counts = vocabulary.value.merge(data, ends[:-1], ends[1:])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from fleetledger.llm.textarrays import slices, text_array
 UNKNOWN = "und"
 #: Symbols: 0 ends a piece, 1 stands between words, 2 for any letter that the samples lack.
 END, GAP, RARE = 0, 1, 2
+#: So many symbols, of the most common letters, have a column in the table of moves; the moves of others are looked up.
+COLUMNS = 123
 PIECE = 512
 
 
@@ -42,11 +45,44 @@ def normalised(text: str) -> np.ndarray:
     return points[keep]
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Moves between the states of the text's substrings, as one table of ``width`` symbols a state.
+class Automaton(NamedTuple):
+    """Moves between the states of a text's substrings.
 
-    Where a phrase can't go on, the table holds the bitwise inverse of the state in which the next phrase begins.
+    ``table`` has a row for each state and a column for each common symbol, ``moves`` the state that follows each of ``keys``,
+    a state and a rarer symbol in one number. Where a phrase can't go on, a move is the bitwise inverse of the state in which
+    the next phrase begins.
     """
+
+    table: np.ndarray
+    keys: np.ndarray
+    moves: np.ndarray
+
+    def _look_up(self, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state after each rarer symbol, and whether there is one."""
+        if not len(self.keys):
+            return np.zeros(len(state), np.int32), np.zeros(len(state), bool)
+        key = (state.astype(np.int64) << 21) | symbol
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return self.moves[at], self.keys[at] == key
+
+    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        common = symbol < self.table.shape[1]
+        if common.all():
+            return self.table.ravel()[state * self.table.shape[1] + symbol]
+        move = self.table[state, np.where(common, symbol, RARE)]
+        rare = np.flatnonzero(~common)
+        # A new phrase begins where this one can't go on; a symbol that no phrase knows ends it, as any unknown letter does.
+        start = len(self.table) - 1
+        fresh, begins = self._look_up(np.full(len(rare), start), symbol[rare])
+        move[rare[begins]] = ~fresh[begins]
+        further, goes_on = self._look_up(state[rare], symbol[rare])
+        goes_on &= state[rare] != start
+        move[rare[goes_on]] = further[goes_on]
+        return move
+
+
+def suffix_automaton(symbols: list[int], width: int) -> Automaton:
+    """The automaton of a text's substrings, with a column for each symbol below ``width``."""
     moves, link, length = [{}], [-1], [0]
     last = 0
     for c in symbols:
@@ -74,12 +110,17 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
     # The last state is that before a phrase: a text begins there, and goes there after a symbol that the sample lacks.
     restart = np.full(width, ~len(moves), np.int32)
     for c, state in moves[0].items():
-        restart[c] = ~state
-    table = np.tile(restart, (len(moves) + 1, 1))
+        if c < width:
+            restart[c] = ~state
+    table, others = np.tile(restart, (len(moves) + 1, 1)), {len(moves) << 21 | c: state for c, state in moves[0].items() if c >= width}
     for state, row in enumerate(moves):
-        table[state, list(row)] = list(row.values())
+        common = [c for c in row if c < width]
+        table[state, common] = [row[c] for c in common]
+        if len(common) < len(row):
+            others.update({state << 21 | c: target for c, target in row.items() if c >= width})
     table[:, END] = np.arange(len(table))
-    return table
+    keys = np.array(sorted(others), np.int64)
+    return Automaton(table, keys, np.array([others[k] for k in keys.tolist()], np.int32))
 
 
 class LanguageModel:
@@ -97,14 +138,15 @@ class LanguageModel:
             texts[language] = np.concatenate([np.append(x, 0) for x in parts])
         common = Counter(np.concatenate([*texts.values(), np.zeros(1, np.uint32)]).tolist())
         common.pop(0)
-        self.symbols = np.where(letters() > 0, RARE, GAP).astype(np.uint8)
-        known = np.zeros(0x110000, np.uint8)
-        for k, (point, _) in enumerate(sorted(common.most_common(120))):
+        self.symbols = np.where(letters() > 0, RARE, GAP).astype(np.uint32)
+        known = np.zeros(0x110000, np.uint32)
+        by_count = [point for point, _ in common.most_common()]
+        for k, point in enumerate(sorted(by_count[:COLUMNS - 3]) + by_count[COLUMNS - 3:]):
             known[point] = k + 3
         self.symbols = np.where(known[letters()] > 0, known[letters()], self.symbols)
         known[0] = GAP
         self.languages = list(texts)
-        self.tables = [suffix_automaton(known[x].tolist(), int(known.max()) + 1) for x in texts.values()]
+        self.tables = [suffix_automaton(known[x].tolist(), min(int(known.max()) + 1, COLUMNS)) for x in texts.values()]
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of phrases of each text by language, and the number of its letters.
@@ -128,12 +170,11 @@ class LanguageModel:
         width = int(lengths[0]) if len(lengths) else 0
         alive = np.searchsorted(-lengths, -np.arange(width), "left")
         found = np.zeros((len(texts), len(self.tables)))
-        for k, table in enumerate(self.tables):
-            flat, symbols = table.ravel(), table.shape[1]
-            state, breaks = np.full(len(starts), len(table) - 1), np.zeros(len(starts), np.int64)
+        for k, automaton in enumerate(self.tables):
+            state, breaks = np.full(len(starts), len(automaton.table) - 1), np.zeros(len(starts), np.int64)
             for step in range(width):
                 n = alive[step]
-                move = flat[state[:n] * symbols + joined[starts[:n] + step]]
+                move = automaton.follow(state[:n], joined[starts[:n] + step])
                 broken = move < 0
                 breaks[:n] += broken
                 state[:n] = np.where(broken, ~move, move)

@@ -10,6 +10,7 @@ pages in which every block is labelled.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -20,9 +21,10 @@ from pyspark.sql import DataFrame
 
 from fleetledger.llm.textarrays import slices
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>|<(script|style|template|noscript|svg|title|textarea|select|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-                   r".*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+#: What stands in a tag after its name; a tag that isn't closed ends at the next one.
+INSIDE = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b{INSIDE}(?<=/)>|<(script|style|template|noscript|svg|title|textarea|select|iframe)\b{INSIDE}>.*?(?:</\1\s*>|\Z)"
+                   rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({INSIDE})>|<[!?][^>]*>", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Tags without a closing one.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,6 +53,7 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     texts, rows, parts, linked = [], [], [], 0
     # Each open tag with its place and the number of marked elements around it that don't count inside.
     open_tags: list[tuple[str, int, int]] = []
+    open_names: Counter[str] = Counter()
     # Open elements that are furniture by their tag, content, and furniture by their names.
     places, in_link, at, article_seen = [0, 0, 0], 0, 0, False
 
@@ -69,7 +72,8 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
         if in_link:
             linked += len(piece.strip())
 
-    for m in TOKEN.finditer(html):
+    # After the last > there is only text.
+    for m in TOKEN.finditer(html, 0, html.rfind(">") + 1):
         if m.start() > at:
             add(html[at:m.start()])
         at, tag = m.end(), (m[3] or "").lower()
@@ -77,17 +81,17 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
             in_link = 0 if m[2] else 1
         if tag == "br":
             parts.append(" ")
-        if not tag or tag in INLINE and not (m[4] and marked(m[4])) and not any(tag == t for t, *_ in open_tags):
+        if not tag or tag in INLINE and not (m[4] and marked(m[4])) and not open_names[tag]:
             continue
         if tag not in INLINE:
             close()
-            in_link = in_link if tag != "a" else in_link
         if m[2]:
-            if any(t == tag for t, *_ in open_tags):
+            if open_names[tag]:
                 if tag in INLINE:
                     close()
                 while open_tags:
                     t, place, hidden = open_tags.pop()
+                    open_names[t] -= 1
                     if place >= 0:
                         places[place] -= 1
                     places[2] += hidden
@@ -101,10 +105,12 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
             if tag in INLINE and place >= 0:
                 close()
             open_tags.append((tag, place, hidden))
+            open_names[tag] += 1
             if place >= 0:
                 places[place] += 1
         elif m[4] and tag in ("p", "li") and marked(m[4]):
             open_tags.append((tag, 2, 0))
+            open_names[tag] += 1
             places[2] += 1
     if at < len(html):
         add(html[at:])

@@ -217,7 +217,10 @@ def near_duplicate_vectors(embeddings: DataFrame, id_column: str = "vec_id", vec
     distinct = stored(rows.where("hash is not null").groupBy("hash").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"),
                                                                         F.min_by("embedding", "vec_id").alias("embedding")), "vectors")
     total = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("id")).limit(sample_rows).select("id", "embedding").toArrow()
+    # Hashes spread evenly: a fifth more than the sample's share of them is enough, so no task sends more than its part.
+    highest = int((min(1.0, 1.2 * sample_rows / max(total, 1)) * 2 - 1) * 2.0 ** 63)
+    near = distinct.where(F.xxhash64("id") <= min(highest, 2 ** 63 - 1))
+    sample = near.orderBy(F.xxhash64("id")).limit(sample_rows).select("id", "embedding").toArrow()
     sample_ids, sample = sample.column("id").to_numpy(), unit_rows(sample.column("embedding"))
     centres = fit_centres(sample, min(4096, -(-total // shard_rows)))
     overlap = needed_overlap(sample, centres, threshold, overlap)

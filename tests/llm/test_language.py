@@ -33,6 +33,22 @@ def test_phrases_match_a_plain_search():
             assert row.tolist() == [phrases(text, SAMPLES[k][0]) for k in model.languages]
 
 
+def test_languages_of_many_letters():
+    """Made-up texts of common characters; each language has hundreds of letters, and the last two share some."""
+    rng = random.Random(4)
+    letters = {"ja": [chr(0x3041 + i) for i in range(80)] + [chr(0x4E00 + i) for i in range(150)], "ko": [chr(0xAC00 + 7 * i) for i in range(400)],
+               "zh": [chr(0x4E00 + i) for i in range(600)], "en": list("abcdefghij")}
+    words = {k: ["".join(rng.choices(v, k=rng.randrange(1, 4))) for _ in range(200)] for k, v in letters.items()}
+    sample = {k: " ".join(rng.choices(v, k=1500)) for k, v in words.items()}
+    model = LanguageModel({k: [v] for k, v in sample.items()}, 10_000)
+    texts = {k: [" ".join(rng.choices(v, k=25)) for _ in range(10)] for k, v in words.items()}
+    for language, found in texts.items():
+        assert model.predict(found)[0] == [language] * 10
+    mixed = [" ".join(rng.choices(sum(words.values(), ["\u0416\u0416"]), k=20)) for _ in range(30)]
+    got, _ = model.phrases(mixed)
+    assert got.tolist() == [[phrases(text, sample[k]) for k in model.languages] for text in mixed]
+
+
 def test_odd_texts(spark):
     model = LanguageModel(SAMPLES, 1000)
     rows = [(1, None), (2, ""), (3, "12 !?\n"), (4, "a"), (5, "BANANA " * 4000), (6, "mellow fellow"), (7, "日本語"), (8, "mellow fellow")]

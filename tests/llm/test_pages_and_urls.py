@@ -2,6 +2,7 @@
 
 from html import unescape
 import re
+import time
 
 from fleetledger.llm import pages, urls
 from fleetledger.llm.queries import HOST_RULES, main_texts
@@ -24,6 +25,13 @@ def test_names_of_wrappers_and_open_heads_keep_the_article():
         assert pages.main_text(page, TREE) == "Title\nSome text.", page
 
 
+def test_time_grows_with_the_page_and_not_faster():
+    for page in ("<a " * 40_000, "<div>" * 30_000 + "<b>" * 30_000, "<a \"" * 40_000, "<!" * 40_000, "<p class='" * 40_000, "</b>" * 40_000 + "<i>x" * 40_000):
+        start = time.process_time()
+        pages.main_text(page, TREE)
+        assert time.process_time() - start < 2, page[:20]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<article>" + "<p>x" * 5000), (5, "u", "<div>" * 3000), (6, "u", "<article><p>a</article>")]
     got = {r.page_id: r for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 as text")).collect()}
