@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -202,12 +202,17 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     """
     rows = labelled.select(F.xxhash64(id_column).alias("at"), F.col(language_column).alias("lang"),
                            F.substring(text_column, 1, letters_each).alias("text")).where("lang is not null and length(text) > 0")
-    samples: dict[str, list[str]] = {}
-    for lang, size in rows.groupBy("lang").agg(F.sum(F.length("text"))).collect():
-        # Only the share of the hashes that holds about eight times the sample is read and sorted.
-        highest = min(2 ** 63 - 1, int((min(1.0, 8 * letters_each / size) * 2 - 1) * 2.0 ** 63))
-        found = rows.where((F.col("lang") == lang) & (F.col("at") <= highest)).orderBy("at", "text").limit(200)
-        samples[lang] = [r.text for r in found.collect()]
+    # Only the share of the hashes that holds about eight times the sample is read and sorted, for all languages at once.
+    highest = {lang: min(2 ** 63 - 1, int((min(1.0, 8 * letters_each / size) * 2 - 1) * 2.0 ** 63))
+               for lang, size in rows.groupBy("lang").agg(F.sum(F.length("text"))).collect()}
+    if not highest:
+        return LanguageModel({}, letters_each)
+    limits = F.create_map(*(F.lit(x) for pair in highest.items() for x in pair))
+    first = Window.partitionBy("lang").orderBy("at", "text")
+    found = rows.where(F.col("at") <= limits[F.col("lang")]).withColumn("place", F.row_number().over(first)).where("place <= 200")
+    samples: dict[str, list[str]] = {lang: [] for lang in highest}
+    for r in found.orderBy("lang", "place").collect():
+        samples[r.lang].append(r.text)
     return LanguageModel(samples, letters_each)
 
 

@@ -2,9 +2,9 @@
 
 A page is cut into blocks of text at its block-level tags. A decision tree
 keeps or drops a block by its number of words, the share of its text in
-links, both for the blocks before and after it, and by whether it stands in
-the page's furniture or in its article. The tree is grown from a few small
-pages in which every block is labelled.
+links, its kind of element and its place in or outside the article, all of them
+also for the blocks before and after it, and by whether it is part of the page's
+furniture. The tree is grown from small pages in which every block is labelled.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b{INSIDE}(?<=/)>|<(script|style|tem
 INLINE = set("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Tags without a closing one.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Kinds of elements around a block: a heading, a paragraph or any other, and a plain container.
+HEADING, PARAGRAPH, PLAIN = 0, 1, 2
+KINDS = dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), HEADING) | dict.fromkeys("div section center".split(), PLAIN)
 CONTENT, FURNITURE = {"article", "main"}, {"nav", "footer", "aside", "form", "menu", "button", "dialog", "fieldset"}
 #: Words of a class, id or role that mark a page's furniture.
 MARKED = re.compile(r"(?<![a-z])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|popup|modal"
@@ -46,7 +49,8 @@ def marked(attributes: str) -> bool:
 
 
 def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
-    """The blocks of a page and their features: words, link share, inside furniture, inside an article.
+    """The blocks of a page and their features: words, link share, kind of element, place (1 inside the article, -1 outside it,
+    0 if the page has none) and whether it is furniture.
 
     A main element and the page's first article are no furniture, whatever the names of the elements around them.
     """
@@ -55,14 +59,14 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     open_tags: list[tuple[str, int, int]] = []
     open_names: Counter[str] = Counter()
     # Open elements that are furniture by their tag, content, and furniture by their names.
-    places, in_link, at, article_seen = [0, 0, 0], 0, 0, False
+    places, in_link, at, article_seen, kind = [0, 0, 0], 0, 0, False, PARAGRAPH
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
             texts.append(text)
-            rows.append((text.count(" ") + 1, min(1.0, linked / len(text)), places[0] + places[2] > 0, places[1] > 0))
+            rows.append((text.count(" ") + 1, min(1.0, linked / len(text)), kind, places[1] > 0, places[0] + places[2] > 0))
         parts.clear()
         linked = 0
 
@@ -85,6 +89,8 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
             continue
         if tag not in INLINE:
             close()
+            if tag not in VOID:
+                kind = PARAGRAPH if m[2] else KINDS.get(tag, PARAGRAPH)
         if m[2]:
             if open_names[tag]:
                 if tag in INLINE:
@@ -115,16 +121,19 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     if at < len(html):
         add(html[at:])
     close()
-    return texts, np.array(rows, float).reshape(-1, 4)
+    found = np.array(rows, float).reshape(-1, 5)
+    if (found[:, 3] > found[:, 4]).any():
+        found[:, 3] = 2 * found[:, 3] - 1
+    return texts, found
 
 
 def features(rows: np.ndarray) -> np.ndarray:
-    """A block's own features with words and link share of the blocks before and after it."""
-    edge = np.zeros((1, 2))
-    return np.hstack([rows, np.vstack([edge, rows[:-1, :2]]), np.vstack([rows[1:, :2], edge])]) if len(rows) else np.zeros((0, 8))
+    """A block's own features and, but for furniture, those of the blocks before and after it."""
+    edge = np.zeros((1, 4))
+    return np.hstack([rows, np.vstack([edge, rows[:-1, :4]]), np.vstack([rows[1:, :4], edge])]) if len(rows) else np.zeros((0, 13))
 
 
-def grow(x: np.ndarray, y: np.ndarray, depth: int = 6):
+def grow(x: np.ndarray, y: np.ndarray, depth: int = 8):
     """A decision tree by least Gini impurity: (feature, limit, tree up to it, tree above) or the share of kept blocks."""
     share = float(y.mean())
     if depth == 0 or share in (0.0, 1.0):
@@ -164,12 +173,78 @@ LABELLED_PAGES = [
     "<head><meta charset=utf-8><title>Title</title><body><div class='sidebar-right'><article><div class=entry-header><h1>+Title</h1></div><p>+Brief.</p></article>"
     "<div class=comments><article><p>I have read this page twice and can only agree with every word of it</p></article></div></div>",
     "<div class='content has-sidebar'><h1>+The story of a small town by the wide and slow river</h1><p>+The text has no article around it, but the wrapper only tells that a sidebar follows it.</p></div>",
+    # Adverts and teasers in plain containers of an article whose text stands in paragraphs.
+    "<article><h1>+Rain in the north</h1><div>+By Ann Example</div><p>+It rained for the whole of the week, and the fields by the river are under water now.</p><div>Save half on new boots today</div>"
+    "<p>+The farmers hope for a dry month, since most of the seed is still in the barn.</p><div><a>Ten boots you must see</a></div><p>+Rain goes on.</p></article>",
+    "<article><p>+The museum opens again in May, after two years of work on its roof and on the old halls.</p><div>Only here: the best seats for the summer</div><p>+Tickets are free.</p>"
+    "<div>Advertisement</div><p>+The first show has maps of the coast from four hundred years, many of them never shown before.</p><div><a>Plan your trip with us and save</a></div></article>",
+    "<main><p>+Soup needs time.</p><div>Our new pans, now in red</div><p>+Cut the roots into small pieces and let them cook with salt and water for about an hour.</p><div><a>More soups</a></div><p>+Serve hot.</p></main>",
+    "<article><p>+The town has a new mayor.</p><div>+She won by nine votes, and said on the steps of the hall that she would first of all mend the roads to the hills.</div><p>+The count took two days.</p>"
+    "<div>Cheap flights from the valley</div><p>+Her term begins in June.</p><div>+Before the vote she had run the harbour for eleven years, and most of the fishermen were on her side from the start.</div><p>+More soon.</p></article>",
+    # Articles whose whole text stands in plain containers.
+    "<article><div>+The bridge is closed.</div><div>+Workers found a crack in one of the two old pillars when they cleaned them on Monday morning.</div><div>+Buses take another way.</div>"
+    "<div>+It will take at least three weeks until the first cars can pass over the river again, the town says.</div><div>+Ships may pass.</div></article>",
+    "<main><div>+Question one</div><div>+How long does a battery last when the lamp is on for the whole of the night?</div><div>+About nine hours.</div><div>+Question two</div><div>+Can it be used in the rain?</div></main>",
+    # Text around an article: its title belongs to it, teasers and notes of the site don't.
+    "<h1>The Weekly Note</h1><p>News from the valley, each Friday since the year of the flood</p><article><h2>+A new school</h2><p>+The school has room for ninety children and a garden.</p></article>"
+    "<p>You have read one of three free stories of this month</p><h3>Read on</h3><div><a>Old mill sold</a></div>",
+    "<div>Free delivery for all orders of this week</div><h1>+The long way home</h1><article><p>+She took the last train and then walked along the shore until the sun came up.</p><p>+It was cold.</p></article><div>All rights reserved</div>",
+    "<p>This site is run by friends of the valley, who write, print and carry it to every house, and who are glad about each letter that they get.</p><article><p>+The mill turns again.</p></article>"
+    "<div>If you like what you read here, tell your friends about it, or send us a few coins so that we can go on with our work for one more year.</div>",
+    "<article><h1>+Late frost</h1><p>+Half of the plums are lost.</p></article><p>The boat of your dreams is waiting for you in our hall by the harbour, with new sails and a warm bed for two, at a price you won't find again.</p>",
+    "<div>Valley Post</div><div>Monday</div><p>Sun and wind</p><div>The new lamps are here, and each of them comes with a free table</div><article><p>+The ferry has a new bell.</p><p>+It is loud.</p></article>"
+    "<div>Valley Post</div><p>Write to us</p><div>Made with care</div><div>The best of last week: boats, bells and a very old dog</div><p>All times are local</p>",
+    "<div>Top offers</div><h3>Your town</h3><div>Pick a town to see its news first</div><h1>+Snow on the pass</h1><article><div>+The pass is closed.</div><div>+Trucks wait in the valley.</div></article>"
+    "<div>Offers of the day</div><h3>Help</h3><div>Call us at any time</div><div>Prices may change</div>",
+    "<div>Today only: two for one</div><h1>+Bees</h1><article><p>+Bees find their way by the sun, and tell others by a dance.</p></article><h3>Stories that others read</h3><p><a>Wasps</a></p><p>Printed on old paper</p>",
+    # Pages without an article: long blocks and what stands between them are text, short lines at the edges and by links aren't.
+    "<div>Valley Radio</div><div><a>Live</a></div><div>Listen now</div><div><a>Shows</a></div><h1>+A choir for everyone</h1><p>+The choir meets on Tuesdays in the hall behind the station, and nobody has to read notes.</p>"
+    "<p>+Come early.</p><p>+After the break there is tea, and those who like can stay for the second part of the evening.</p><h3>More shows</h3><div><a>Morning talk</a></div><div><a>Night songs</a></div><div>Valley Radio 2021</div>",
+    "<div><a>Start</a></div><div>Menu</div><div><a>Games</a></div><h2>+How to play</h2><p>+Each player takes five cards and puts the one with the lowest number on the table.</p><div>Win a trip to the sea</div>"
+    "<p>+Who can't play a card has to take one from the stack, and the next player goes on.</p><h3>Other games</h3><div><a>Chess for two</a></div><div>Made in the valley</div>",
+    "<h1>+Notes</h1><p>+Milk, bread and tea.</p><p>+Call Ann.</p>",
+    "+A page may hold a single line.",
+    "<h1>+The baker of the hill</h1><div>+He bakes before the sun is up, and the first loaves are gone by the time the school bell rings.</div><h2>+His oven</h2>"
+    "<div>+It was built by his grandmother from the stones of the old town wall, and it never goes cold.</div>",
+    "<p>+First of all, <a>read this</a>.</p><ul><li>+Water<li>+Salt</ul><p>+Done.</p><ul><li><a>Next recipe</a><li><a>All recipes of the year</a></ul>",
+    "<h2>+Opening hours</h2><table><tr><td>+Monday<td>+nine to five<tr><td>+Sunday<td>+closed</table><div><a>Find the way</a></div>",
+    "<div><a>Home</a></div><div>+The old lighthouse will get a new lamp this year, after the storm of last winter broke the glass.</div><div>+The lamp needs far less power than the one before and can be seen from twenty miles away.</div>"
+    "<div>Imprint</div><div><a>Contact</a></div>",
 ]
 
 
-def fitted_tree():
-    rows = [text_blocks(page) for page in LABELLED_PAGES]
-    return grow(np.vstack([features(x) for _, x in rows]), np.array([t.startswith("+") for texts, _ in rows for t in texts], float))
+def varied(rows: np.ndarray, kept: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of a labelled page with other lengths and link shares, where these don't change the label.
+
+    Besides, one block in ten becomes furniture, which is never kept.
+    Furniture and text in paragraphs may have any length, furniture and an article's own elements any links. A long
+    plain container may only become longer.
+    """
+    rows, moved = rows.copy(), random.random(len(rows)) < 0.1
+    rows[moved, 4] = 1
+    kept = kept & ~moved
+    plain = rows[:, 2] == PLAIN
+    furniture, inside = rows[:, 4] > 0, rows[:, 3] > 0
+    free = furniture | kept & (rows[:, 3] >= 0) & (~plain | inside & plain[kept].all())
+    rows[free, 0] = random.choice([1, 2, 4, 8, 15, 30, 60, 120], free.sum())
+    linked = furniture | free & inside & ~plain
+    rows[linked, 1] = random.choice([0, 0, 0, 0.3, 1], linked.sum())
+    longer = ~free & kept & (rows[:, 0] >= 12)
+    rows[longer, 0] *= random.integers(1, 8, longer.sum())
+    return rows, kept
+
+
+def fitted_tree(variants: int = 30):
+    """The tree grown from ``variants`` versions of each labelled page; every call gives the same one."""
+    random, x, y = np.random.default_rng(0), [], []
+    for page in LABELLED_PAGES:
+        texts, rows = text_blocks(page)
+        kept = np.array([t.startswith("+") for t in texts])
+        for _ in range(variants):
+            other, labels = varied(rows, kept, random)
+            x.append(features(other))
+            y.append(labels)
+    return grow(np.vstack(x), np.concatenate(y).astype(float))
 
 
 def main_text(html: str, tree) -> str:

@@ -25,6 +25,26 @@ def test_names_of_wrappers_and_open_heads_keep_the_article():
         assert pages.main_text(page, TREE) == "Title\nSome text.", page
 
 
+def test_text_features_tell_plain_adverts_from_text():
+    start, end = "<h1>A title</h1><p>A first paragraph with a few more words than the advert has.</p>", "<p>A second one ends the page, and it isn't short either.</p>"
+    long = "A long passage in a plain container belongs to the text, since no advert would go on for so many words."
+    for html, middle in (("<div>Buy cheap shoes</div>", []), ("<div><a href=x>Buy cheap shoes</a></div>", []), ("<p><a href=x>The source</a></p>", ["The source"]), ("<p>Yes.</p>", ["Yes."]),
+                         (f"<div>{long}</div>", [long]), ("<aside><div>" + "word " * 50 + "</div></aside>", [])):
+        assert pages.main_text(f"<div>Sale today</div><article>{start}{html}{end}</article><div>Sale {long}</div>", TREE).split("\n")[2:-1] == middle, html
+    assert pages.main_text(f"<div><a>Home</a></div><div>Search</div>{start}<div>Buy cheap shoes</div>{end}<div>Imprint</div>", TREE).count("\n") == 2
+    for html in ("One line", "<p>Short.</p>", "<article><div>One line</div></article>"):
+        assert pages.main_text(html, TREE)
+
+
+def used_features(tree):
+    return set() if isinstance(tree, float) else {tree[0]} | used_features(tree[2]) | used_features(tree[3])
+
+
+def test_the_tree_uses_words_links_and_neighbours():
+    words, links, first_of_neighbours = 0, 1, 5
+    assert {words, links} < used_features(TREE) and max(used_features(TREE)) >= first_of_neighbours
+
+
 def test_time_grows_with_the_page_and_not_faster():
     for page in ("<a " * 40_000, "<div>" * 30_000 + "<b>" * 30_000, "<a \"" * 40_000, "<!" * 40_000, "<p class='" * 40_000, "</b>" * 40_000 + "<i>x" * 40_000):
         start = time.process_time()
