@@ -16,10 +16,15 @@ from fleetledger.llm.shingle_join import near_duplicates
 from fleetledger.llm.tables import read_table, stored, tokenizer_file
 
 
+#: A prediction that saves this share of phrases over the next language is clear enough to correct a label.
+CLEAR = 0.3
+
+
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Fill in missing language labels and drop the documents without a single letter."""
+    """Fill in missing language labels, correct those that clearly err, and drop the documents without a single letter."""
     found = language.identify(docs, language.fit(docs), language_column="_found", score_column="_score")
-    found = found.where(F.col("_found") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "_found"))
+    found = found.where(F.col("_found") != language.UNKNOWN).withColumn(
+        "lang", F.when(F.col("_score") >= CLEAR, F.col("_found")).otherwise(F.coalesce("lang", "_found")))
     return found.select(docs.columns)
 
 
