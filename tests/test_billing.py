@@ -1,6 +1,7 @@
 """Revision-aware billing: current lines, summary, prepaid split and tax."""
 
 from fleetledger.operators import billing
+from fleetledger.operators.statements import contract_statement
 
 from .frames import CHARGE_COLS, RENTAL_COLS, RES_CHARGE_COLS, D, charge, rental, res_charge
 
@@ -104,3 +105,21 @@ def test_charge_key_health_counts(spark):
     r = billing.charge_key_health(charges(spark, rows), rentals).first()
     assert (r.lines, r.null_revision, r.null_side, r.null_position, r.repeated_rows, r.orphan_lines, r.documents) == (
         3, 1, 1, 1, 1, 1, 2)
+
+
+def test_statement_totals_need_no_join(spark):
+    """Joins of lines, bills and headers would sort all three in the same tasks."""
+    lines = spark.createDataFrame(
+        [("CONTRACT", 1, "M", 1, 0, "T", "rate", D(100), D(60), D(40)), ("CONTRACT", 1, "S", 1, 0, "AD", "driver", D(20), None, D(20)),
+         ("CONTRACT", 2, "M", 1, 0, "T", "rate", D(50), D(0), D(50)), ("RESERVATION", 1, "M", 1, 0, "T", "rate", D(60), D(60), D(0))],
+        "source string, rntl_mvnr bigint, side string, pos int, mser int, code string, description string, value_usd decimal(18,2), "
+        "prepaid_usd decimal(18,2), counter_usd decimal(18,2)")
+    summary = spark.createDataFrame([(1, D(10), D(19)), (2, None, None), (3, D(1), D(1))], "rntl_mvnr bigint, discount_usd decimal(18,2), tax_usd decimal(18,2)")
+    rentals = spark.createDataFrame([(1, D(10), None), (2, D(5), D(5)), (4, D(1), D(1))],
+                                    "rntl_mvnr bigint, rntl_discount_main_rental decimal(18,2), rntl_discount_secondary_rental decimal(18,2)")
+    statement = contract_statement(lines, summary, rentals)
+    assert "Join" not in statement._jdf.queryExecution().optimizedPlan().toString()
+    rows = [(r.rntl_mvnr, r.kind, r.amount_usd, r.prepaid_usd, r.counter_usd) for r in statement.orderBy("rntl_mvnr", "section", "seq").collect()]
+    assert rows == [(1, "LINE", D(100), D(60), D(40)), (1, "LINE", D(20), None, D(20)), (1, "GROSS", D(120), D(60), D(60)),
+                    (1, "DISCOUNT", D(-10), D(-10), D(0)), (1, "NET", D(110), D(50), D(60)), (1, "TAX", D(19), None, None),
+                    (1, "TOTAL", D(129), None, None), (2, "LINE", D(50), D(0), D(50))]
