@@ -29,6 +29,8 @@ from fleetledger.llm.textarrays import FOLDED_BYTE_VALUES, mix, slices, span_has
 WHOLE_SET = 256
 #: Number of counters for shingle frequencies, as a power of two, and of the slices they are summed in.
 COUNTER_BITS, COUNTER_SLICES = 18, 16
+#: Bits of a lookup key that are shuffled. Few sets meet by chance under so many keys, and all that meet are verified.
+KEY_BITS = 40
 #: Bytes of text whose sets are built at a time.
 SLICE = 1 << 20
 #: Size of the bitmap of wanted documents, as a power of two.
@@ -190,6 +192,7 @@ def _lookups(width: int, threshold: int, text_column: str, levels):
             new[np.unique(ids, return_index=True)[1]] = True  # equal sets of a slice are looked up once
             elements, sizes = elements[np.repeat(new, sizes)], np.where(new, sizes, 0)
             for keys, owner in band_keys(elements, sizes, threshold, levels.value):
+                keys &= np.uint64((1 << KEY_BITS) - 1)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[owner])], ["key", "set_id"])
     return run
 

@@ -2,11 +2,16 @@
 
 import random
 import re
+import time
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetledger.llm.components import components
-from fleetledger.llm.shingle_join import near_duplicates
+from fleetledger.llm.shingle_join import COUNTER_BITS, KEY_BITS, _lookups, near_duplicates
+from fleetledger.llm.tables import stored
 
 
 def brute_force(rows, width=5, threshold=75):
@@ -79,3 +84,25 @@ def test_components_of_random_links(spark, seed):
     got = {r.id: r.component_id for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     linked = {x for a, b in links if a is not None and a != b for x in (a, b)}
     assert got == {x: label[x] for x in linked}
+
+
+def test_lookup_keys_are_short_and_tell_sets_apart():
+    """Lookups are most of what the join shuffles."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(200)) for i in range(50)]
+    levels = SimpleNamespace(value=np.zeros(1 << COUNTER_BITS, np.uint8))
+    found = pa.Table.from_batches(_lookups(5, 75, "text", levels)(iter([pa.RecordBatch.from_pydict({"text": texts})])))
+    keys = found["key"].to_numpy()
+    assert 0 <= keys.min() and keys.max() < 1 << KEY_BITS <= 1 << 40
+    assert len(np.unique(keys)) == len(keys) > 1000
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    before = shuffled()
+    rows = stored(spark.range(1000).repartition(3, "id"), "numbers")
+    for _ in range(50):
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before and rows.count() == 1000
