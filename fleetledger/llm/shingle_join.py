@@ -197,6 +197,15 @@ def _lookups(width: int, threshold: int, text_column: str, levels):
     return run
 
 
+def _looked_up(texts: DataFrame, width: int, threshold: int, levels) -> DataFrame:
+    """The lookups of all texts, as they are shuffled.
+
+    Keys are moved to the highest bits: their zero bytes then lie next to those that begin a row, and compress with them.
+    """
+    rows = texts.mapInArrow(_lookups(width, threshold, "text", levels), "key long, set_id long")
+    return rows.select(F.shiftleft("key", 64 - KEY_BITS).alias("key"), "set_id")
+
+
 def _elements(width: int, wanted):
     """The sets of the texts whose slot is marked in the bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,7 +309,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     firsts = marks.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"))
 
     same_key = Window.partitionBy("key")
-    shared = (texts.mapInArrow(_lookups(width, threshold, "text", levels), "key long, set_id long")
+    shared = (_looked_up(texts, width, threshold, levels)
               .select("*", F.min("set_id").over(same_key).alias("low"), F.max("set_id").over(same_key).alias("high"))
               .where("low <> high").select("key", "set_id").distinct())
     shared = stored(shared.join(firsts, "set_id").select("key", "id", "n"), "lookups")

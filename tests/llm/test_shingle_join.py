@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from fleetledger.llm.components import components
-from fleetledger.llm.shingle_join import COUNTER_BITS, KEY_BITS, _lookups, near_duplicates
+from fleetledger.llm.shingle_join import COUNTER_BITS, KEY_BITS, _looked_up, _lookups, near_duplicates
 from fleetledger.llm.tables import stored
 
 
@@ -96,6 +96,15 @@ def test_lookup_keys_are_short_and_tell_sets_apart():
     assert len(np.unique(keys)) == len(keys) > 1000
 
 
+def test_shuffled_keys_have_their_zero_bytes_first(spark):
+    """Zero bytes between a key and its set would not compress with those that begin a row."""
+    texts = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(200))) for i in range(50)], "id long, text string")
+    levels = spark.sparkContext.broadcast(np.zeros(1 << COUNTER_BITS, np.uint8))
+    keys = [r.key for r in _looked_up(texts, 5, 75, levels).collect()]
+    assert len(set(keys)) == len(keys) > 1000
+    assert all(k % (1 << 64 - KEY_BITS) == 0 for k in keys)
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
