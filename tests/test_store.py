@@ -1,6 +1,7 @@
 """Published tables: keyed changes, parts replaced one by one, and writers at the same time."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetledger.sources import ingest, store
 
@@ -34,6 +35,29 @@ def test_changes_give_the_table_that_an_upsert_gives(spark, tmp_path):
     assert store.compact(spark, root, "t") == set()
 
 
+def test_a_full_load_is_stored_as_it_came_until_changes_are_folded_in(spark, tmp_path):
+    root, spec = str(tmp_path), ingest.TableSpec("t", ("k", "n"), "at")
+    base = spark.createDataFrame([(k, n, "old") for k in range(300) for n in (1, 2)] + [(None, 1, "old")], ROWS)
+    loaded = ingest.refresh_tables(spark, {"t": base.selectExpr("*", "timestamp_ntz '2026-01-01' as at")}, root, specs=[spec], tenant=None, force_full=("t",))
+    assert loaded.ok and set(store.newest_pointer(spark, root, "t").parts) == {store.AS_LOADED}
+
+    store.publish_keyed(spark, base, root, "u", ("k", "n"), rows_per_part=60, as_loaded=True)
+    batch = spark.createDataFrame([(5, 1, "a"), (5, 1, "a"), (9000, 1, "new"), (None, 1, "c")], ROWS)
+    near = store.read_near(spark, root, "u", batch.where("k = 5"))
+    assert 0 < near.count() < 100 and near.where("k = 5").count() == 2
+    store.add_changes(spark, root, "u", store.write_changes(batch, root, "u")[0])
+    expected = rows_of(ingest.upsert_by_key(base, batch, ("k", "n")))
+    assert rows_of(store.read_published(spark, root, "u")) == expected
+    touched = store.compact(spark, root, "u")
+    parts = store.newest_pointer(spark, root, "u").parts
+    assert rows_of(store.read_published(spark, root, "u")) == expected and set(parts) == touched and len(parts) > 5
+
+    store.publish_keyed(spark, base, root, "u", ("k", "n"), rows_per_part=60, as_loaded=True)
+    changed = base.withColumn("v", F.when(F.col("k") == 7, "b").otherwise(F.col("v")))
+    store.replace_near(spark, changed, root, "u", base.where("k = 7"))
+    assert rows_of(store.read_published(spark, root, "u")) == rows_of(changed)
+
+
 def test_changes_that_arrive_during_a_compaction_stay(spark, tmp_path, monkeypatch):
     root, write = str(tmp_path), store._write_parts
     table = lambda *rows: spark.createDataFrame(rows, ROWS)
